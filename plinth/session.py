@@ -90,3 +90,23 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def input_signature(spark: SparkSession, path: str) -> tuple[int, int]:
+    """``(total bytes, latest modification time)`` of the files under a path,
+    used to key saved intermediate results to the input they came from."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    size, latest = 0, 0
+    while it.hasNext():
+        status = it.next()
+        size += int(status.getLen())
+        latest = max(latest, int(status.getModificationTime()))
+    return size, latest
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder written by Spark finished (has its ``_SUCCESS`` marker)."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
