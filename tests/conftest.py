@@ -5,6 +5,7 @@ The folder holding the scale-factor folders comes from ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -69,6 +70,8 @@ def norm(rows, digits: int = 6):
                 v = round(v, digits)
             elif hasattr(v, "as_tuple"):
                 v = float(v)
+            elif isinstance(v, datetime.datetime) and v.tzinfo is not None:
+                v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
             vals.append(v)
         out.append(tuple(vals))
     return sorted(out, key=repr)
