@@ -28,3 +28,14 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_files(spark: SparkSession, folder: str, schema, pattern: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files landing in ``folder`` as a stream with a fixed schema."""
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
