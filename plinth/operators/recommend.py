@@ -37,6 +37,13 @@ def top_by_total(ratings: DataFrame, by: str, n: int) -> DataFrame:
     return top_n(rating_totals(ratings, by), [F.col("total").desc(), F.col(by).asc()], n)
 
 
+def join_predictions(actual: DataFrame, predicted: DataFrame,
+                     keys: Sequence[str] = ("user_id", "movie_id")) -> DataFrame:
+    """Inner equi-join of actual and predicted ratings on the keys; a key
+    present m times on both sides gives m * m rows."""
+    return actual.join(predicted, list(keys), "inner")
+
+
 def regression_metrics(df: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
     """One row ``(mse, rmse, mae)`` over the rows of ``df``."""
     err = F.col(label).cast("double") - F.col(prediction).cast("double")

@@ -257,3 +257,11 @@ LIST_CAPTURE_FILES_SQL = """
 SELECT capture, COUNT(*) AS records, CAST(SUM(octet_length(encode(line)) + 1) AS BIGINT) AS bytes
 FROM conn_lines GROUP BY capture
 """
+
+_DUCK_TYPE = {"int": "BIGINT", "rate": "DOUBLE", "text": "VARCHAR"}
+
+INGEST_CONNECTIONS_SQL = VALID_CTE + "SELECT record_id, capture, " + ", ".join(
+    f"CAST(f[{i + 1}] AS {_DUCK_TYPE[kind]}) AS {name}" for i, (name, kind) in enumerate(conn.CONNECTION_FIELDS)
+) + " FROM v"
+
+LABEL_COUNTS_SQL = VALID_CTE + "SELECT f[42] AS label, COUNT(*) AS count FROM v GROUP BY 1"

@@ -170,3 +170,21 @@ SELECT CAST(c.cluster AS INTEGER) AS cluster, COUNT(a.point_id) AS points
 FROM c LEFT JOIN assigned a ON a.cluster = c.cluster GROUP BY c.cluster
 """
 KMEANS_COST_SQL = POINTS_CTE + "SELECT sum(d2) AS cost, COUNT(*) AS points FROM assigned"
+
+
+def _refine_sql(start, passes: int) -> str:
+    """Lloyd passes unrolled as one CTE per pass: assign (ties to the lowest
+    position), average the non-empty clusters and renumber them by position."""
+    values = ", ".join(f"({i}, {float(x)!r}::DOUBLE, {float(y)!r}::DOUBLE)" for i, (x, y) in enumerate(start))
+    parts = [POINTS_CTE.rstrip().rstrip(","), f", c0 AS (SELECT * FROM (VALUES {values}) v(cluster, cx, cy))"]
+    for p in range(1, passes + 1):
+        parts.append(f""", a{p} AS (
+  SELECT x, y, arg_min(c.cluster, (sqrt((x - cx) ^ 2 + (y - cy) ^ 2), c.cluster)) AS cluster
+  FROM points, c{p - 1} c GROUP BY point_id, x, y
+), m{p} AS (SELECT cluster, avg(x) AS x, avg(y) AS y FROM a{p} GROUP BY cluster
+), c{p} AS (SELECT CAST(row_number() OVER (ORDER BY cluster) - 1 AS INTEGER) AS cluster, x AS cx, y AS cy FROM m{p})""")
+    parts.append(f"\nSELECT CAST(cluster AS INTEGER) AS cluster, x, y FROM m{passes}")
+    return "".join(parts)
+
+
+KMEANS_REFINE_SQL = _refine_sql(kmeans.DEFAULT_CENTRES, 20)

@@ -143,3 +143,5 @@ DROP_HEADER_LINES_SQL = """
 SELECT line_id, book_id, line_no, line FROM text_lines
 WHERE line <> (SELECT line FROM text_lines ORDER BY line_id LIMIT 1)
 """
+
+STREAMING_LINE_COUNT_SQL = "SELECT book_id, COUNT(*) AS lines FROM text_lines GROUP BY book_id"
