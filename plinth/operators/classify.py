@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -19,16 +20,41 @@ from pyspark.sql import functions as F
 
 
 def fit_linear_svc(train: DataFrame, features: Sequence[str], label: str, C: float = 1.0,
-                   max_iter: int = 200, tol: float = 1e-6) -> LinearSVCModel:
-    """Fit a linear SVM with intercept on unscaled features."""
-    n = train.count()
-    if n == 0:
+                   max_iter: int = 100, tol: float = 1e-6, rows_per_partition: int = 200_000) -> LinearSVCModel:
+    """Fit a linear SVM with intercept on unscaled features.
+
+    Identical (features, label) rows are merged into one row weighted by their
+    count, which leaves the objective unchanged (the hinge loss is a weighted
+    mean) but shrinks inputs with many repeated records. Spark's quasi-Newton
+    solver can end on a worse point than one it visited on this non-smooth
+    loss, so when the last objective is not the lowest the model is refitted
+    to the iteration with the lowest objective (the solver is deterministic on
+    the same cached input).
+    """
+    cols = [F.col(c).cast("double").alias(c) for c in features]
+    grouped = (train.select(*cols, F.col(label).cast("double").alias("_label"))
+               .groupBy(*features, "_label").agg(F.count(F.lit(1)).cast("double").alias("_weight")))
+    stats = grouped.agg(F.count(F.lit(1)).alias("rows"), F.sum("_weight").alias("n")).first()
+    n = stats["n"]
+    if not n:
         raise ValueError("no training rows")
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        train.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double").alias("_label")))
-    svc = LinearSVC(featuresCol="_features", labelCol="_label", regParam=1.0 / (C * n),
-                    standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    return svc.fit(assembled)
+    # The solver runs several small jobs per iteration: size the partitions by
+    # the merged row count, not by the shuffle default.
+    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism * 4,
+                       -(-int(stats["rows"]) // rows_per_partition)))
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(grouped) \
+        .select("_features", "_label", "_weight").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        svc = LinearSVC(featuresCol="_features", labelCol="_label", weightCol="_weight", regParam=1.0 / (C * n),
+                        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
+        model = svc.fit(assembled)
+        history = list(model.summary().objectiveHistory)
+        best = min(range(len(history)), key=lambda i: history[i])
+        if 0 < best < len(history) - 1:
+            model = svc.copy({svc.maxIter: best}).fit(assembled)
+        return model
+    finally:
+        assembled.unpersist()
 
 
 def margin(model: LinearSVCModel, features: Sequence[str]) -> Column:

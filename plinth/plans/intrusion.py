@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators import classify, encoding, knn, profile, splits
 from plinth.session import input_signature, is_complete, job_dir, run_dir
 from plinth.sources import connections as conn
-from plinth.sources.tables import read_table, table_path
+from plinth.sources.tables import read_table, spread, table_path
 
 TABLE = "conn_lines"
 CATEGORIES = ("protocol_type", "service", "flag")
@@ -27,7 +28,7 @@ TEST_SIZE, SPLIT_SEED = 0.2, 5
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TABLE)
+    return spread(read_table(spark, folder, TABLE))
 
 
 def _records(spark: SparkSession, folder: str, names=conn.FIELD_NAMES) -> DataFrame:
@@ -69,12 +70,17 @@ def prepared(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, see
     base = job_dir(spark, "intrusion_prepared", *key)
     data_path, codes_path = os.path.join(base, "data"), os.path.join(base, "codes")
     if not (is_complete(spark, data_path) and is_complete(spark, codes_path)):
-        records = _records(spark, folder, _USED)
-        codes = encoding.category_codes(records, CATEGORIES)
-        encoding.codes_frame(spark, codes).coalesce(1).write.mode("overwrite").parquet(codes_path)
-        feats = encode_features(records, codes)
-        split = splits.exact_split(feats, "record_id", test_size, seed)
-        split.write.mode("overwrite").parquet(data_path)
+        # Four actions read the records (codes, split histogram, cut, write):
+        # parse them once.
+        records = _records(spark, folder, _USED).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            codes = encoding.category_codes(records, CATEGORIES)
+            encoding.codes_frame(spark, codes).coalesce(1).write.mode("overwrite").parquet(codes_path)
+            feats = encode_features(records, codes)
+            split = splits.exact_split(feats, "record_id", test_size, seed)
+            split.write.mode("overwrite").parquet(data_path)
+        finally:
+            records.unpersist()
     codes = encoding.codes_from_frame(spark.read.parquet(codes_path))
     return spark.read.parquet(data_path), codes, base
 

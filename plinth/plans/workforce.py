@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.operators import workforce
-from plinth.session import run_dir
+from plinth.session import run_dir, work_dir
 from plinth.sources.jobs import create_jobs_table as declare_and_load
 from plinth.sources.jobs import load_jobs, rejected_jobs
 from plinth.sources.tables import read_table
@@ -21,12 +21,18 @@ def _jobs(spark: SparkSession, folder: str) -> DataFrame:
     return load_jobs(read_table(spark, folder, "job_stats"))
 
 
-def create_jobs_table(spark: SparkSession, folder: str, table: str = "jobs") -> DataFrame:
-    """Create the typed ``jobs`` table, load the rows that fit and quarantine the rest."""
+def create_jobs_table(spark: SparkSession, folder: str, table: str = "jobs",
+                      location: str | None = None) -> DataFrame:
+    """Create the typed ``jobs`` table, load the rows that fit and quarantine the rest.
+
+    The table's files live at ``location``, by default a folder of the work
+    directory, so the table does not depend on a local warehouse folder.
+    """
     stats = read_table(spark, folder, "job_stats")
     rejected_jobs(stats).write.mode("error").parquet(os.path.join(run_dir(spark, "create_jobs_table"),
                                                                   "quarantine"))
-    return declare_and_load(spark, stats, table)
+    where = location or os.path.join(work_dir(spark), "plinth", "tables", table)
+    return declare_and_load(spark, stats, table, where)
 
 
 def occupations_in_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,18 +54,26 @@ def field_count(line: Column | str) -> Column:
     return F.size(F.split(strip_one_cr(line), ",", -1))
 
 
+_KINDS = tuple(k for _, k in CONNECTION_FIELDS)
+
+
 def parse_connections(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``fields`` (the raw text pieces) and ``reason`` (NULL when valid)."""
+    """Add ``fields`` (the raw text pieces) and ``reason`` (NULL when valid).
+
+    The checks are written so that the split array is referenced once by the
+    row filter: Spark pushes the filter below the projection and would
+    otherwise repeat the split for every field it inspects.
+    """
     text = strip_one_cr(line_col)
     fields = F.split(text, ",", -1)
-    typed_ok = F.lit(True)
-    for i, (_, kind) in enumerate(CONNECTION_FIELDS):
-        if kind == "int":
-            typed_ok = typed_ok & fields.getItem(i).try_cast("bigint").isNotNull()
-    reason = (F.when(F.size(fields) != N_FIELDS, F.concat(F.lit("expected 42 fields, found "),
-                                                          F.size(fields).cast("string")))
-              .when(~text.rlike(LINE_PATTERN), F.lit("malformed numeric field"))
-              .when(~typed_ok, F.lit("integer out of 64-bit range")))
+    kinds = F.array(*[F.lit(k) for k in _KINDS])
+    # Digits-only fields longer than 18 characters may not fit a BIGINT.
+    overflow = F.exists(F.zip_with(fields, kinds, lambda f, k: (k == "int") & (F.length(f) > 18)
+                                   & f.try_cast("bigint").isNull()), lambda b: b)
+    bad_shape = F.when(F.size(fields) != N_FIELDS,
+                       F.concat(F.lit("expected 42 fields, found "), F.size(fields).cast("string"))) \
+        .otherwise(F.lit("malformed numeric field"))
+    reason = F.when(~text.rlike(LINE_PATTERN), bad_shape).when(overflow, F.lit("integer out of 64-bit range"))
     return lines.withColumn("fields", fields).withColumn("reason", reason)
 
 
@@ -106,9 +115,12 @@ def capture_files(lines: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, lines: DataFrame, dest: str) -> dict[str, str]:
     """Land raw lines: typed records as Parquet, the quarantine, and the list
     of capture files. Returns the paths written under ``dest``."""
-    parsed = parse_connections(lines)
+    parsed = parse_connections(lines).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: os.path.join(dest, name) for name in ("records", "quarantine", "captures")}
-    valid_connections(parsed).write.mode("error").parquet(paths["records"])
-    quarantined_connections(parsed).write.mode("error").parquet(paths["quarantine"])
-    capture_files(lines).write.mode("error").parquet(paths["captures"])
+    try:
+        valid_connections(parsed).write.mode("error").parquet(paths["records"])
+        quarantined_connections(parsed).write.mode("error").parquet(paths["quarantine"])
+        capture_files(parsed).write.mode("error").parquet(paths["captures"])
+    finally:
+        parsed.unpersist()
     return paths
