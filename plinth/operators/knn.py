@@ -45,44 +45,54 @@ def _qcols(features: Sequence[str]) -> list[str]:
     return [f"{_Q}{i}" for i in range(len(features))]
 
 
-def _distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """Euclidean distances, coordinates subtracted directly and squares summed
-    in feature order, so equal pairs always give equal values."""
-    acc = np.zeros((q.shape[0], t.shape[0]), dtype=np.float64)
-    for j in range(q.shape[1]):
-        diff = q[:, j][:, None] - t[:, j][None, :]
-        acc += diff * diff
-    return np.sqrt(acc)
+def _solvers():
+    """The per-cell NumPy routines, defined inside a function so that they are
+    shipped to the workers by value and the workers need only NumPy and pandas."""
+    import numpy as np
 
+    def distances(q, t):
+        # Coordinates are subtracted directly and squares summed in feature
+        # order, so equal pairs always give bit-identical distances.
+        acc = np.zeros((q.shape[0], t.shape[0]), dtype=np.float64)
+        for j in range(q.shape[1]):
+            diff = q[:, j][:, None] - t[:, j][None, :]
+            acc += diff * diff
+        return np.sqrt(acc)
 
-def _chunks(n_q: int, n_t: int, budget: int = 4_000_000):
-    step = max(1, budget // max(1, n_t))
-    for lo in range(0, n_q, step):
-        yield lo, min(n_q, lo + step)
+    def chunks(n_q, n_t, budget=4_000_000):
+        step = max(1, budget // max(1, n_t))
+        for lo in range(0, n_q, step):
+            yield lo, min(n_q, lo + step)
+
+    return distances, chunks
 
 
 def _radius_fn(k: int, nf: int):
     qnames = [f"{_Q}{i}" for i in range(nf)]
     tnames = [f"f{i}" for i in range(nf)]
 
-    def solve(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+    def solve(queries, train):
+        import numpy as np
+        import pandas as pd
+
+        distances, chunks = _helpers
         if queries.empty or train.empty:
             return pd.DataFrame({**{c: pd.Series(dtype="float64") for c in qnames},
                                  "d": pd.Series(dtype="float64")})
         q = queries[qnames].to_numpy(dtype=np.float64)
         t = train[tnames].to_numpy(dtype=np.float64)
         out_q, out_d = [], []
-        for lo, hi in _chunks(len(q), len(t)):
-            d = _distances(q[lo:hi], t)
+        for lo, hi in chunks(len(q), len(t)):
+            d = distances(q[lo:hi], t)
             kk = min(k, d.shape[1])
             part = np.partition(d, kk - 1, axis=1)[:, :kk]
             out_q.append(np.repeat(q[lo:hi], kk, axis=0))
             out_d.append(part.reshape(-1))
-        qv = np.concatenate(out_q)
-        res = pd.DataFrame(qv, columns=qnames)
+        res = pd.DataFrame(np.concatenate(out_q), columns=qnames)
         res["d"] = np.concatenate(out_d)
         return res
 
+    _helpers = _solvers()
     return solve
 
 
@@ -90,24 +100,25 @@ def _neighbours_fn(k: int, nf: int, with_label: bool):
     qnames = [f"{_Q}{i}" for i in range(nf)]
     tnames = [f"f{i}" for i in range(nf)]
 
-    def empty() -> pd.DataFrame:
-        cols = {c: pd.Series(dtype="float64") for c in qnames}
-        cols["neighbor_id"] = pd.Series(dtype="int64")
-        cols["distance"] = pd.Series(dtype="float64")
-        if with_label:
-            cols["label"] = pd.Series(dtype="int64")
-        return pd.DataFrame(cols)
+    def solve(queries, train):
+        import numpy as np
+        import pandas as pd
 
-    def solve(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+        distances, chunks = _helpers
         if queries.empty or train.empty:
-            return empty()
+            cols = {c: pd.Series(dtype="float64") for c in qnames}
+            cols["neighbor_id"] = pd.Series(dtype="int64")
+            cols["distance"] = pd.Series(dtype="float64")
+            if with_label:
+                cols["label"] = pd.Series(dtype="int64")
+            return pd.DataFrame(cols)
         q = queries[qnames].to_numpy(dtype=np.float64)
         t = train[tnames].to_numpy(dtype=np.float64)
         ids = train["id"].to_numpy(dtype=np.int64)
         labels = train["label"].to_numpy(dtype=np.int64) if with_label else None
         rows_q, rows_id, rows_d, rows_l = [], [], [], []
-        for lo, hi in _chunks(len(q), len(t)):
-            d = _distances(q[lo:hi], t)
+        for lo, hi in chunks(len(q), len(t)):
+            d = distances(q[lo:hi], t)
             kk = min(k, d.shape[1])
             kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
             for r in range(d.shape[0]):
@@ -125,6 +136,7 @@ def _neighbours_fn(k: int, nf: int, with_label: bool):
             res["label"] = np.concatenate(rows_l)
         return res
 
+    _helpers = _solvers()
     return solve
 
 
@@ -157,7 +169,7 @@ def _home_ranges(counts: dict[int, int], n_cells: int, k: int) -> tuple[list[int
 
 def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int = 5,
                     train_id: str = "record_id", label: str | None = None,
-                    cell_size: int = 2048, max_cells: int = 4096) -> DataFrame:
+                    cell_size: int = 1024, max_cells: int = 4096) -> DataFrame:
     """Top-k training rows for each **distinct** query feature vector.
 
     Returns the query vector as ``_q0.._qN``, then ``rank``, ``neighbor_id``,
@@ -214,9 +226,14 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
     qhome = qvecs.withColumn("_home", home)
     qa = qhome.select(*qcols, F.explode(F.sequence(F.element_at(lo_lit, F.col("_home") + 1),
                                                    F.element_at(hi_lit, F.col("_home") + 1))).alias("cell"))
+    # The per-cell solves are CPU-bound but small in bytes: fix the number of
+    # tasks explicitly so adaptive execution does not merge them into one.
+    parts = max(1, min(n_cells, 4 * queries.sparkSession.sparkContext.defaultParallelism))
+    qa = qa.repartition(parts, "cell")
+    tparts = tcells.repartition(parts, "cell")
     radius_schema = T.StructType([T.StructField(q, T.DoubleType()) for q in qcols]
                                  + [T.StructField("d", T.DoubleType())])
-    local = (qa.groupBy("cell").cogroup(tcells.groupBy("cell"))
+    local = (qa.groupBy("cell").cogroup(tparts.groupBy("cell"))
              .applyInPandas(_radius_fn(k, nf), radius_schema))
     radius = (local.groupBy(*qcols)
               .agg(F.element_at(F.array_sort(F.collect_list("d")), k).alias("_r")))
@@ -227,11 +244,11 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
     r = F.col("_r")
     first = F.when(r.isNull(), F.lit(0)).otherwise(_cell_of(bounds, p - r))
     last = F.when(r.isNull(), F.lit(n_cells - 1)).otherwise(_cell_of(bounds, p + r))
-    qb = qr.select(*qcols, F.explode(F.sequence(first, last)).alias("cell"))
+    qb = qr.select(*qcols, F.explode(F.sequence(first, last)).alias("cell")).repartition(parts, "cell")
     out_fields = ([T.StructField(q, T.DoubleType()) for q in qcols]
                   + [T.StructField("neighbor_id", T.LongType()), T.StructField("distance", T.DoubleType())]
                   + ([T.StructField("label", T.LongType())] if with_label else []))
-    cand = (qb.groupBy("cell").cogroup(tcells.groupBy("cell"))
+    cand = (qb.groupBy("cell").cogroup(tparts.groupBy("cell"))
             .applyInPandas(_neighbours_fn(k, nf, with_label), T.StructType(out_fields)))
     best = Window.partitionBy(*qcols).orderBy("distance", "neighbor_id")
     ranked = cand.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

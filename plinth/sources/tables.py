@@ -16,17 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, target: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``target`` tasks (default: the cluster's
-    parallelism) when its scan yields fewer, e.g. one small or unsplittable
-    file feeding CPU-heavy parsing. Inputs that already have enough splits
-    are returned unchanged, so large inputs pay no extra shuffle."""
-    want = target or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a file stream.
