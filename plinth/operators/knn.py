@@ -11,13 +11,16 @@ with every training row:
    Identical query vectors have identical neighbours, so queries are reduced
    to their distinct vectors and joined back at the end.
 2. **Cells.** Training vectors are cut into cells of about ``cell_size``
-   vectors by approximate quantiles of the feature with the widest spread.
-3. **Radius.** Each query vector is compared with its own cell (widened
-   until it holds ``k`` training rows); the ``k``-th smallest distance there
+   vectors by approximate quantiles of the feature with the widest spread; a
+   cell that is still too large (many vectors tied on that feature) is cut
+   again by quantiles of the second-widest feature.
+3. **Radius.** Each query vector is compared with its own (sub-)cell, widened
+   until it holds ``k`` training rows; the ``k``-th smallest distance there
    bounds the true ``k``-th distance from above.
 4. **Exact pass.** Any row within that radius differs by at most the radius
-   along the cut axis, so the query only visits cells overlapping
-   ``[p - r, p + r]``. Each (cell, queries, training rows) group is solved with
+   along each axis, so the query only visits the cells overlapping
+   ``[p1 - r, p1 + r]`` and, inside them, the sub-cells overlapping
+   ``[p2 - r, p2 + r]``. Each (cell, queries, training rows) group is solved with
    NumPy in ``cogroup().applyInPandas`` and keeps a local top-k per query; a
    final ``row_number`` keeps the global top-k.
 
@@ -147,29 +150,52 @@ def _cell_of(bounds: list[float], x: Column) -> Column:
     return F.size(F.filter(arr, lambda b: b <= x))
 
 
-def _home_ranges(counts: dict[int, int], n_cells: int, k: int) -> tuple[list[int], list[int]]:
-    """For each cell, the narrowest run of neighbouring cells around it that
-    holds at least ``k`` training rows (all cells when there are fewer)."""
-    per = [counts.get(c, 0) for c in range(n_cells)]
-    lo_arr, hi_arr = [], []
+def _home_visits(counts: dict[int, int], n_cells: int, subs: dict[int, int], max_sub: int,
+                 k: int) -> list[tuple[int, int]]:
+    """``(home key, key to visit)`` pairs for the radius pass.
+
+    From its home sub-cell a query widens over the neighbouring sub-cells of
+    the same cell until they hold ``k`` training rows; when the whole cell
+    holds fewer, it widens over neighbouring cells (all their sub-cells)."""
+    def n_sub(c: int) -> int:
+        return subs.get(c, 1)
+
+    def cell_total(c: int) -> int:
+        return sum(counts.get(c * max_sub + s, 0) for s in range(n_sub(c)))
+
+    totals = [cell_total(c) for c in range(n_cells)]
+    out: list[tuple[int, int]] = []
     for c in range(n_cells):
-        lo = hi = c
-        total = per[c]
-        while total < k and (lo > 0 or hi < n_cells - 1):
-            if lo > 0:
-                lo -= 1
-                total += per[lo]
-            if total < k and hi < n_cells - 1:
-                hi += 1
-                total += per[hi]
-        lo_arr.append(lo)
-        hi_arr.append(hi)
-    return lo_arr, hi_arr
+        for s in range(n_sub(c)):
+            home = c * max_sub + s
+            if totals[c] >= k:
+                lo = hi = s
+                got = counts.get(home, 0)
+                while got < k:
+                    if lo > 0:
+                        lo -= 1
+                        got += counts.get(c * max_sub + lo, 0)
+                    if got < k and hi < n_sub(c) - 1:
+                        hi += 1
+                        got += counts.get(c * max_sub + hi, 0)
+                out.extend((home, c * max_sub + t) for t in range(lo, hi + 1))
+                continue
+            lo = hi = c
+            got = totals[c]
+            while got < k and (lo > 0 or hi < n_cells - 1):
+                if lo > 0:
+                    lo -= 1
+                    got += totals[lo]
+                if got < k and hi < n_cells - 1:
+                    hi += 1
+                    got += totals[hi]
+            out.extend((home, d * max_sub + t) for d in range(lo, hi + 1) for t in range(n_sub(d)))
+    return out
 
 
 def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int = 5,
                     train_id: str = "record_id", label: str | None = None,
-                    cell_size: int = 1024, max_cells: int = 4096) -> DataFrame:
+                    cell_size: int = 1024, max_cells: int = 4096, max_sub: int = 64) -> DataFrame:
     """Top-k training rows for each **distinct** query feature vector.
 
     Returns the query vector as ``_q0.._qN``, then ``rank``, ``neighbor_id``,
@@ -204,51 +230,86 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
                            + (["label long"] if with_label else []))
         return queries.sparkSession.createDataFrame([], schema)
     spreads = [float(stats[f"s{i}"] or 0.0) for i in range(nf)]
-    axis = int(np.argmax(spreads))
+    by_spread = [int(i) for i in np.argsort(spreads)[::-1]]
+    a1 = fcols[by_spread[0]]
+    a2 = fcols[by_spread[1]] if nf > 1 else fcols[by_spread[0]]
     n_cells = int(min(max_cells, max(1, math.ceil(n_vec / cell_size))))
     bounds: list[float] = []
     if n_cells > 1:
         probs = [i / n_cells for i in range(1, n_cells)]
-        qs = tvecs.agg(F.percentile_approx(fcols[axis], probs, 10 * n_cells).alias("q")).first()["q"]
+        qs = tvecs.agg(F.percentile_approx(a1, probs, 10 * n_cells).alias("q")).first()["q"]
         bounds = sorted(set(float(v) for v in qs))
     n_cells = len(bounds) + 1
 
+    # Second level: a cell holding many more vectors than cell_size (many
+    # vectors tied on the first axis) is cut again by quantiles of the second
+    # axis. The cut points are one small row per such cell.
+    spark = queries.sparkSession
+    tv1 = tvecs.withColumn("cell", _cell_of(bounds, F.col(a1)))
+    sizes = {int(r["cell"]): int(r["n"]) for r in tv1.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    big = [c for c, n in sizes.items() if n > cell_size]
+    sub_bounds: dict[int, list[float]] = {}
+    if big and nf > 1:
+        s_max = int(min(max_sub, max(math.ceil(sizes[c] / cell_size) for c in big)))
+        probs = [i / s_max for i in range(1, s_max)]
+        for r in (tv1.where(F.col("cell").isin(big)).groupBy("cell")
+                  .agg(F.percentile_approx(a2, probs, 10 * s_max).alias("q")).collect()):
+            sub_bounds[int(r["cell"])] = sorted(set(float(v) for v in r["q"]))
+    # At most one row per cell and max_sub values per row: safe to broadcast.
+    sub_table = F.broadcast(spark.createDataFrame([(c, b) for c, b in sub_bounds.items()],
+                                                  "cell int, _sb array<double>"))
+    empty = F.array().cast("array<double>")
+
+    def sub_of(x: Column) -> Column:
+        return F.size(F.filter(F.coalesce(F.col("_sb"), empty), lambda b: b <= x))
+
+    def key_of(cell: Column, sub: Column) -> Column:
+        # Both sides of the cogroup must hash the same type.
+        return (cell.cast("long") * F.lit(max_sub) + sub).cast("long")
+
     # Materialise the cell table once: it feeds the counts and both passes.
-    tcells = trows.withColumn("cell", _cell_of(bounds, F.col(fcols[axis]))).checkpoint(eager=True)
-    counts = {int(r["cell"]): int(r["n"]) for r in
-              tcells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    lo_arr, hi_arr = _home_ranges(counts, n_cells, k)
-
-    # Radius: k-th smallest distance among the training rows of the home range.
-    home = _cell_of(bounds, F.col(qcols[axis]))
-    lo_lit = F.array(*[F.lit(v) for v in lo_arr])
-    hi_lit = F.array(*[F.lit(v) for v in hi_arr])
-    qhome = qvecs.withColumn("_home", home)
-    qa = qhome.select(*qcols, F.explode(F.sequence(F.element_at(lo_lit, F.col("_home") + 1),
-                                                   F.element_at(hi_lit, F.col("_home") + 1))).alias("cell"))
+    tcells = (trows.withColumn("cell", _cell_of(bounds, F.col(a1))).join(sub_table, "cell", "left")
+              .withColumn("key", key_of(F.col("cell"), sub_of(F.col(a2)))).drop("_sb", "cell")
+              .checkpoint(eager=True))
+    counts = {int(r["key"]): int(r["n"]) for r in
+              tcells.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
+    visits = _home_visits(counts, n_cells, {c: len(b) + 1 for c, b in sub_bounds.items()}, max_sub, k)
+    visit_table = F.broadcast(spark.createDataFrame(visits, "_home long, key long"))
+
+    # Radius: k-th smallest distance among the training rows near the home cell.
+    q1, q2 = F.col(qcols[fcols.index(a1)]), F.col(qcols[fcols.index(a2)])
+    qhome = (qvecs.withColumn("cell", _cell_of(bounds, q1)).join(sub_table, "cell", "left")
+             .withColumn("_home", key_of(F.col("cell"), sub_of(q2)).cast("long")).drop("_sb", "cell"))
+    qa = qhome.join(visit_table, "_home").select(*qcols, "key")
     # The per-cell solves are CPU-bound but small in bytes: fix the number of
     # tasks explicitly so adaptive execution does not merge them into one.
-    parts = max(1, min(n_cells, 4 * queries.sparkSession.sparkContext.defaultParallelism))
-    qa = qa.repartition(parts, "cell")
-    tparts = tcells.repartition(parts, "cell")
+    parts = max(1, min(len(counts), 4 * spark.sparkContext.defaultParallelism))
+    qa = qa.repartition(parts, "key")
+    tparts = tcells.repartition(parts, "key")
     radius_schema = T.StructType([T.StructField(q, T.DoubleType()) for q in qcols]
                                  + [T.StructField("d", T.DoubleType())])
-    local = (qa.groupBy("cell").cogroup(tparts.groupBy("cell"))
+    local = (qa.groupBy("key").cogroup(tparts.groupBy("key"))
              .applyInPandas(_radius_fn(k, nf), radius_schema))
     radius = (local.groupBy(*qcols)
               .agg(F.element_at(F.array_sort(F.collect_list("d")), k).alias("_r")))
 
-    # Exact pass over every cell that overlaps [p - r, p + r] on the cut axis.
+    # Exact pass: every cell whose range on the first axis, and sub-cell whose
+    # range on the second axis, overlaps the query's radius.
     qr = qvecs.join(radius, qcols, "left")
-    p = F.col(qcols[axis])
     r = F.col("_r")
-    first = F.when(r.isNull(), F.lit(0)).otherwise(_cell_of(bounds, p - r))
-    last = F.when(r.isNull(), F.lit(n_cells - 1)).otherwise(_cell_of(bounds, p + r))
-    qb = qr.select(*qcols, F.explode(F.sequence(first, last)).alias("cell")).repartition(parts, "cell")
+    first = F.when(r.isNull(), F.lit(0)).otherwise(_cell_of(bounds, q1 - r))
+    last = F.when(r.isNull(), F.lit(n_cells - 1)).otherwise(_cell_of(bounds, q1 + r))
+    qc = (qr.select(*qcols, "_r", F.explode(F.sequence(first, last)).alias("cell"))
+          .join(sub_table, "cell", "left"))
+    sub_first = F.when(r.isNull(), F.lit(0)).otherwise(sub_of(q2 - r))
+    sub_last = F.when(r.isNull(), F.size(F.coalesce(F.col("_sb"), empty))).otherwise(sub_of(q2 + r))
+    qb = (qc.select(*qcols, F.col("cell"), F.explode(F.sequence(sub_first, sub_last)).alias("_sub"))
+          .select(*qcols, key_of(F.col("cell"), F.col("_sub")).cast("long").alias("key"))
+          .repartition(parts, "key"))
     out_fields = ([T.StructField(q, T.DoubleType()) for q in qcols]
                   + [T.StructField("neighbor_id", T.LongType()), T.StructField("distance", T.DoubleType())]
                   + ([T.StructField("label", T.LongType())] if with_label else []))
-    cand = (qb.groupBy("cell").cogroup(tparts.groupBy("cell"))
+    cand = (qb.groupBy("key").cogroup(tparts.groupBy("key"))
             .applyInPandas(_neighbours_fn(k, nf, with_label), T.StructType(out_fields)))
     best = Window.partitionBy(*qcols).orderBy("distance", "neighbor_id")
     ranked = cand.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -113,3 +113,23 @@ def test_svm_beats_majority_and_report(spark, small_dir):
     nn = intrusion.knn_classify(spark, small_dir).join(data.select("record_id", "class_code"), "record_id")
     knn_test = classify.accuracy(nn.where("split = 'test'"), "class_code", "prediction").first()[0]
     assert abs(report[("knn", "test")] - knn_test) < 1e-12
+
+
+def test_knn_with_heavy_ties_on_the_cut_axis(spark):
+    # most rows share one value of the widest feature, so cells need a second cut
+    rng = np.random.default_rng(11)
+    def row(i):
+        x = 500.0 if i % 7 == 0 else 0.0
+        return (i, [x, float(rng.integers(0, 60)), float(rng.integers(0, 3))])
+    train = [row(i) for i in range(1500)]
+    queries = [(10_000 + i, row(i)[1]) for i in range(200)]
+    tdf = spark.createDataFrame([(i, *f) for i, f in train], "record_id long, a double, b double, c double")
+    qdf = spark.createDataFrame([(i, *f) for i, f in queries], "record_id long, a double, b double, c double")
+    want = brute_knn(train, queries, 5)
+    got = {}
+    for r in knn.knn_join(qdf, tdf, ["a", "b", "c"], 5, cell_size=16, max_sub=8).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.neighbor_id, r.distance))
+    assert set(got) == set(want)
+    for q, rows in got.items():
+        rows.sort()
+        assert [i for _, i, _ in rows] == [i for i, _ in want[q]]
