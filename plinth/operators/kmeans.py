@@ -39,12 +39,21 @@ def _distance(x: Column, y: Column, c: Centre) -> Column:
 
 
 def nearest_centre(centres: Sequence[Centre], x: str = "x", y: str = "y") -> Column:
-    """INT position of the nearest centre; ties go to the lowest position."""
+    """INT position of the nearest centre; ties go to the lowest position.
+
+    Written as ``least`` of the distances followed by the first position that
+    reaches it, which allocates nothing per row."""
     if not centres:
         raise ValueError("at least one centre is needed")
     xc, yc = F.col(x), F.col(y)
-    cands = [F.struct(_distance(xc, yc, c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)]
-    return F.array_min(F.array(*cands)).getField("i").cast("int")
+    dists = [_distance(xc, yc, c) for c in centres]
+    if len(dists) == 1:
+        return F.lit(0)
+    best = F.least(*dists)
+    expr = F.when(dists[0] == best, F.lit(0))
+    for i, d in enumerate(dists[1:], start=1):
+        expr = expr.when(d == best, F.lit(i))
+    return expr.cast("int")
 
 
 def nearest_squared_distance(centres: Sequence[Centre], x: str = "x", y: str = "y") -> Column:

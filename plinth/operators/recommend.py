@@ -51,18 +51,33 @@ def regression_metrics(df: DataFrame, label: str = "rating", prediction: str = "
             .select("mse", F.sqrt("mse").alias("rmse"), "mae"))
 
 
-def als(rank: int = 4, max_iter: int = 10, reg: float = 0.1, seed: int = 12, nonnegative: bool = False) -> ALS:
-    """An explicit-feedback ALS estimator on ``(user_id, movie_id, rating)``."""
-    return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, nonnegative=nonnegative,
-               implicitPrefs=False, coldStartStrategy="drop", userCol="user_id", itemCol="movie_id",
-               ratingCol="rating", checkpointInterval=10)
+def als(rank: int = 4, max_iter: int = 10, reg: float = 0.1, seed: int = 12, nonnegative: bool = False,
+        blocks: int | None = None) -> ALS:
+    """An explicit-feedback ALS estimator on ``(user_id, movie_id, rating)``.
+
+    ``blocks`` sets the number of user and item blocks (Spark's default is 10);
+    each ALS half-iteration is one shuffle across these blocks."""
+    est = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, nonnegative=nonnegative,
+              implicitPrefs=False, coldStartStrategy="drop", userCol="user_id", itemCol="movie_id",
+              ratingCol="rating", checkpointInterval=10)
+    if blocks:
+        est = est.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    return est
+
+
+def block_count(ratings: DataFrame, rows_per_block: int = 250_000, per_core: int = 4) -> int:
+    """ALS blocks sized to the input: one per ``rows_per_block`` ratings, at
+    least 1 and at most ``per_core`` times the cluster's parallelism."""
+    n = ratings.count()
+    cap = per_core * ratings.sparkSession.sparkContext.defaultParallelism
+    return int(max(1, min(cap, -(-n // rows_per_block))))
 
 
 def fit(ratings: DataFrame, rank: int = 4, max_iter: int = 10, reg: float = 0.1, seed: int = 12,
-        nonnegative: bool = False) -> ALSModel:
-    """Fit the factor model on valid ratings."""
+        nonnegative: bool = False, blocks: int | None = None) -> ALSModel:
+    """Fit the factor model on valid ratings (blocks sized to the input unless given)."""
     data = ratings.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
-    return als(rank, max_iter, reg, seed, nonnegative).fit(data)
+    return als(rank, max_iter, reg, seed, nonnegative, blocks or block_count(data)).fit(data)
 
 
 def factors(model: ALSModel) -> DataFrame:
@@ -104,7 +119,8 @@ def grid(ranks: Iterable[int] = GRID_RANKS, iters: Iterable[int] = GRID_ITERS,
 
 
 def tune(train: DataFrame, candidates: Sequence[tuple[int, int, float]], state_dir: str, seed: int = 12,
-         fit_fraction: float = 0.75, parallelism: int = 4, nonnegative: bool = True) -> DataFrame:
+         fit_fraction: float = 0.75, parallelism: int = 8, nonnegative: bool = True,
+         blocks: int | None = None) -> DataFrame:
     """Validation MAE of each candidate: fit on ``fit_fraction`` of ``train``,
     score the rest (pairs seen in the fit part only).
 
@@ -117,6 +133,7 @@ def tune(train: DataFrame, candidates: Sequence[tuple[int, int, float]], state_d
     staged = train.withColumn("_side", side).persist(StorageLevel.MEMORY_AND_DISK)
     fit_part = staged.where(F.col("_side") == "train").drop("_side")
     val_part = staged.where(F.col("_side") == "test").drop("_side")
+    blocks = blocks or block_count(fit_part)
 
     def path(c: tuple[int, int, float]) -> str:
         return os.path.join(state_dir, f"rank={c[0]}_iter={c[1]}_reg={c[2]}")
@@ -124,7 +141,7 @@ def tune(train: DataFrame, candidates: Sequence[tuple[int, int, float]], state_d
     def run(c: tuple[int, int, float]) -> None:
         if is_complete(spark, path(c)):
             return
-        model = fit(fit_part, c[0], c[1], c[2], seed, nonnegative)
+        model = fit(fit_part, c[0], c[1], c[2], seed, nonnegative, blocks)
         mae = regression_metrics(predict(model, val_part)).first()["mae"]
         spark.createDataFrame([(c[0], c[1], c[2], mae)],
                               "rank int, max_iter int, reg double, validation_mae double") \

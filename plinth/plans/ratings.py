@@ -102,7 +102,7 @@ def _tune_dir(spark: SparkSession, folder: str) -> str:
     return job_dir(spark, "als_tune", *_key(spark, folder), SEED)
 
 
-def als_tune(spark: SparkSession, folder: str, candidates=None, parallelism: int = 4) -> DataFrame:
+def als_tune(spark: SparkSession, folder: str, candidates=None, parallelism: int = 8) -> DataFrame:
     """Validation MAE of each grid point (non-negative factors); resumable."""
     train, _ = _train_test(spark, folder, 0.8)
     cands = candidates or recommend.grid()
