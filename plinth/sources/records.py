@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.numeric import strict_double, strict_long, strip_chars
 
 
 def valid(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,15 +25,31 @@ def rejected(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
+# A decimal number: optional sign, digits, optional fraction and exponent.
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# An integer between optional spaces, tabs and CR.
+INTEGER_LINE = r"^[ \t\r]*([+-]?[0-9]+)[ \t\r]*\z"
+# Two numbers between optional spaces, separated by a comma; anything after a
+# second comma is ignored.
+POINT_LINE = r"(?s)^ *(" + _NUMBER + r") *, *(" + _NUMBER + r") *(?:,.*)?\z"
+
+
+def _finite(v: F.Column) -> F.Column:
+    return (v < F.lit(float("inf"))) & (v > F.lit(float("-inf")))
+
+
 def parse_integers(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Parse one integer per line: ``+``/``-`` and ASCII digits after trimming
-    spaces, tabs and CR, within 64 bits. Adds ``n`` and ``reason``."""
-    text = strip_chars(value_col, " \t\r")
-    n = strict_long(text)
-    reason = (F.when(text == "", F.lit("blank"))
-              .when(~text.rlike(r"^[+-]?[0-9]+$"), F.lit("not an integer"))
+    spaces, tabs and CR, within 64 bits. Adds ``n`` and ``reason``.
+
+    Validation is one anchored regular expression, so Spark evaluates it once
+    per row even after pushing the filter into the scan.
+    """
+    value = F.col(value_col)
+    n = F.regexp_extract(value, INTEGER_LINE, 1).try_cast("bigint")
+    reason = (F.when(~value.rlike(INTEGER_LINE), F.lit("not an integer"))
               .when(n.isNull(), F.lit("out of 64-bit range")))
-    return lines.withColumn("n", n).withColumn("reason", reason)
+    return lines.withColumn("n", F.when(value.rlike(INTEGER_LINE), n)).withColumn("reason", reason)
 
 
 def parse_key_amounts(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -43,26 +58,28 @@ def parse_key_amounts(lines: DataFrame, value_col: str = "value") -> DataFrame:
     The key is the first field as written. The amount is the second field
     trimmed of spaces, tabs and CR. Adds ``key``, ``amount`` and ``reason``.
     """
-    fields = F.split(F.col(value_col), " ", -1)
-    amount_text = strip_chars(fields.getItem(1), " \t\r")
-    amount = strict_long(amount_text)
+    fields = F.split(F.col(value_col), " ", 3)
+    second = F.coalesce(F.get(fields, 1), F.lit(""))
+    amount = F.regexp_extract(second, INTEGER_LINE, 1).try_cast("bigint")
+    ok = second.rlike(INTEGER_LINE)
     reason = (F.when(F.size(fields) < 2, F.lit("fewer than two fields"))
-              .when(amount.isNull(), F.lit("amount is not a 64-bit integer")))
+              .when(~ok | amount.isNull(), F.lit("amount is not a 64-bit integer")))
     return (lines.withColumn("key", fields.getItem(0))
-            .withColumn("amount", F.when(F.size(fields) >= 2, amount))
+            .withColumn("amount", F.when(ok, amount))
             .withColumn("reason", reason))
 
 
 def parse_points(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Parse ``x,y`` lines (extra fields ignored) into finite doubles.
 
-    Each coordinate is trimmed of spaces and must be a decimal number with an
+    Each coordinate, trimmed of spaces, must be a decimal number with an
     optional sign, fraction and exponent. Adds ``x``, ``y`` and ``reason``.
     """
-    fields = F.split(F.col(value_col), ",", -1)
-    has_two = F.size(fields) >= 2
-    x = F.when(has_two, strict_double(strip_chars(fields.getItem(0), " ")))
-    y = F.when(has_two, strict_double(strip_chars(fields.getItem(1), " ")))
-    reason = (F.when(~has_two, F.lit("fewer than two fields"))
-              .when(x.isNull() | y.isNull(), F.lit("coordinate is not a finite decimal")))
-    return lines.withColumn("x", x).withColumn("y", y).withColumn("reason", reason)
+    value = F.col(value_col)
+    x = F.regexp_extract(value, POINT_LINE, 1).try_cast("double")
+    y = F.regexp_extract(value, POINT_LINE, 2).try_cast("double")
+    shaped = value.rlike(POINT_LINE)
+    reason = (F.when(~shaped, F.lit("not two decimal numbers"))
+              .when(~(_finite(x) & _finite(y)), F.lit("coordinate is not finite")))
+    return (lines.withColumn("x", F.when(shaped, x)).withColumn("y", F.when(shaped, y))
+            .withColumn("reason", reason))

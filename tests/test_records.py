@@ -122,3 +122,10 @@ def test_resume_after_stop_equals_straight_run(spark, small_dir, scratch):
     assert saved == kmeans.refine(pts, start, 3)
     resumed = kmeans.refine_resumable(pts, start, state, passes=20)
     assert resumed == straight
+
+
+def test_line_feed_is_not_trimmed(spark):
+    lines = spark.createDataFrame([(1, "7\n"), (2, "7\r")], "line_id long, value string")
+    assert [r.line_id for r in valid(parse_integers(lines), ["line_id"]).collect()] == [2]
+    pts = spark.createDataFrame([(1, "1,2\n"), (2, "1,2,\n")], "point_id long, value string")
+    assert [r.point_id for r in valid(parse_points(pts), ["point_id"]).collect()] == [2]
