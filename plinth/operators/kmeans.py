@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.session import list_dir
+from plinth.session import latest_attempt, list_dir, write_attempt
 
 Centre = tuple[float, float]
 
@@ -156,8 +156,8 @@ def format_centres(centres: DataFrame) -> DataFrame:
 
 
 def save_centres(spark: SparkSession, rows: Sequence[tuple[int, float, float]], path: str) -> None:
-    """Write an ordered centre list as Parquet ``(cluster, x, y)``."""
-    centres_frame(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
+    """Write an ordered centre list as Parquet ``(cluster, x, y)`` into a new folder."""
+    centres_frame(spark, rows).coalesce(1).write.mode("error").parquet(path)
 
 
 def load_centres(spark: SparkSession, path: str) -> list[tuple[int, float, float]]:
@@ -170,11 +170,19 @@ def _pass_folder(state_dir: str, n: int) -> str:
     return os.path.join(state_dir, f"pass={n:05d}")
 
 
+def load_pass(spark: SparkSession, state_dir: str, n: int) -> list[tuple[int, float, float]]:
+    """The centre list saved after pass ``n``."""
+    path = latest_attempt(spark, _pass_folder(state_dir, n))
+    if path is None:
+        raise FileNotFoundError(f"no complete save of pass {n} under {state_dir}")
+    return load_centres(spark, path)
+
+
 def last_saved_pass(spark: SparkSession, state_dir: str) -> int:
     """Number of the last pass whose save completed (0 when none)."""
     done = 0
     for name in list_dir(spark, state_dir):
-        if name.startswith("pass=") and "_SUCCESS" in list_dir(spark, os.path.join(state_dir, name)):
+        if name.startswith("pass=") and latest_attempt(spark, os.path.join(state_dir, name)):
             done = max(done, int(name.split("=", 1)[1]))
     return done
 
@@ -183,16 +191,16 @@ def refine_resumable(points: DataFrame, start: Sequence[Centre], state_dir: str,
                      passes: int = 20) -> list[tuple[int, float, float]]:
     """:func:`refine` that saves centres after each pass and resumes after a stop.
 
-    Pass ``n`` is saved under ``state_dir/pass=n``; a save is complete once its
-    ``_SUCCESS`` marker exists. A restart continues after the last complete
-    save and gives the same result as an uninterrupted run.
+    Pass ``n`` is saved under ``state_dir/pass=n`` in a folder that is marked
+    complete once written; a restart continues after the last complete save
+    and gives the same result as an uninterrupted run.
     """
     spark = points.sparkSession
     done = last_saved_pass(spark, state_dir)
     if done:
-        rows = load_centres(spark, _pass_folder(state_dir, done))
-        previous = load_centres(spark, _pass_folder(state_dir, done - 1)) if done > 1 else None
+        rows = load_pass(spark, state_dir, done)
         centres = [(x, y) for _, x, y in rows]
+        previous = load_pass(spark, state_dir, done - 1) if done > 1 else None
         before = [(x, y) for _, x, y in previous] if previous else [(float(a), float(b)) for a, b in start]
         if done >= passes or centres == before:
             return rows
@@ -200,6 +208,6 @@ def refine_resumable(points: DataFrame, start: Sequence[Centre], state_dir: str,
         centres = [(float(x), float(y)) for x, y in start]
 
     def save(n: int, rows: list[tuple[int, float, float]]) -> None:
-        save_centres(spark, rows, _pass_folder(state_dir, n))
+        write_attempt(spark, _pass_folder(state_dir, n), lambda p: save_centres(spark, rows, p))
 
     return refine(points, centres, passes, on_pass=save, first_pass=done + 1)

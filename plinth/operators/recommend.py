@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators.ranking import top_n
 from plinth.operators.splits import uniform
-from plinth.session import is_complete
+from plinth.session import latest_attempt, write_attempt
 
 # The tuning grid: ranks, iteration counts and regularisation strengths.
 GRID_RANKS = (5, 10, 15)
@@ -139,20 +139,20 @@ def tune(train: DataFrame, candidates: Sequence[tuple[int, int, float]], state_d
         return os.path.join(state_dir, f"rank={c[0]}_iter={c[1]}_reg={c[2]}")
 
     def run(c: tuple[int, int, float]) -> None:
-        if is_complete(spark, path(c)):
+        if latest_attempt(spark, path(c)) is not None:
             return
         model = fit(fit_part, c[0], c[1], c[2], seed, nonnegative, blocks)
         mae = regression_metrics(predict(model, val_part)).first()["mae"]
-        spark.createDataFrame([(c[0], c[1], c[2], mae)],
-                              "rank int, max_iter int, reg double, validation_mae double") \
-            .coalesce(1).write.mode("overwrite").parquet(path(c))
+        row = spark.createDataFrame([(c[0], c[1], c[2], mae)],
+                                    "rank int, max_iter int, reg double, validation_mae double")
+        write_attempt(spark, path(c), lambda p: row.coalesce(1).write.mode("error").parquet(p))
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             list(pool.map(run, candidates))
     finally:
         staged.unpersist()
-    return spark.read.parquet(*[path(c) for c in candidates])
+    return spark.read.parquet(*[latest_attempt(spark, path(c)) for c in candidates])
 
 
 def best_candidate(results: DataFrame) -> tuple[int, int, float]:
@@ -181,7 +181,8 @@ def recommend_for(model: ALSModel, users: DataFrame, n: int = 15, slack: int = 1
 
 
 def save_model(model: ALSModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save a fitted model into a new folder (an existing one is an error)."""
+    model.write().save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> ALSModel:

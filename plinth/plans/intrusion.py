@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators import classify, encoding, knn, profile, splits
-from plinth.session import input_signature, is_complete, job_dir, run_dir
+from plinth.session import input_signature, job_dir, latest_attempt, run_dir, write_attempt, write_once
 from plinth.sources import connections as conn
 from plinth.sources.tables import read_table, table_path
 
@@ -67,22 +67,22 @@ def prepared(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, see
     """The encoded valid records with their split, the category codes and the
     folder they are saved in. Built once per input and reused afterwards."""
     key = (os.path.abspath(folder), input_signature(spark, table_path(folder, TABLE)), test_size, seed)
-    base = job_dir(spark, "intrusion_prepared", *key)
-    data_path, codes_path = os.path.join(base, "data"), os.path.join(base, "codes")
-    if not (is_complete(spark, data_path) and is_complete(spark, codes_path)):
+
+    def build(path: str) -> None:
         # Four actions read the records (codes, split histogram, cut, write):
         # parse them once.
         records = _records(spark, folder, _USED).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             codes = encoding.category_codes(records, CATEGORIES)
-            encoding.codes_frame(spark, codes).coalesce(1).write.mode("overwrite").parquet(codes_path)
-            feats = encode_features(records, codes)
-            split = splits.exact_split(feats, "record_id", test_size, seed)
-            split.write.mode("overwrite").parquet(data_path)
+            encoding.codes_frame(spark, codes).coalesce(1).write.mode("error").parquet(os.path.join(path, "codes"))
+            split = splits.exact_split(encode_features(records, codes), "record_id", test_size, seed)
+            split.write.mode("error").parquet(os.path.join(path, "data"))
         finally:
             records.unpersist()
-    codes = encoding.codes_from_frame(spark.read.parquet(codes_path))
-    return spark.read.parquet(data_path), codes, base
+
+    base = write_once(spark, job_dir(spark, "intrusion_prepared", *key), build)
+    codes = encoding.codes_from_frame(spark.read.parquet(os.path.join(base, "codes")))
+    return spark.read.parquet(os.path.join(base, "data")), codes, base
 
 
 def ingest_connections(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,14 +149,15 @@ def connection_exact_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _svm(spark: SparkSession, folder: str, C: float = 1.0):
+    """The prepared data, codes and the linear SVM fitted on its train split
+    (fitted once and saved beside the data)."""
     data, codes, base = prepared(spark, folder)
-    model_path = os.path.join(base, f"linear_svc_C{C}")
-    if is_complete(spark, os.path.join(model_path, "metadata")):
-        model = classify.LinearSVCModel.load(model_path)
-    else:
+    models = os.path.join(base, f"linear_svc_C{C}")
+    path = latest_attempt(spark, models)
+    if path is None:
         model = classify.fit_linear_svc(data.where(F.col("split") == "train"), FEATURES, "class_code", C=C)
-        model.write().overwrite().save(model_path)
-    return data, codes, model, model_path
+        path = write_attempt(spark, models, lambda p: model.write().save(p))
+    return data, codes, classify.LinearSVCModel.load(path), path
 
 
 def linear_svc_intrusion(spark: SparkSession, folder: str, C: float = 1.0) -> DataFrame:

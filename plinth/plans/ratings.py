@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators import recommend
-from plinth.session import input_signature, is_complete, job_dir, run_dir
+from plinth.session import input_signature, job_dir, latest_attempt, run_dir, write_attempt
 from plinth.sources.ratings import quarantined_ratings, valid_ratings
 from plinth.sources.tables import read_table, table_path
 
@@ -112,20 +112,23 @@ def als_tune(spark: SparkSession, folder: str, candidates=None, parallelism: int
 
 def _best_model(spark: SparkSession, folder: str):
     """The refitted best grid point and its parameters, saved once per input."""
-    base = _tune_dir(spark, folder)
-    model_path = os.path.join(base, "best_model")
-    params_path = os.path.join(base, "best_params")
-    if is_complete(spark, params_path) and is_complete(spark, os.path.join(model_path, "metadata")):
-        p = spark.read.parquet(params_path).first()
-        return recommend.load_model(spark, model_path), (int(p["rank"]), int(p["max_iter"]), float(p["reg"]))
-    results = als_tune(spark, folder)
-    best = recommend.best_candidate(results)
-    train, _ = _train_test(spark, folder, 0.8)
-    model = recommend.fit(train, best[0], best[1], best[2], SEED, nonnegative=True)
-    recommend.save_model(model, model_path)
-    spark.createDataFrame([best], "rank int, max_iter int, reg double").coalesce(1) \
-        .write.mode("overwrite").parquet(params_path)
-    return model, best
+    folder_best = os.path.join(_tune_dir(spark, folder), "best")
+    path = latest_attempt(spark, folder_best)
+    if path is None:
+        results = als_tune(spark, folder)
+        best = recommend.best_candidate(results)
+        train, _ = _train_test(spark, folder, 0.8)
+        model = recommend.fit(train, best[0], best[1], best[2], SEED, nonnegative=True)
+
+        def save(p: str) -> None:
+            recommend.save_model(model, os.path.join(p, "model"))
+            spark.createDataFrame([best], "rank int, max_iter int, reg double").coalesce(1) \
+                .write.mode("error").parquet(os.path.join(p, "params"))
+
+        path = write_attempt(spark, folder_best, save)
+    p = spark.read.parquet(os.path.join(path, "params")).first()
+    return (recommend.load_model(spark, os.path.join(path, "model")),
+            (int(p["rank"]), int(p["max_iter"]), float(p["reg"])))
 
 
 def als_tune_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.numeric import parity
 from plinth.operators import kmeans
-from plinth.session import job_dir, run_dir
+from plinth.session import job_dir, run_dir, write_attempt
 from plinth.sources.records import parse_integers, parse_key_amounts, parse_points, rejected, valid
 from plinth.sources.tables import read_table
 from plinth.sources.text import write_key_values
@@ -103,7 +103,9 @@ def kmeans_job(spark: SparkSession, folder: str, k: int, seed: int = 1628, passe
     """The whole clustering job: quarantine bad lines, draw a seeded start,
     refine, and publish the centres as ``cluster<TAB>x,y`` lines.
 
-    The start centres are saved beside the output, which replaces earlier output.
+    The start centres are saved in the run folder. The centres are published
+    as a new complete attempt under ``output``, which supersedes earlier runs
+    (see :func:`plinth.session.latest_attempt`).
     """
     parsed = parse_points(read_table(spark, folder, "point_lines"))
     base = run_dir(spark, f"kmeans_k{k}")
@@ -113,7 +115,8 @@ def kmeans_job(spark: SparkSession, folder: str, k: int, seed: int = 1628, passe
     rows = kmeans.refine(valid(parsed, ["x", "y"]), start, passes)
     result = kmeans.centres_frame(spark, rows)
     out = output or os.path.join(job_dir(spark, f"kmeans_k{k}", folder, seed, passes), "centres")
-    write_key_values(kmeans.format_centres(result), out, "cluster", "point", mode="overwrite")
+    # Each run publishes a newer attempt under ``out``; readers take the latest.
+    write_attempt(spark, out, lambda p: write_key_values(kmeans.format_centres(result), p, "cluster", "point"))
     return result
 
 

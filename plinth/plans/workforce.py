@@ -25,8 +25,9 @@ def create_jobs_table(spark: SparkSession, folder: str, table: str = "jobs",
                       location: str | None = None) -> DataFrame:
     """Create the typed ``jobs`` table, load the rows that fit and quarantine the rest.
 
-    The table's files live at ``location``, by default a folder of the work
-    directory, so the table does not depend on a local warehouse folder.
+    The table's files live in a new folder under ``location`` (by default a
+    folder of the work directory), so the table does not depend on a local
+    warehouse folder and earlier loads are never overwritten.
     """
     stats = read_table(spark, folder, "job_stats")
     rejected_jobs(stats).write.mode("error").parquet(os.path.join(run_dir(spark, "create_jobs_table"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -107,6 +108,44 @@ def input_signature(spark: SparkSession, path: str) -> tuple[int, int]:
     return size, latest
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a folder written by Spark finished (has its ``_SUCCESS`` marker)."""
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+# Write-once folders. Results that a job may write again (a rerun, a replayed
+# micro-batch, a resumed pass) go to a new ``attempt=<time-ordered id>``
+# subfolder that is marked complete only after the write succeeded. Readers
+# take the latest complete attempt, so earlier output is superseded without
+# ever being deleted.
+
+COMPLETE = "_COMPLETE"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Create the completion marker of a folder."""
+    fs, _ = _fs_path(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, COMPLETE))
+    fs.create(marker, True).close()
+
+
+def latest_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete ``attempt=`` subfolder of ``folder``, if any."""
+    done = [n for n in list_dir(spark, folder)
+            if n.startswith("attempt=") and path_exists(spark, os.path.join(folder, n, COMPLETE))]
+    return os.path.join(folder, max(done)) if done else None
+
+
+def write_attempt(spark: SparkSession, folder: str, write) -> str:
+    """Run ``write(path)`` into a new attempt folder and mark it complete."""
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = os.path.join(folder, f"attempt={stamp}")
+    write(path)
+    mark_complete(spark, path)
+    return path
+
+
+def write_once(spark: SparkSession, folder: str, write) -> str:
+    """The latest complete attempt of ``folder``, writing one first if none exists."""
+    return latest_attempt(spark, folder) or write_attempt(spark, folder, write)

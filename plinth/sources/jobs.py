@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.session import write_attempt
+
 TEXT_COLUMNS = ("occupation", "major_category", "minor_category")
 MAX_TEXT = 250
 
@@ -64,13 +66,27 @@ def rejected_jobs(stats: DataFrame) -> DataFrame:
 def jobs_ddl(table: str = "jobs", location: str | None = None) -> str:
     cols = ",\n  ".join(f"{n} {t}" for n, t in JOBS_COLUMNS)
     where = f"\nLOCATION '{location}'" if location else ""
-    return f"CREATE TABLE IF NOT EXISTS {table} (\n  {cols}\n) USING parquet{where}"
+    return f"CREATE TABLE {table} (\n  {cols}\n) USING parquet{where}"
+
+
+def create_jobs_table(spark: SparkSession, stats: DataFrame, table: str, location: str) -> DataFrame:
+    """Declare the typed table over a new folder under ``location``, insert
+    the rows that fit, and return it. Spark checks the ``VARCHAR(250)``
+    lengths again on insert.
+
+    An earlier table of that name that this function made (an external table)
+    is unregistered first; its files stay where they are. A managed table of
+    that name is left alone and reported as an error.
+    """
+    if spark.catalog.tableExists(table):
+        kind = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        if kind.get("Type", "").upper() != "EXTERNAL":
+            raise ValueError(f"a managed table named {table} exists; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
 
+    def load(path: str) -> None:
+        spark.sql(jobs_ddl(table, path))
+        load_jobs(stats).write.insertInto(table)
 
-def create_jobs_table(spark: SparkSession, stats: DataFrame, table: str = "jobs",
-                      location: str | None = None) -> DataFrame:
-    """Declare the typed table, replace its rows by the rows that fit, and
-    return it. Spark checks the ``VARCHAR(250)`` lengths again on insert."""
-    spark.sql(jobs_ddl(table, location))
-    load_jobs(stats).write.insertInto(table, overwrite=True)
+    write_attempt(spark, location, load)
     return spark.table(table)

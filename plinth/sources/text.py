@@ -19,8 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_key_values(df: DataFrame, path: str, key: str, value: str, mode: str = "error") -> None:
     """Write ``key<TAB>value`` text lines.
 
-    ``mode="error"`` refuses to write into an existing folder; use
-    ``"overwrite"`` to replace earlier output.
+    ``mode="error"`` (the default) refuses to write into an existing folder.
     """
     line = F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string"))
     df.select(line.alias("value")).write.mode(mode).text(path)

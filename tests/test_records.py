@@ -104,7 +104,8 @@ def test_kmeans_job_reproducible_and_published(spark, small_dir, scratch):
     again = kmeans.refine(records.valid_points(spark, small_dir), kmeans.seeded_start(3, 11), 20)
     assert [tuple(r) for r in again] == rows_a
     published = []
-    for r in spark.read.text(out).collect():
+    from plinth.session import latest_attempt
+    for r in spark.read.text(latest_attempt(spark, out)).collect():
         c, point = r.value.split("\t")
         x, y = point.split(",")
         published.append((int(c), float(x), float(y)))
@@ -118,7 +119,7 @@ def test_resume_after_stop_equals_straight_run(spark, small_dir, scratch):
     state = os.path.join(scratch, "state")
     kmeans.refine_resumable(pts, start, state, passes=3)  # stop after three passes
     assert kmeans.last_saved_pass(spark, state) == 3
-    saved = kmeans.load_centres(spark, os.path.join(state, "pass=00003"))
+    saved = kmeans.load_pass(spark, state, 3)
     assert saved == kmeans.refine(pts, start, 3)
     resumed = kmeans.refine_resumable(pts, start, state, passes=20)
     assert resumed == straight

@@ -71,6 +71,9 @@ def test_create_jobs_table(spark, mid_dir):
     assert ddl["occupation"].lower() == "varchar(250)"
     assert ddl["percent_female"].lower() == "decimal(20,5)"
     same_as_sql(table, mid_dir, plans.CREATE_JOBS_TABLE_SQL, "job_stats")
+    # loading again replaces the table's rows instead of adding to them
+    again = plans.create_jobs_table(spark, mid_dir, table="jobs_test_table")
+    assert again.count() == table.count()
 
 
 def test_approx_distinct_occupations_within_bound(spark, mid_dir):
