@@ -21,12 +21,13 @@ TABLE = "text_lines"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TABLE)
+    # Tokenizing is CPU-heavy: spread a small input over all cores first.
+    return read_table(spark, folder, TABLE, spread=True)
 
 
 def line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count every line (blank and repeated ones too) under the key ``linecount``."""
-    result = words.line_count(_lines(spark, folder).select("line_id"))
+    result = words.line_count(read_table(spark, folder, TABLE).select("line_id"))
     out = os.path.join(run_dir(spark, "line_count"), "counts")
     write_key_values(result, out, "key", "count", mode="error")
     return read_key_values(spark, out, "key", "count")

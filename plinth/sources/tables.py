@@ -6,14 +6,38 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plinth.session import input_signature
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    With ``spread``, a small input is round-robined over the cluster's cores
+    (see :func:`spread_small`); use it before CPU-heavy per-row work such as
+    tokenizing.
+    """
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
+    return spread_small(df, path) if spread else df
+
+
+def spread_small(df: DataFrame, path: str, small_bytes: int = 1 << 30) -> DataFrame:
+    """Round-robin ``df`` over ``defaultParallelism`` tasks when the files
+    under ``path`` total less than ``small_bytes``.
+
+    A small file is often one Parquet row group, which Spark reads in a
+    single task; spreading it costs a shuffle of little data and lets the
+    per-row work use every core. Larger inputs already arrive in many splits
+    and are returned unchanged, so they never pay for an extra shuffle.
+    """
+    size, _ = input_signature(df.sparkSession, path)
+    if size < small_bytes:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
