@@ -13,6 +13,7 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plinth.operators import classify, encoding, knn, profile, splits
@@ -137,6 +138,25 @@ def preview_connections(spark: SparkSession, folder: str, n: int = 10) -> DataFr
     return _records(spark, folder, names).drop("capture").orderBy("record_id").limit(n)
 
 
+def capture_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture file: valid and quarantined lines, the share of valid ones
+    and the most frequent rejection reason (ties by reason), to spot a bad
+    capture hour before its records feed the models."""
+    parsed = conn.parse_connections(_lines(spark, folder)).select("capture", "reason")
+    per_reason = parsed.groupBy("capture", "reason").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_reason.groupBy("capture").agg(
+        F.sum(F.when(F.col("reason").isNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("valid"),
+        F.sum(F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint")
+        .alias("quarantined"))
+    worst = Window.partitionBy("capture").orderBy(F.col("n").desc(), F.col("reason").asc())
+    top = (per_reason.where(F.col("reason").isNotNull()).withColumn("_rn", F.row_number().over(worst))
+           .where(F.col("_rn") == 1).select("capture", F.col("reason").alias("top_reason")))
+    return (totals.join(top, "capture", "left")
+            .select("capture", "valid", "quarantined",
+                    (F.col("valid") / (F.col("valid") + F.col("quarantined"))).alias("valid_share"),
+                    "top_reason"))
+
+
 def list_capture_files(spark: SparkSession, folder: str) -> DataFrame:
     """Capture files with their line counts and sizes."""
     return conn.capture_files(_lines(spark, folder))
@@ -272,3 +292,29 @@ INGEST_CONNECTIONS_SQL = VALID_CTE + "SELECT record_id, capture, " + ", ".join(
 ) + " FROM v"
 
 LABEL_COUNTS_SQL = VALID_CTE + "SELECT f[42] AS label, COUNT(*) AS count FROM v GROUP BY 1"
+
+CAPTURE_QUALITY_SQL = r"""
+WITH s AS (
+  SELECT capture, string_split(regexp_replace(line, '\r$', ''), ',') AS f, regexp_replace(line, '\r$', '') AS t
+  FROM conn_lines
+), r AS (
+  SELECT capture, CASE
+    WHEN NOT regexp_full_match(t,
+      '[0-9]+,[^,]*,[^,]*,[^,]*,([0-9]+,){20}([0-9]+(\.[0-9]+)?,){7}[0-9]+,[0-9]+,([0-9]+(\.[0-9]+)?,){8}[^,]*')
+    THEN CASE WHEN len(f) <> 42 THEN 'expected 42 fields, found ' || CAST(len(f) AS VARCHAR)
+              ELSE 'malformed numeric field' END
+  END AS reason
+  FROM s
+), per AS (SELECT capture, reason, COUNT(*) AS n FROM r GROUP BY capture, reason),
+tot AS (
+  SELECT capture, CAST(SUM(CASE WHEN reason IS NULL THEN n ELSE 0 END) AS BIGINT) AS valid,
+         CAST(SUM(CASE WHEN reason IS NOT NULL THEN n ELSE 0 END) AS BIGINT) AS quarantined
+  FROM per GROUP BY capture
+), top AS (
+  SELECT capture, reason AS top_reason FROM (
+    SELECT capture, reason, row_number() OVER (PARTITION BY capture ORDER BY n DESC, reason) AS rn
+    FROM per WHERE reason IS NOT NULL) WHERE rn = 1
+)
+SELECT tot.capture, valid, quarantined, valid / (valid + quarantined) AS valid_share, top_reason
+FROM tot LEFT JOIN top USING (capture)
+"""

@@ -7,7 +7,7 @@ from plinth.plans import intrusion
 
 from conftest import same_as_sql
 
-SQL_JOBS = ["connection_field_counts", "connection_profile", "most_common_labels", "least_common_same_srv_rates",
+SQL_JOBS = ["capture_quality", "connection_field_counts", "connection_profile", "most_common_labels", "least_common_same_srv_rates",
             "binarize_label", "connection_features", "preview_connections", "list_capture_files"]
 
 
@@ -133,3 +133,9 @@ def test_knn_with_heavy_ties_on_the_cut_axis(spark):
     for q, rows in got.items():
         rows.sort()
         assert [i for _, i, _ in rows] == [i for i, _ in want[q]]
+
+
+def test_sorted_value_counts(spark):
+    from plinth.operators.profile import sorted_value_counts
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("c",), ("a",), ("b",)], "v string")
+    assert [tuple(r) for r in sorted_value_counts(df, "v").collect()] == [("c", 1), ("a", 2), ("b", 3)]
