@@ -29,8 +29,8 @@ from plinth.session import latest_attempt, list_dir, write_attempt
 
 Centre = tuple[float, float]
 
-# The three centres recorded as the result of the reference k=3 run, used as
-# default centres of the single-step reports.
+# Default centres of the single-step k-means reports: the three centres found
+# by an earlier k=3 run, as (x, y).
 DEFAULT_CENTRES: tuple[Centre, ...] = ((35.01, 1.78), (9.96, 15.10), (50.00, 30.10))
 
 
