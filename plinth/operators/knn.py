@@ -35,6 +35,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,11 +144,17 @@ def _neighbours_fn(k: int, nf: int, with_label: bool):
     return solve
 
 
-def _cell_of(bounds: list[float], x: Column) -> Column:
+def _with_cell(df: DataFrame, bounds: list[float], source: Column, out: str) -> DataFrame:
+    """Add ``out``: the number of cell boundaries ``<= source`` (0 with no
+    boundaries), found by binary search in the JVM with MLlib's Bucketizer.
+    A NULL source counts as +infinity."""
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= x))
+        return df.withColumn(out, F.lit(0))
+    tmp = f"{out}_src"
+    staged = df.withColumn(tmp, F.coalesce(source.cast("double"), F.lit(float("inf"))))
+    splits = [float("-inf")] + list(bounds) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{out}_b").transform(staged)
+    return bucketed.withColumn(out, F.col(f"{out}_b").cast("int")).drop(tmp, f"{out}_b")
 
 
 def _home_visits(counts: dict[int, int], n_cells: int, subs: dict[int, int], max_sub: int,
@@ -245,7 +252,7 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
     # vectors tied on the first axis) is cut again by quantiles of the second
     # axis. The cut points are one small row per such cell.
     spark = queries.sparkSession
-    tv1 = tvecs.withColumn("cell", _cell_of(bounds, F.col(a1)))
+    tv1 = _with_cell(tvecs, bounds, F.col(a1), "cell")
     sizes = {int(r["cell"]): int(r["n"]) for r in tv1.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     big = [c for c, n in sizes.items() if n > cell_size]
     sub_bounds: dict[int, list[float]] = {}
@@ -268,7 +275,7 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
         return (cell.cast("long") * F.lit(max_sub) + sub).cast("long")
 
     # Materialise the cell table once: it feeds the counts and both passes.
-    tcells = (trows.withColumn("cell", _cell_of(bounds, F.col(a1))).join(sub_table, "cell", "left")
+    tcells = (_with_cell(trows, bounds, F.col(a1), "cell").join(sub_table, "cell", "left")
               .withColumn("key", key_of(F.col("cell"), sub_of(F.col(a2)))).drop("_sb", "cell")
               .checkpoint(eager=True))
     counts = {int(r["key"]): int(r["n"]) for r in
@@ -278,7 +285,7 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
 
     # Radius: k-th smallest distance among the training rows near the home cell.
     q1, q2 = F.col(qcols[fcols.index(a1)]), F.col(qcols[fcols.index(a2)])
-    qhome = (qvecs.withColumn("cell", _cell_of(bounds, q1)).join(sub_table, "cell", "left")
+    qhome = (_with_cell(qvecs, bounds, q1, "cell").join(sub_table, "cell", "left")
              .withColumn("_home", key_of(F.col("cell"), sub_of(q2)).cast("long")).drop("_sb", "cell"))
     qa = qhome.join(visit_table, "_home").select(*qcols, "key")
     # The per-cell solves are CPU-bound but small in bytes: fix the number of
@@ -297,9 +304,10 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
     # range on the second axis, overlaps the query's radius.
     qr = qvecs.join(radius, qcols, "left")
     r = F.col("_r")
-    first = F.when(r.isNull(), F.lit(0)).otherwise(_cell_of(bounds, q1 - r))
-    last = F.when(r.isNull(), F.lit(n_cells - 1)).otherwise(_cell_of(bounds, q1 + r))
-    qc = (qr.select(*qcols, "_r", F.explode(F.sequence(first, last)).alias("cell"))
+    # Without a radius (fewer than k training rows in all) every cell is visited.
+    qr = _with_cell(qr, bounds, F.coalesce(q1 - r, F.lit(float("-inf"))), "_first")
+    qr = _with_cell(qr, bounds, q1 + r, "_last")
+    qc = (qr.select(*qcols, "_r", F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("cell"))
           .join(sub_table, "cell", "left"))
     sub_first = F.when(r.isNull(), F.lit(0)).otherwise(sub_of(q2 - r))
     sub_last = F.when(r.isNull(), F.size(F.coalesce(F.col("_sb"), empty))).otherwise(sub_of(q2 + r))
