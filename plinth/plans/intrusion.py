@@ -29,7 +29,8 @@ TEST_SIZE, SPLIT_SEED = 0.2, 5
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TABLE)
+    # Parsing is CPU-heavy: spread a small input over all cores first.
+    return read_table(spark, folder, TABLE, spread=True)
 
 
 def _records(spark: SparkSession, folder: str, names=conn.FIELD_NAMES) -> DataFrame:
