@@ -113,6 +113,7 @@ def test_svm_beats_majority_and_report(spark, small_dir):
     nn = intrusion.knn_classify(spark, small_dir).join(data.select("record_id", "class_code"), "record_id")
     knn_test = classify.accuracy(nn.where("split = 'test'"), "class_code", "prediction").first()[0]
     assert abs(report[("knn", "test")] - knn_test) < 1e-12
+    assert knn_test >= classify.majority_share(test, "class_code")
 
 
 def test_knn_with_heavy_ties_on_the_cut_axis(spark):
