@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,24 @@ def kmeans_job(spark: SparkSession, folder: str, k: int, seed: int = 1628, passe
     return result
 
 
+def kmeans_compare(spark: SparkSession, folder: str, ks: Sequence[int] = (3, 6), seed: int = 1628,
+                   passes: int = 20) -> DataFrame:
+    """Within-cluster cost of the seeded k-means result for each k, side by
+    side, to choose k from the data: ``(k, clusters, cost, points)``, where
+    ``clusters`` is the number of non-empty clusters left after the passes."""
+    points = valid_points(spark, folder).select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = []
+        for k in ks:
+            final = kmeans.refine(points, kmeans.seeded_start(k, seed), passes)
+            centres = [(x, y) for _, x, y in final]
+            cost = kmeans.kmeans_cost(points, centres).first()
+            rows.append((int(k), len(centres), float(cost["cost"]), int(cost["points"])))
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(rows, "k int, clusters int, cost double, points bigint")
+
+
 def kmeans_k3(spark: SparkSession, folder: str) -> DataFrame:
     """k-means with k=3 from a seeded start."""
     return kmeans_job(spark, folder, 3)

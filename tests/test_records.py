@@ -130,3 +130,14 @@ def test_line_feed_is_not_trimmed(spark):
     assert [r.line_id for r in valid(parse_integers(lines), ["line_id"]).collect()] == [2]
     pts = spark.createDataFrame([(1, "1,2\n"), (2, "1,2,\n")], "point_id long, value string")
     assert [r.point_id for r in valid(parse_points(pts), ["point_id"]).collect()] == [2]
+
+
+def test_kmeans_compare_matches_the_seeded_jobs(spark, small_dir, scratch):
+    got = {r.k: r for r in records.kmeans_compare(spark, small_dir, ks=(3, 6), seed=11).collect()}
+    pts = records.valid_points(spark, small_dir)
+    for k in (3, 6):
+        final = kmeans.refine(pts, kmeans.seeded_start(k, 11), 20)
+        cost = kmeans.kmeans_cost(pts, [(x, y) for _, x, y in final]).first()
+        assert got[k].clusters == len(final) <= k
+        assert abs(got[k].cost - cost.cost) < 1e-6 * max(1.0, cost.cost)
+        assert got[k].points == cost.points
