@@ -1,45 +1,13 @@
-"""Strict number parsing as Column expressions.
-
-Text that is not exactly a number of the accepted shape yields NULL instead of
-failing the job, so callers can quarantine the row with a reason.
-"""
+"""Numeric Column expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign and one or more ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Optional sign, ASCII digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# Unsigned ASCII digits with an optional fraction (rates such as 0.05).
-UNSIGNED_DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def strip_chars(text: Column | str, chars: str = " \t\r") -> Column:
-    """Remove leading and trailing characters drawn from ``chars``."""
-    cls = "".join({" ": " ", "\t": "\\t", "\r": "\\r", "\n": "\\n"}.get(ch, "\\" + ch) for ch in chars)
-    return F.regexp_replace(_col(text), f"^[{cls}]+|[{cls}]+$", "")
-
-
-def strict_long(text: Column | str) -> Column:
-    """BIGINT of ``[+-]digits`` text that fits 64 bits, else NULL."""
-    t = _col(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
-
-
-def strict_double(text: Column | str) -> Column:
-    """DOUBLE of decimal text (sign, digits, fraction, exponent) if finite, else NULL."""
-    t = _col(text)
-    value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
-
 
 def parity(n: Column | str) -> Column:
-    """``'even'`` or ``'odd'`` from the non-negative remainder modulo 2."""
-    return F.when(F.pmod(_col(n), F.lit(2)) == 0, F.lit("even")).otherwise(F.lit("odd"))
+    """``'even'`` or ``'odd'`` from the non-negative remainder modulo 2, so -3
+    is odd and -0 is even."""
+    c = F.col(n) if isinstance(n, str) else n
+    return F.when(F.pmod(c, F.lit(2)) == 0, F.lit("even")).otherwise(F.lit("odd"))
