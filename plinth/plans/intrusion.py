@@ -203,17 +203,25 @@ def _knn_predictions(data: DataFrame, k: int) -> DataFrame:
             .join(pred.withColumnRenamed("query_id", "record_id"), "record_id"))
 
 
+def _saved_knn_predictions(spark: SparkSession, folder: str, k: int) -> DataFrame:
+    """k-NN predictions of every valid record, computed once per prepared data
+    set and saved beside it."""
+    data, _, base = prepared(spark, folder)
+    path = write_once(spark, os.path.join(base, f"knn_predictions_k{k}"),
+                      lambda p: _knn_predictions(data, k).write.mode("error").parquet(p))
+    return spark.read.parquet(path)
+
+
 def knn_classify(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Majority class of the k nearest train records, for every valid record."""
-    data, _, _ = prepared(spark, folder)
-    return _knn_predictions(data, k).select("record_id", "split", "prediction")
+    return _saved_knn_predictions(spark, folder, k).select("record_id", "split", "prediction")
 
 
 def intrusion_report(spark: SparkSession, folder: str, C: float = 1.0, k: int = 5) -> DataFrame:
     """Train and test accuracy of the linear SVM and of k-NN: four rows."""
     data, _, model, _ = _svm(spark, folder, C)
     svm = data.select("split", "class_code", classify.predict(model, FEATURES).alias("prediction"))
-    nn = _knn_predictions(data, k).select("split", "class_code", "prediction")
+    nn = _saved_knn_predictions(spark, folder, k).select("split", "class_code", "prediction")
     rows = (svm.withColumn("model", F.lit("linear_svm"))
             .unionByName(nn.withColumn("model", F.lit("knn"))))
     return (rows.groupBy("model", "split")
