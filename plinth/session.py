@@ -83,6 +83,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder (empty when absent)."""
     if not path_exists(spark, path):

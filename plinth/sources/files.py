@@ -38,13 +38,14 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land_capture_files(spark: SparkSession, path: str, dest: str) -> str:
-    """Land capture files as a Parquet table ``(record_id, capture, line)``.
+    """Land capture files as the Parquet table ``<dest>/conn_lines.parquet``
+    with columns ``(record_id, capture, line)``, the layout the connection jobs read.
 
     Record ids are assigned once, here, and stored with the rows, so every
     later job sees the same ids.
     """
     lines = read_capture_files(spark, path).withColumn("record_id", F.monotonically_increasing_id())
-    out = os.path.join(dest, "conn_lines")
+    out = os.path.join(dest, "conn_lines.parquet")
     lines.select("record_id", "capture", "line").write.mode("error").parquet(out)
     return out
 

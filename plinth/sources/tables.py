@@ -7,7 +7,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from plinth.session import input_signature
+from plinth.session import input_signature, is_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -51,14 +51,19 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a file stream.
 
-    New files that land in ``folder`` under the table's name are picked up by
-    later micro-batches; the schema is taken from the files already there.
+    ``<folder>/<name>.parquet`` may be a folder of Parquet files (new files
+    landing in it are picked up by later micro-batches) or a single file (new
+    files of that name landing in ``folder`` are picked up). The schema is
+    taken from the files already there.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_files(spark: SparkSession, folder: str, schema, pattern: str | None = None,

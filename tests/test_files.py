@@ -31,12 +31,19 @@ def test_gzip_capture_files_round_trip(spark, small_dir, scratch):
     # a stored line ending in CR reads back without it: compare on text without a trailing CR
     want = sorted((c if c.endswith(".gz") else c + ".gz", l.rstrip("\r")) for c, ls in written.items() for l in ls)
     assert [(c, l.rstrip("\r")) for c, l in got] == want
-    landed = land_capture_files(spark, dest, os.path.join(scratch, "landed"))
+    landing = os.path.join(scratch, "landed")
+    landed = land_capture_files(spark, dest, landing)
     table = spark.read.parquet(landed)
     assert table.select("record_id").distinct().count() == table.count() == len(want)
     valid_from_files = conn.connection_records(table, ("label",)).groupBy("label").count()
     valid_from_table = intrusion.most_common_labels(spark, small_dir, n=1000).select("label", "count")
     assert sorted(map(tuple, valid_from_files.collect())) == sorted(map(tuple, valid_from_table.collect()))
+    # the landed folder is read by the batch and streaming jobs as it is
+    batch = intrusion.most_common_labels(spark, landing, n=1000).select("label", "count")
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, valid_from_table.collect()))
+    from plinth.plans import streams
+    streamed = streams.streaming_label_counts(spark, landing, base=os.path.join(scratch, "stream"))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, valid_from_table.collect()))
 
 
 def test_list_files_reads_no_content(spark, small_dir, scratch):
