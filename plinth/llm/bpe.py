@@ -2,22 +2,24 @@
 
 White space separates the tokens of this kind of vocabulary, so a text's ids are
 its words' ids in order. Texts are gathered into blocks. The distinct words of all
-blocks are sorted together and each is encoded once; the ids return to the blocks
-that use the word and are put at its positions there. What is shuffled are the
-compressed texts and each block's distinct words, never single words by position.
+blocks are brought together by a hash of the word and each is encoded once; the ids
+return to the blocks that use the word and are put at its positions there. What is
+shuffled are the compressed texts and lists of each block's distinct words, never
+single words by position.
 """
 
 from __future__ import annotations
 
 import os
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.ipc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,11 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text in a block; larger blocks share more words and need more memory.
 BLOCK_BYTES = 16_000_000
 #: Texts compressed together.
-PACK_BYTES = 2_000_000
+PACK_BYTES = 4_000_000
+#: Parts of the table of distinct words, by a hash of the word.
+PARTS = 1024
+#: Encoded words that a task remembers; beyond it the part is begun anew.
+REMEMBERED = 500_000
 
 
 def _runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list, list[bytes]]]:
@@ -51,13 +57,18 @@ def _block_id(number: int) -> int:
 
 
 def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(block, word)`` for every distinct word of each block."""
+    """``(block, part, words)``: the distinct words of each block, listed by part."""
     for number, (_, texts) in enumerate(_runs(batches, BLOCK_BYTES)):
         words: set[bytes] = set()
         for text in texts:
             words.update(text.split())
+        parts = defaultdict(list)
+        for word in sorted(words):
+            parts[zlib.crc32(word) % PARTS].append(word)
+        pack = zstandard.ZstdCompressor(level=3).compress
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words), _block_id(number))), pa.array(list(words), pa.binary())], ["block", "word"])
+            [pa.array([_block_id(number)] * len(parts), pa.int64()), pa.array(list(parts), pa.int32()),
+             pa.array([pack(b"\n".join(p)) for p in parts.values()], pa.binary())], ["block", "part", "words"])
 
 
 def _block_texts(doc_id: pa.DataType):
@@ -69,7 +80,7 @@ def _block_texts(doc_id: pa.DataType):
             step = max(1, len(texts) * PACK_BYTES // max(1, rows.nbytes))
             for at in range(0, len(texts), step):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
                     out.write_batch(rows.slice(at, step))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_block_id(number)]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
@@ -115,18 +126,28 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     arrow_id = pa.string() if id_type == "string" else pa.int32() if id_type == "int" else pa.int64()
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = _Encoder(vocabulary.value), (None, b"")
+        encoder, known, at = _Encoder(vocabulary.value), {}, None
+        pack, unpack = zstandard.ZstdCompressor(level=3).compress, zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            new = [w for w, _ in groupby(words) if w != last[0]]
-            known = dict([last, *zip(new, encoder(new))])
-            last = (words[-1], known[words[-1]]) if words else last
+            packs = []
+            for part, words in zip(batch["part"].to_pylist(), batch["words"].to_pylist()):
+                if part != at or len(known) > REMEMBERED:
+                    known, at = {}, part
+                listed = unpack(words).split(b"\n")
+                if new := [w for w in listed if w not in known]:
+                    known.update(zip(new, encoder(new)))
+                ids = [known[w] for w in listed]
+                packs.append(pack(np.array([len(i) for i in ids], "<i4").tobytes() + b"".join(ids)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("word"), pa.array([known[w] for w in words], pa.binary())],
-                ["block", "word", "ids"])
+                [batch["block"], batch["words"], pa.array(packs, pa.binary())], ["block", "words", "ids"])
 
     def place(packs: pa.Table, words: pa.Table) -> pa.Table:
-        known = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+        known, unpack = {}, zstandard.ZstdDecompressor().decompress
+        for listed, ids in zip(words["words"].to_pylist(), words["ids"].to_pylist()):
+            listed, ids = unpack(listed).split(b"\n"), unpack(ids)
+            at = 4 * len(listed)
+            for word, n in zip(listed, np.frombuffer(ids, "<i4", len(listed)).tolist()):
+                known[word], at = ids[at:at + n], at + n
         doc_ids, ids, lengths = [], [], []
         for pack in packs["texts"]:
             rows = pa.ipc.open_stream(pack.as_buffer()).read_all()
@@ -141,9 +162,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
         return pa.table({"doc_id": pa.array(doc_ids, arrow_id), "ids": pa.ListArray.from_arrays(offsets, flat)})
 
-    words = (texts.mapInArrow(_block_words, "block long, word binary")
-             .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encode_words, "block long, word binary, ids binary"))
+    words = (texts.mapInArrow(_block_words, "block long, part int, words binary")
+             .repartition("part").sortWithinPartitions("part")
+             .mapInArrow(encode_words, "block long, words binary, ids binary"))
     packs = texts.mapInArrow(_block_texts(arrow_id), "block long, texts binary")
     return packs.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         place, f"doc_id {id_type}, ids array<int>")

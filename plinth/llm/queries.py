@@ -10,10 +10,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import bpe, lines, mixing, quality, simhash
+from plinth.llm import bpe, language, lines, mixing, quality, simhash, toxicity
+from plinth.llm.common import id_fold
 from plinth.sources.tables import read_table
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = id_fold(F.col("doc_id"), 5) == 0
+    model = language.learn(docs.filter(~held_out))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_fold(F.col("doc_id"), 3) == 1
+    field = toxicity.learn(docs.filter(~held_out), read_table(spark, folder, "labels").filter(~held_out))
+    return toxicity.tag(docs, field).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of every document and whether it is good enough to keep."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

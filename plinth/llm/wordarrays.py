@@ -11,8 +11,9 @@ import pandas as pd
 #: Texts are handled in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 2_000_000
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that separate words: ASCII white space, or everything but ASCII letters, digits and other scripts.
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -57,25 +58,25 @@ class Block:
         return np.add.reduceat(values, self.text_start, dtype=np.int64) if self.n_texts else np.zeros(0, np.int64)
 
 
-def block(texts: list[bytes]) -> Block:
+def block(texts: list[bytes], separator: np.ndarray = SPACE) -> Block:
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     text_start = np.cumsum(sizes) - sizes
-    space = _SPACE[data]
+    space = separator[data]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
     return Block(data, text_start, start, end, np.searchsorted(text_start, start, side="right") - 1)
 
 
-def blocks(texts: pd.Series) -> Iterator[Block]:
+def blocks(texts: pd.Series, separator: np.ndarray = SPACE) -> Iterator[Block]:
     """Blocks covering all texts in order; NULL counts as empty."""
     held, size = [], 0
     for text in texts:
         data = text.encode("utf-8", "surrogatepass") if text else b""
         if held and size + len(data) > BLOCK_BYTES:
-            yield block(held)
+            yield block(held, separator)
             held, size = [], 0
         held.append(data)
         size += len(data) + 1
     if held:
-        yield block(held)
+        yield block(held, separator)
