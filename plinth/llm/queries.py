@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import bpe, language, lines, mixing, quality, simhash, toxicity
-from plinth.llm.common import id_fold
+from plinth.llm import bpe, hamming, language, lines, mixing, pii, quality, simhash, toxicity
+from plinth.llm.common import id_fold, saved
 from plinth.sources.tables import read_table
 
 
@@ -67,3 +67,19 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], bpe.WORD_VOCABULARY)
     return bpe.digests(bpe.encode(docs, file), file)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in pii.KINDS]
+    return pii.personal_data(docs).select(
+        "doc_id", *counts, F.sha2(pii.listed("base").cast("binary"), 256).alias("base_sha256"),
+        pii.listed("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth vector."""
+    codes = saved(hamming.sign_codes(read_table(spark, folder, "embeddings")), "codes")
+    return hamming.nearest_codes(codes, codes.filter(F.col("vec_id") % 20 == 0))
