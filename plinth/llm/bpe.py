@@ -23,6 +23,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Lower-casing vocabulary with word ends, in the folder of tokenizer files.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -32,6 +33,8 @@ BLOCK_BYTES = 16_000_000
 PACK_BYTES = 4_000_000
 #: Parts of the table of distinct words, by a hash of the word.
 PARTS = 1024
+#: Texts decoded at a time.
+DECODED = 500
 #: Encoded words that a task remembers; beyond it the part is begun anew.
 REMEMBERED = 500_000
 
@@ -56,16 +59,22 @@ def _block_id(number: int) -> int:
     return (TaskContext.get().partitionId() << 32) + number
 
 
+def _by_part(texts: list[bytes]) -> dict[int, list[bytes]]:
+    """The distinct words of some texts, sorted, by their part of the table of words."""
+    words: set[bytes] = set()
+    for text in texts:
+        words.update(text.split())
+    parts = defaultdict(list)
+    for word in sorted(words):
+        parts[zlib.crc32(word) % PARTS].append(word)
+    return parts
+
+
 def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(block, part, words)``: the distinct words of each block, listed by part."""
+    pack = zstandard.ZstdCompressor(level=3).compress
     for number, (_, texts) in enumerate(_runs(batches, BLOCK_BYTES)):
-        words: set[bytes] = set()
-        for text in texts:
-            words.update(text.split())
-        parts = defaultdict(list)
-        for word in sorted(words):
-            parts[zlib.crc32(word) % PARTS].append(word)
-        pack = zstandard.ZstdCompressor(level=3).compress
+        parts = _by_part(texts)
         yield pa.RecordBatch.from_arrays(
             [pa.array([_block_id(number)] * len(parts), pa.int64()), pa.array(list(parts), pa.int32()),
              pa.array([pack(b"\n".join(p)) for p in parts.values()], pa.binary())], ["block", "part", "words"])
@@ -107,6 +116,21 @@ class _Encoder:
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _narrow(ids: list[bytes]) -> bytes:
+    """Ids of a list of words as one string: bytes per id, numbers of ids, then the ids."""
+    numbers = np.frombuffer(b"".join(ids), "<i4")
+    kind = np.dtype("<u2") if numbers.max(initial=0) < 1 << 16 else np.dtype("<i4")
+    return (bytes([kind.itemsize]) + np.array([len(i) // 4 for i in ids], "<i4").tobytes()
+            + numbers.astype(kind).tobytes())
+
+
+def _wide(packed: bytes, n: int) -> list[bytes]:
+    """The ids of each of ``n`` words, as 32-bit numbers, from :func:`_narrow`."""
+    ends = np.cumsum(np.frombuffer(packed, "<i4", n, 1)) * 4
+    numbers = np.frombuffer(packed, "<u2" if packed[0] == 2 else "<i4", offset=1 + 4 * n).astype("<i4").tobytes()
+    return [numbers[s:e] for s, e in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(doc_id, ids)``: the token ids of every whole text of ``docs``.
 
@@ -116,8 +140,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Repeated rows are encoded and returned as often as they occur.
 
     ``docs`` should be a stored table: its rows are read twice and should arrive
-    in the same blocks. Words that are missing in a block are encoded on the spot,
-    so the result does not depend on it.
+    in the same blocks. Where a block's words turn out to differ, they are encoded
+    on the spot, so the result does not depend on it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -137,34 +161,29 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 if new := [w for w in listed if w not in known]:
                     known.update(zip(new, encoder(new)))
                 ids = [known[w] for w in listed]
-                packs.append(pack(np.array([len(i) for i in ids], "<i4").tobytes() + b"".join(ids)))
+                packs.append((zlib.crc32(b"\n".join(listed)), pack(_narrow(ids))))
             yield pa.RecordBatch.from_arrays(
-                [batch["block"], batch["words"], pa.array(packs, pa.binary())], ["block", "words", "ids"])
+                [batch["block"], batch["part"], pa.array([p[0] for p in packs], pa.int64()),
+                 pa.array([p[1] for p in packs], pa.binary())], ["block", "part", "check", "ids"])
 
     def place(packs: pa.Table, words: pa.Table) -> pa.Table:
-        known, unpack = {}, zstandard.ZstdDecompressor().decompress
-        for listed, ids in zip(words["words"].to_pylist(), words["ids"].to_pylist()):
-            listed, ids = unpack(listed).split(b"\n"), unpack(ids)
-            at = 4 * len(listed)
-            for word, n in zip(listed, np.frombuffer(ids, "<i4", len(listed)).tolist()):
-                known[word], at = ids[at:at + n], at + n
-        doc_ids, ids, lengths = [], [], []
-        for pack in packs["texts"]:
-            rows = pa.ipc.open_stream(pack.as_buffer()).read_all()
-            doc_ids.extend(rows["doc_id"].to_pylist())
-            for text in rows["text"]:
-                used = text.as_buffer().to_pybytes().split()
-                if missing := [w for w in set(used) if w not in known]:
-                    known.update(zip(missing, _Encoder(vocabulary.value)(missing)))
-                ids.append(b"".join(map(known.__getitem__, used)))
-                lengths.append(len(ids[-1]) // 4)
-        offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]).astype(np.int32)
-        flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-        return pa.table({"doc_id": pa.array(doc_ids, arrow_id), "ids": pa.ListArray.from_arrays(offsets, flat)})
+        rows = pa.concat_tables(pa.ipc.open_stream(p.as_buffer()).read_all() for p in packs["texts"])
+        texts = [t.as_buffer().to_pybytes() for t in rows["text"]]
+        unpack = zstandard.ZstdDecompressor().decompress
+        encoded = {p: (c, i) for p, c, i in zip(*(words[k].to_pylist() for k in ("part", "check", "ids")))}
+        known = {}
+        for part, listed in _by_part(texts).items():
+            check, ids = encoded.get(part, (None, b""))
+            same = check == zlib.crc32(b"\n".join(listed))
+            known.update(zip(listed, _wide(unpack(ids), len(listed)) if same else _Encoder(vocabulary.value)(listed)))
+        ids = [b"".join(map(known.__getitem__, t.split())) for t in texts]
+        offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
+        return pa.table({"doc_id": rows["doc_id"].combine_chunks(),
+                         "ids": pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))})
 
     words = (texts.mapInArrow(_block_words, "block long, part int, words binary")
              .repartition("part").sortWithinPartitions("part")
-             .mapInArrow(encode_words, "block long, words binary, ids binary"))
+             .mapInArrow(encode_words, "block long, part int, check long, ids binary"))
     packs = texts.mapInArrow(_block_texts(arrow_id), "block long, texts binary")
     return packs.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         place, f"doc_id {id_type}, ids array<int>")
@@ -189,14 +208,18 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     table = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer_file))
 
-    @F.arrow_udf("string")
-    def join_pieces(ids: pa.Array) -> pa.Array:
-        found = pc.take(pa.array(table.value, pa.string()), ids.flatten())
-        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, found), " ")
-
-    return encoded.withColumn("decoded", join_pieces("ids"))
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(table.value, pa.string())
+        for batch in batches:
+            for at in range(0, batch.num_rows, DECODED):
+                rows = batch.slice(at, DECODED)
+                ids = rows["ids"]
+                offsets = np.cumsum([0] + pc.fill_null(pc.list_value_length(ids), 0).to_pylist()).astype(np.int32)
+                found = pa.ListArray.from_arrays(offsets, pc.take(known, ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pc.binary_join(found, " ")],
+                                                 [*rows.schema.names, "decoded"])
+
+    return encoded.mapInArrow(join_pieces, StructType([*encoded.schema, StructField("decoded", StringType())]))
 
 
 def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
