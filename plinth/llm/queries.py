@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import bpe, hamming, language, lines, mixing, pii, quality, simhash, toxicity
+from plinth.llm import bpe, hamming, language, lines, mixing, pii, quality, repeats, simhash, toxicity
 from plinth.llm.common import id_fold, saved
 from plinth.sources.tables import read_table
 
@@ -83,3 +83,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest sign codes of every twentieth vector."""
     codes = saved(hamming.sign_codes(read_table(spark, folder, "embeddings")), "codes")
     return hamming.nearest_codes(codes, codes.filter(F.col("vec_id") % 20 == 0))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that repeat."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.drop_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
