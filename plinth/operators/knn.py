@@ -298,7 +298,7 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
     local = (qa.groupBy("key").cogroup(tparts.groupBy("key"))
              .applyInPandas(_radius_fn(k, nf), radius_schema))
     radius = (local.groupBy(*qcols)
-              .agg(F.element_at(F.array_sort(F.collect_list("d")), k).alias("_r")))
+              .agg(F.try_element_at(F.array_sort(F.collect_list("d")), F.lit(k)).alias("_r")))
 
     # Exact pass: every cell whose range on the first axis, and sub-cell whose
     # range on the second axis, overlaps the query's radius.
@@ -324,6 +324,18 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
     return ranked.select(*qcols, "rank", "neighbor_id", "distance", *(["label"] if with_label else []))
 
 
+#: Tasks over which the queries that share one vector are dealt in the last join.
+VECTOR_SALTS = 8
+
+
+def _join_on_vector(queries: DataFrame, results: DataFrame, qcols: list[str]) -> DataFrame:
+    """Give every query the results of its vector. A vector that very many
+    queries repeat is joined by several tasks, each with a copy of its results."""
+    dealt = queries.withColumn("_salt", F.pmod(F.xxhash64("query_id"), F.lit(VECTOR_SALTS)).cast("int"))
+    copies = results.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(VECTOR_SALTS - 1))))
+    return dealt.join(copies, [*qcols, "_salt"], "inner")
+
+
 def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int = 5,
              query_id: str = "record_id", train_id: str = "record_id", **opts) -> DataFrame:
     """``(query_id, rank, neighbor_id, distance)``: the k nearest training rows
@@ -332,7 +344,7 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
     near = nearest_vectors(queries, train, features, k, train_id, None, **opts)
     q = queries.select(F.col(query_id).alias("query_id"),
                        *[F.col(c).cast("double").alias(qc) for c, qc in zip(features, qcols)])
-    return q.join(near, qcols, "inner").select("query_id", "rank", "neighbor_id", "distance")
+    return _join_on_vector(q, near, qcols).select("query_id", "rank", "neighbor_id", "distance")
 
 
 def knn_classify(queries: DataFrame, train: DataFrame, features: Sequence[str], label: str, k: int = 5,
@@ -347,4 +359,4 @@ def knn_classify(queries: DataFrame, train: DataFrame, features: Sequence[str],
               .select(*qcols, F.col("label").alias("prediction")))
     q = queries.select(F.col(query_id).alias("query_id"),
                        *[F.col(c).cast("double").alias(qc) for c, qc in zip(features, qcols)])
-    return q.join(winner, qcols, "inner").select("query_id", F.col("prediction").cast("int").alias("prediction"))
+    return _join_on_vector(q, winner, qcols).select("query_id", F.col("prediction").cast("int").alias("prediction"))

@@ -51,6 +51,10 @@ def regression_metrics(df: DataFrame, label: str = "rating", prediction: str = "
             .select("mse", F.sqrt("mse").alias("rmse"), "mae"))
 
 
+#: Parts into which users and movies are dealt for fitting.
+BLOCKS = 10
+
+
 def als(rank: int = 4, max_iter: int = 10, reg: float = 0.1, seed: int = 12, nonnegative: bool = False,
         blocks: int | None = None) -> ALS:
     """An explicit-feedback ALS estimator on ``(user_id, movie_id, rating)``.
@@ -65,19 +69,12 @@ def als(rank: int = 4, max_iter: int = 10, reg: float = 0.1, seed: int = 12, non
     return est
 
 
-def block_count(ratings: DataFrame, rows_per_block: int = 250_000, per_core: int = 4) -> int:
-    """ALS blocks sized to the input: one per ``rows_per_block`` ratings, at
-    least 1 and at most ``per_core`` times the cluster's parallelism."""
-    n = ratings.count()
-    cap = per_core * ratings.sparkSession.sparkContext.defaultParallelism
-    return int(max(1, min(cap, -(-n // rows_per_block))))
-
-
 def fit(ratings: DataFrame, rank: int = 4, max_iter: int = 10, reg: float = 0.1, seed: int = 12,
-        nonnegative: bool = False, blocks: int | None = None) -> ALSModel:
-    """Fit the factor model on valid ratings (blocks sized to the input unless given)."""
+        nonnegative: bool = False, blocks: int = BLOCKS) -> ALSModel:
+    """Fit the factor model on valid ratings. A seed gives the same factors for
+    the same number of blocks only, so raise it on purpose for very large inputs."""
     data = ratings.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
-    return als(rank, max_iter, reg, seed, nonnegative, blocks or block_count(data)).fit(data)
+    return als(rank, max_iter, reg, seed, nonnegative, blocks).fit(data)
 
 
 def factors(model: ALSModel) -> DataFrame:
@@ -133,7 +130,7 @@ def tune(train: DataFrame, candidates: Sequence[tuple[int, int, float]], state_d
     staged = train.withColumn("_side", side).persist(StorageLevel.MEMORY_AND_DISK)
     fit_part = staged.where(F.col("_side") == "train").drop("_side")
     val_part = staged.where(F.col("_side") == "test").drop("_side")
-    blocks = blocks or block_count(fit_part)
+    blocks = blocks or BLOCKS
 
     def path(c: tuple[int, int, float]) -> str:
         return os.path.join(state_dir, f"rank={c[0]}_iter={c[1]}_reg={c[2]}")

@@ -7,6 +7,8 @@ scale with ten more digits of precision.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +80,23 @@ def approx_distinct_occupations(jobs: DataFrame, rsd: float = 0.01) -> DataFrame
     """HyperLogLog++ estimate of distinct occupations per major category."""
     return (jobs.groupBy("major_category")
             .agg(F.approx_count_distinct("occupation", rsd=rsd).cast("double").alias("distinct_occupations")))
+
+
+def pay_gap(jobs: DataFrame) -> DataFrame:
+    """Average pay of women and men per year and major category, weighted by
+    workers: ``(year, category, female_pay, male_pay, percent_of_male)``.
+
+    Repeated rows count once; rows with a suppressed head count or pay are left
+    out. Categories differ neither by case (A-Z) nor by spaces around them.
+    """
+    pairs = {"female": ("workers_female", "total_earnings_female"), "male": ("workers_male", "total_earnings_male")}
+    category = F.translate(F.trim("major_category"), string.ascii_uppercase, string.ascii_lowercase)
+    used = jobs.distinct().dropna(subset=[c for pair in pairs.values() for c in pair])
+
+    def pay(workers: str, earnings: str):
+        total = F.sum(F.col(workers).cast("double") * F.col(earnings))
+        return F.try_divide(total, F.sum(workers).cast("double"))
+
+    return (used.groupBy("year", category.alias("category"))
+            .agg(*[pay(*pair).alias(f"{sex}_pay") for sex, pair in pairs.items()])
+            .withColumn("percent_of_male", F.try_divide(100 * F.col("female_pay"), F.col("male_pay"))))

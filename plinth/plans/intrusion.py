@@ -29,8 +29,7 @@ TEST_SIZE, SPLIT_SEED = 0.2, 5
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    # Parsing is CPU-heavy: spread a small input over all cores first.
-    return read_table(spark, folder, TABLE, spread=True)
+    return read_table(spark, folder, TABLE)
 
 
 def _records(spark: SparkSession, folder: str, names=conn.FIELD_NAMES) -> DataFrame:
@@ -67,7 +66,8 @@ _USED = ("duration", "protocol_type", "service", "flag", "src_bytes", "dst_bytes
 def prepared(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SPLIT_SEED
              ) -> tuple[DataFrame, dict[str, list[str]], str]:
     """The encoded valid records with their split, the category codes and the
-    folder they are saved in. Built once per input and reused afterwards."""
+    folder they are saved in, beside the quarantined lines. Built once per
+    input and reused afterwards."""
     key = (os.path.abspath(folder), input_signature(spark, table_path(folder, TABLE)), test_size, seed)
 
     def build(path: str) -> None:
@@ -81,6 +81,8 @@ def prepared(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, see
             split.write.mode("error").parquet(os.path.join(path, "data"))
         finally:
             records.unpersist()
+        rejected = conn.quarantined_connections(conn.parse_connections(_lines(spark, folder)))
+        rejected.write.mode("error").parquet(os.path.join(path, "quarantine"))
 
     base = write_once(spark, job_dir(spark, "intrusion_prepared", *key), build)
     codes = encoding.codes_from_frame(spark.read.parquet(os.path.join(base, "codes")))
@@ -111,6 +113,13 @@ def connection_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.field_value_counts(_text_fields(spark, folder, names), names)
 
 
+def sorted_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(field, rank, value, count)``: every value of the profiled fields, rarest first."""
+    order = Window.partitionBy("field").orderBy("count", "value")
+    return connection_profile(spark, folder).select(
+        "field", F.row_number().over(order).alias("rank"), "value", "count")
+
+
 def most_common_labels(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The n most frequent labels among valid records."""
     return profile.most_common(_text_fields(spark, folder, ("label",)), "label", n)
@@ -181,6 +190,20 @@ def _svm(spark: SparkSession, folder: str, C: float = 1.0):
     return data, codes, classify.LinearSVCModel.load(path), path
 
 
+def pinned_svm(spark: SparkSession, folder: str, pin: str):
+    """The category codes and linear SVM that ``pin`` names. The first call fits
+    (or finds) the model over ``folder`` and records it there; later calls keep
+    it, whatever has landed since."""
+    def choose(path: str) -> None:
+        model_path = _svm(spark, folder)[3]
+        base = os.path.dirname(os.path.dirname(model_path))
+        spark.createDataFrame([(base, model_path)], "base string, model string").coalesce(1).write.parquet(path)
+
+    chosen = spark.read.parquet(write_once(spark, pin, choose)).first()
+    codes = encoding.codes_from_frame(spark.read.parquet(os.path.join(chosen["base"], "codes")))
+    return codes, classify.LinearSVCModel.load(chosen["model"])
+
+
 def linear_svc_intrusion(spark: SparkSession, folder: str, C: float = 1.0) -> DataFrame:
     """Fit the linear SVM on the train split; predict every valid record.
 
@@ -257,6 +280,11 @@ SELECT field, value, COUNT(*) AS count FROM (
 GROUP BY field, value
 """
 
+SORTED_VALUE_COUNTS_SQL = (
+    "SELECT field, CAST(row_number() OVER (PARTITION BY field ORDER BY count, value) AS INTEGER) AS rank, value, count"
+    f" FROM ({CONNECTION_PROFILE_SQL})"
+)
+
 MOST_COMMON_LABELS_SQL = VALID_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY count DESC, label) AS INTEGER) AS rank, label, count
 FROM (SELECT f[42] AS label, COUNT(*) AS count FROM v GROUP BY 1)

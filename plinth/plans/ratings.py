@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.operators import recommend
@@ -39,6 +39,28 @@ def parse_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return valid_ratings(raw)
 
 
+def rating_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day, the ratings older than one already seen, and how far behind.
+
+    The latest rating time seen so far is found in two steps, so that no task
+    gets the whole feed: over the minutes before a row's own, of which only the
+    maxima are put in order, and over the earlier rows of that minute.
+    """
+    feed = (read_table(spark, folder, "rating_feed").select("arrival_id", "arrived_at", "rated_at")
+            .withColumn("minute", F.date_trunc("minute", "arrived_at")))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (feed.groupBy("minute").agg(F.max("rated_at").alias("latest"))
+               .select("minute", F.max("latest").over(before).alias("earlier")))
+    within = (Window.partitionBy("minute").orderBy("arrived_at", "arrival_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    seen = feed.withColumn("own", F.max("rated_at").over(within)).join(minutes, "minute")
+    latest = F.greatest("own", "earlier")
+    behind = F.when(F.col("rated_at") < latest, F.unix_micros(latest) - F.unix_micros("rated_at"))
+    return (seen.groupBy(F.to_date("arrived_at").alias("arrival_day"))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.count(behind).alias("late_ratings"),
+                 F.floor(F.max(behind) / 1_000_000).alias("max_behind_seconds")))
+
+
 def rating_totals_by_movie(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.rating_totals(_valid(spark, folder), "movie_id")
 
@@ -178,3 +200,12 @@ SELECT CAST(row_number() OVER (ORDER BY total DESC, user_id) AS INTEGER) AS rank
 FROM (SELECT user_id, CAST(SUM(rating) AS BIGINT) AS total FROM v GROUP BY user_id)
 ORDER BY total DESC, user_id LIMIT 15
 """
+
+RATING_LATE_ARRIVALS_SQL = """
+SELECT CAST(arrived_at AS DATE) AS arrival_day, COUNT(*) AS ratings, COUNT(behind) AS late_ratings,
+       CAST(MAX(behind) // 1000000 AS BIGINT) AS max_behind_seconds
+FROM (SELECT *, CASE WHEN rated_at < seen THEN epoch_us(seen) - epoch_us(rated_at) END AS behind
+      FROM (SELECT *, MAX(rated_at) OVER (ORDER BY arrived_at, arrival_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM rating_feed))
+GROUP BY 1
+"""

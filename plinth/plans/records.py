@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from plinth.functions.numeric import parity
 from plinth.operators import kmeans
-from plinth.session import job_dir, run_dir, write_attempt
+from plinth.session import input_signature, job_dir, run_dir, write_attempt
 from plinth.sources.records import parse_integers, parse_key_amounts, parse_points, rejected, valid
-from plinth.sources.tables import read_table
+from plinth.sources.tables import read_table, table_path
 from plinth.sources.text import write_key_values
 
 
@@ -91,10 +91,12 @@ def kmeans_resume(spark: SparkSession, folder: str,
                   state_dir: str | None = None) -> DataFrame:
     """k-means that saves the centres after each pass and resumes after a stop.
 
-    Without ``state_dir`` the progress folder is derived from the input folder
-    and parameters, so running the job again resumes where it stopped.
+    Without ``state_dir`` the progress folder is derived from the input as it is
+    now and the parameters: running the job again resumes where it stopped, and
+    starts anew once other points have landed.
     """
-    state = state_dir or job_dir(spark, "kmeans_resume", folder, tuple(start), passes)
+    state = state_dir or job_dir(spark, "kmeans_resume", folder, tuple(start), passes,
+                                 input_signature(spark, table_path(folder, "point_lines")))
     rows = kmeans.refine_resumable(valid_points(spark, folder), start, state, passes)
     return kmeans.centres_frame(spark, rows)
 

@@ -9,34 +9,42 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.operators import words
-from plinth.session import run_dir
-from plinth.sources.tables import read_table
-from plinth.sources.text import drop_header, read_key_values, write_key_values
+from plinth.session import path_exists, run_dir
+from plinth.sources.tables import read_table, table_path
+from plinth.sources.text import drop_header, read_key_values, read_lines, write_key_values
 
 TABLE = "text_lines"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    # Tokenizing is CPU-heavy: spread a small input over all cores first.
-    return read_table(spark, folder, TABLE, spread=True)
+    """The landed lines of ``folder``: its ``text_lines`` table, or else the lines
+    of the text files in it."""
+    if path_exists(spark, table_path(folder, TABLE)):
+        return read_table(spark, folder, TABLE)
+    return read_lines(spark, folder).withColumnRenamed("value", "line")
 
 
-def line_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count every line (blank and repeated ones too) under the key ``linecount``."""
-    result = words.line_count(read_table(spark, folder, TABLE).select("line_id"))
-    out = os.path.join(run_dir(spark, "line_count"), "counts")
+def line_count(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Count every line (blank and repeated ones too) under the key ``linecount``.
+
+    The count is published in ``output``, which must not exist yet, or else in a
+    new run folder.
+    """
+    result = words.line_count(_lines(spark, folder))
+    out = output or os.path.join(run_dir(spark, "line_count"), "counts")
     write_key_values(result, out, "key", "count", mode="error")
     return read_key_values(spark, out, "key", "count")
 
 
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Frequency of every whitespace token, published as ``word<TAB>count`` lines."""
+def word_count(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Frequency of every whitespace token, published as ``word<TAB>count`` lines
+    in ``output``, which must not exist yet, or else in a new run folder."""
     result = words.word_count(_lines(spark, folder), "line", "whitespace")
-    out = os.path.join(run_dir(spark, "word_count"), "counts")
+    out = output or os.path.join(run_dir(spark, "word_count"), "counts")
     write_key_values(result, out, "word", "count", mode="error")
     return read_key_values(spark, out, "word", "count")
 
@@ -76,6 +84,24 @@ def top_words_by_book(spark: SparkSession, folder: str) -> DataFrame:
     return words.top_words_by_group(_lines(spark, folder), "book_id", n=5)
 
 
+def distinctive_words(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n clean words that set each book apart: ``(book_id, rank, word, count, score)``.
+
+    A word's score is its count in the book times the log of the share of books
+    that have it, inverted; a word of every book scores 0.
+    """
+    lines = _lines(spark, folder)
+    counts = (words.tokenize(lines, "line", "clean", keep=["book_id"]).groupBy("book_id", "word")
+              .agg(F.count(F.lit(1)).alias("count")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_books"))
+    total = lines.agg(F.count_distinct("book_id").alias("_all"))
+    score = F.round(F.col("count") * F.log(F.col("_all") / F.col("_books")), 6)
+    order = Window.partitionBy("book_id").orderBy(F.col("score").desc(), F.col("word").asc())
+    return (counts.join(spread, "word").join(F.broadcast(total)).withColumn("score", score)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("book_id", "rank", "word", "count", "score"))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct whitespace tokens."""
     return words.approx_distinct_words(_lines(spark, folder))
@@ -146,3 +172,18 @@ WHERE line <> (SELECT line FROM text_lines ORDER BY line_id LIMIT 1)
 """
 
 STREAMING_LINE_COUNT_SQL = "SELECT book_id, COUNT(*) AS lines FROM text_lines GROUP BY book_id"
+
+DISTINCTIVE_WORDS_SQL = r"""
+WITH w AS (
+  SELECT book_id, unnest(string_split(regexp_replace(line, '[!-/:-@\[-`{-~]', '', 'g'), ' ')) AS word FROM text_lines
+), c AS (
+  SELECT book_id, word, COUNT(*) AS count FROM w WHERE word <> '' GROUP BY ALL
+), s AS (
+  SELECT *, round(count * ln((SELECT COUNT(DISTINCT book_id) FROM text_lines) / COUNT(*) OVER (PARTITION BY word)), 6)
+    AS score FROM c
+)
+SELECT * FROM (
+  SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+         word, count, score FROM s)
+WHERE rank <= 10
+"""

@@ -36,6 +36,11 @@ def create_jobs_table(spark: SparkSession, folder: str, table: str = "jobs",
     return declare_and_load(spark, stats, table, where)
 
 
+def pay_gap_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Average female and male pay, and their ratio, per year and major category."""
+    return workforce.pay_gap(_jobs(spark, folder))
+
+
 def occupations_in_category(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.occupations_in_category(_jobs(spark, folder))
 
@@ -131,3 +136,16 @@ SELECT year, CAST(SUM(full_time_male) AS DECIMAL(30,5)) AS full_time_male_sum,
        CAST(SUM(part_time_female) AS DECIMAL(30,5)) AS part_time_female_sum
 FROM jobs GROUP BY year ORDER BY year
 """
+
+PAY_GAP_BY_CATEGORY_SQL = """
+SELECT year, category, f AS female_pay, m AS male_pay, CASE WHEN m <> 0 THEN 100 * f / m END AS percent_of_male
+FROM (
+  SELECT year, lower(trim(major_category)) AS category,
+         SUM(workers_female::DOUBLE * total_earnings_female) / NULLIF(SUM(workers_female), 0) AS f,
+         SUM(workers_male::DOUBLE * total_earnings_male) / NULLIF(SUM(workers_male), 0) AS m
+  FROM (SELECT DISTINCT * FROM job_stats
+        WHERE length(occupation) <= 250 AND length(major_category) <= 250 AND length(minor_category) <= 250)
+  WHERE workers_female IS NOT NULL AND workers_male IS NOT NULL
+    AND total_earnings_female IS NOT NULL AND total_earnings_male IS NOT NULL
+  GROUP BY ALL)
+"""

@@ -101,19 +101,15 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def input_signature(spark: SparkSession, path: str) -> tuple[int, int]:
-    """``(total bytes, latest modification time)`` of the files under a path,
+def input_signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """``(total bytes, number of files, modification time)`` of what lies under a path,
     used to key saved intermediate results to the input they came from."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    size, latest = 0, 0
-    while it.hasNext():
-        status = it.next()
-        size += int(status.getLen())
-        latest = max(latest, int(status.getModificationTime()))
-    return size, latest
+    summary = fs.getContentSummary(hpath)
+    changed = fs.getFileStatus(hpath).getModificationTime()
+    return int(summary.getLength()), int(summary.getFileCount()), int(changed)
 
 
 # Write-once folders. Results that a job may write again (a rerun, a replayed

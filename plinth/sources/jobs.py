@@ -63,10 +63,14 @@ def rejected_jobs(stats: DataFrame) -> DataFrame:
     return typed(stats).where(~_fits()).withColumn("reason", F.lit("text longer than 250 characters"))
 
 
+#: Table property that marks the tables made by this module.
+MADE_HERE = "plinth.jobs"
+
+
 def jobs_ddl(table: str = "jobs", location: str | None = None) -> str:
     cols = ",\n  ".join(f"{n} {t}" for n, t in JOBS_COLUMNS)
     where = f"\nLOCATION '{location}'" if location else ""
-    return f"CREATE TABLE {table} (\n  {cols}\n) USING parquet{where}"
+    return f"CREATE TABLE {table} (\n  {cols}\n) USING parquet{where}\nTBLPROPERTIES ('{MADE_HERE}' = 'true')"
 
 
 def create_jobs_table(spark: SparkSession, stats: DataFrame, table: str, location: str) -> DataFrame:
@@ -74,14 +78,13 @@ def create_jobs_table(spark: SparkSession, stats: DataFrame, table: str, locatio
     the rows that fit, and return it. Spark checks the ``VARCHAR(250)``
     lengths again on insert.
 
-    An earlier table of that name that this function made (an external table)
-    is unregistered first; its files stay where they are. A managed table of
-    that name is left alone and reported as an error.
+    An earlier table of that name that this function made is unregistered
+    first; its files stay where they are. Any other table of that name is left
+    alone and reported as an error.
     """
     if spark.catalog.tableExists(table):
-        kind = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-        if kind.get("Type", "").upper() != "EXTERNAL":
-            raise ValueError(f"a managed table named {table} exists; refusing to replace it")
+        if MADE_HERE not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}:
+            raise ValueError(f"another table named {table} exists; refusing to replace it")
         spark.sql(f"DROP TABLE {table}")
 
     def load(path: str) -> None:

@@ -4,47 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from plinth.session import input_signature, is_dir
+from plinth.session import is_dir
 
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
-
-    With ``spread``, a small input is round-robined over the cluster's cores
-    (see :func:`spread_small`); use it before CPU-heavy per-row work such as
-    tokenizing.
-    """
-    path = table_path(folder, name)
-    df = spark.read.parquet(path)
-    return spread_small(df, path) if spread else df
-
-
-def spread_small(df: DataFrame, path: str, small_bytes: int = 1 << 30) -> DataFrame:
-    """Spread ``df`` over ``defaultParallelism`` tasks and cache it when the
-    files under ``path`` total less than ``small_bytes``.
-
-    A small file is often one Parquet row group, which Spark reads in a single
-    task. Spreading it costs a shuffle of little data and lets CPU-heavy
-    per-row work use every core. The spread copy is cached: the optimizer
-    would push a row filter below a plain repartition (back into the one scan
-    task) but cannot push it into a cached relation, and later jobs over the
-    same table reuse the same cached copy. Its size is bounded by
-    ``small_bytes``; ``spark.catalog.clearCache()`` releases it. Larger inputs
-    already arrive in many splits and are returned unchanged, so they never
-    pay for an extra shuffle or cache.
-    """
-    size, _ = input_signature(df.sparkSession, path)
-    if size < small_bytes:
-        parts = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``, as it is now."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from plinth.operators import classify, knn, splits
 from plinth.plans import intrusion
 
-from conftest import same_as_sql
+from comparing import same_as_sql
 
 SQL_JOBS = ["capture_quality", "connection_field_counts", "connection_profile", "most_common_labels", "least_common_same_srv_rates",
             "binarize_label", "connection_features", "preview_connections", "list_capture_files"]

@@ -7,7 +7,7 @@ from plinth.operators import recommend
 from plinth.plans import ratings as plans
 from plinth.sources.ratings import read_ratings_csv, valid_ratings
 
-from conftest import same_as_sql
+from comparing import same_as_sql
 
 SQL_JOBS = ["parse_ratings", "rating_totals_by_movie", "rating_totals_by_user", "top_movies", "top_users"]
 

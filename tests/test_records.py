@@ -7,7 +7,7 @@ from plinth.operators import kmeans
 from plinth.plans import records
 from plinth.sources.records import parse_integers, parse_key_amounts, parse_points, rejected, valid
 
-from conftest import same_as_sql
+from comparing import same_as_sql
 
 
 @pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir", "mid_dir"])

@@ -5,7 +5,7 @@ from plinth.operators import words
 from plinth.plans import text
 from plinth.sources.text import drop_header
 
-from conftest import same_as_sql
+from comparing import same_as_sql
 
 
 @pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])

@@ -5,7 +5,7 @@ from plinth.operators import workforce
 from plinth.plans import workforce as plans
 from plinth.sources.jobs import COLUMN_NAMES, load_jobs, rejected_jobs
 
-from conftest import same_as_sql
+from comparing import same_as_sql
 
 REPORTS = ["occupations_in_category", "distinct_occupations", "occupation_records", "female_workers_by_year",
            "male_earnings_total", "female_worker_records", "earnings_by_year", "female_earnings_matching",
