@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Lower-casing vocabulary with word ends, in the folder of tokenizer files.
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text in a block; larger blocks share more words and need more memory.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Texts compressed together.
 PACK_BYTES = 4_000_000
 #: Parts of the table of distinct words, by a hash of the word.

@@ -191,6 +191,8 @@ def learn(docs: DataFrame) -> Model:
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
                 codes = np.concatenate([np.zeros(0, np.uint32), *map(characters, texts)]).astype(np.int64)
+                if not len(codes):
+                    continue
                 grams = np.lib.stride_tricks.sliding_window_view(np.concatenate([[32] * (ORDER - 1), codes]), ORDER)
                 packed = np.column_stack([(grams[:, 0] << 42) | (grams[:, 1] << 21) | grams[:, 2], grams[:, 3]])
                 order = np.lexsort(packed.T)

@@ -30,28 +30,39 @@ PATTERNS = {
 }
 #: Tokens of 6 to 64 letters, digits, underscores and hyphens with an early digit.
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,20}[0-9])[A-Za-z0-9_-]{6,64}+(?![A-Za-z0-9_-])"
+#: Matches whose places are summed up together.
+PART = 256
 #: Rounds of scoring; trust and number of different values that make a pattern reliable.
 ROUNDS, TRUST, VALUES = 3, 0.5, 5
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
 def find(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as ``array<struct<start, end, value>>``.
+    """Leftmost non-overlapping matches as ``array<struct<start, end, value, before>>``.
 
-    Places count code points; ``end`` is exclusive.
+    Places count code points; ``end`` is exclusive. ``before`` is the lower-cased word
+    between the previous match and this one that is nearest to it, or empty. Places
+    are summed up in parts, so texts with very many matches take linear time.
     """
     pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    part = F.sequence(F.lit(0), F.floor(F.size(pairs) / PART).cast("int"))
+    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
+        start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
+        before = F.lower(F.regexp_extract(F.substring(pair["gap"], -40, 40), rf"({WORD})[\x20\x09-\x0D]+$", 1))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("found"))
+            start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before")))).alias("found"))
 
-    matched = F.filter(pairs, lambda p: p["value"].isNotNull())
-    return F.aggregate(matched, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda s: s["found"])
+    parts = F.transform(part, lambda k: F.aggregate(
+        F.filter(F.slice(pairs, k * PART + 1, PART), lambda p: p["value"].isNotNull()),
+        F.struct(F.lit(0).alias("at"), empty.alias("found")), add))
+    starts = F.aggregate(parts, F.array(F.lit(0)), lambda s, p: F.concat(s, F.array(F.element_at(s, -1) + p["at"])))
+    return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), lambda p, at: F.transform(
+        p["found"], lambda m: F.struct((m["start"] + at).alias("start"), (m["end"] + at).alias("end"),
+                                       m["value"].alias("value"), m["before"].alias("before")))))
 
 
 def _digits(value: Column) -> Column:
@@ -75,7 +86,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def base_spans(text: Column) -> Column:
-    """All valid entities of the four kinds: ``array<struct<start, rank, kind, end, value>>``.
+    """All valid entities of the four kinds: ``array<struct<start, rank, kind, end, value, before>>``.
 
     ``rank`` is the place of the kind in ``KINDS``.
     """
@@ -86,22 +97,10 @@ def base_spans(text: Column) -> Column:
             matches = F.when(F.contains(text, F.lit("@")), matches).otherwise(F.slice(matches, 1, 0))
         found.append(F.transform(matches, lambda m: F.struct(
             m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m["end"].alias("end"),
-            m["value"].alias("value"))))
+            m["value"].alias("value"), m["before"].alias("before"))))
     return F.array_sort(F.concat(*found))
 
 
-def _word_before(text: Column, start: Column) -> Column:
-    """The lower-cased word before a place, with its punctuation; empty if there is none near."""
-    before = F.substring(text, F.greatest(start - 40, F.lit(0)) + 1, F.least(start, F.lit(40)))
-    return F.lower(F.regexp_extract(before, rf"({WORD})[\x20\x09-\x0D]*$", 1))
-
-
-def _with_pattern(text: Column, spans: Column) -> Column:
-    return F.transform(spans, lambda s: F.struct(
-        _word_before(text, s["start"]).alias("pattern"), s["value"].alias("value"),
-        s["start"].alias("start"), s["end"].alias("end")))
-
-
 def reliable_patterns(marked: DataFrame, texts: DataFrame) -> DataFrame:
     """``(pattern, rank)``: words that personal data follows, and its usual kind.
 
@@ -109,8 +108,9 @@ def reliable_patterns(marked: DataFrame, texts: DataFrame) -> DataFrame:
     often the word occurs in ``texts`` at all. A seed scores 1, another value as much
     as its most trusted pattern. Frequent words are counted before the shuffle.
     """
-    seeds = marked.select(F.explode("seeds").alias("s")).select("s.seed.pattern", "s.seed.value", "s.rank")
-    others = marked.select(F.explode("others").alias("s")).select("s.pattern", "s.value", F.lit(None).cast("int").alias("rank"))
+    seeds = marked.select(F.explode("seeds").alias("s")).select(F.col("s.before").alias("pattern"), "s.value", "s.rank")
+    others = marked.select(F.explode("others").alias("s")).select(
+        F.col("s.before").alias("pattern"), "s.value", F.lit(None).cast("int").alias("rank"))
     edges = (seeds.union(others).filter("pattern <> ''").groupBy("pattern", "value")
              .agg(F.count("*").alias("n"), F.min("rank").alias("rank")))
     # A pattern needs several different values, one of them a seed, to be of any use.
@@ -144,18 +144,15 @@ def personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("row"))
     overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    marked = texts.select("doc_id", "row", "text", base_spans(F.col("text")).alias("base"),
+    marked = texts.select("doc_id", "row", base_spans(F.col("text")).alias("seeds"),
                           find(F.col("text"), IDENTIFIER).alias("tokens"))
     marked = saved(marked.select(
-        "doc_id", "row", F.transform("base", lambda s: s.dropFields("value")).alias("base"),
-        F.zip_with(_with_pattern(F.col("text"), F.col("base")), "base",
-                   lambda seed, s: F.struct(seed.alias("seed"), s["rank"].alias("rank"))).alias("seeds"),
-        _with_pattern(F.col("text"), F.filter("tokens", lambda t: ~F.exists("base", lambda b: overlaps(t, b))))
-        .alias("others")), "personal-data")
+        "doc_id", "row", "seeds", F.transform("seeds", lambda s: s.dropFields("value", "before")).alias("base"),
+        F.filter("tokens", lambda t: ~F.exists("seeds", lambda b: overlaps(t, b))).alias("others")), "personal-data")
     patterns = saved(reliable_patterns(marked, texts), "reliable-patterns")
     kinds = F.array(*[F.lit(k) for k in KINDS])
     found = (marked.select("doc_id", "row", F.explode("others").alias("o")).join(
-        patterns, F.col("o.pattern") == F.col("pattern"))
+        patterns, F.col("o.before") == F.col("pattern"))
         .groupBy("row").agg(F.collect_set(F.struct("o.start", "rank", F.get(kinds, F.col("rank")).alias("kind"), "o.end"))
                             .alias("found")))
     return marked.join(found, "row", "left").select(

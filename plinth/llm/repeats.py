@@ -27,7 +27,7 @@ from plinth.llm.common import saved
 LENGTH, ANCHOR = 200, 32
 SHARDS = 3
 #: Bytes of pieces merged at a time; pieces with one anchor stay together.
-MERGED_BYTES = 1_000_000
+MERGED_BYTES = 100_000
 PIECES = "row long, start long, n long, anchor long, piece long"
 
 
