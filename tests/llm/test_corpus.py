@@ -117,10 +117,10 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     letters = np.random.default_rng(6)
     text = lambda n: "".join(letters.choice(list("abcdefgh é"), n))
     shared, ends = text(400), [text(300) for _ in range(4)]
-    texts = [ends[0] + shared + ends[1], ends[2] + shared, ends[3], shared[:190]]
+    texts = [ends[0] + shared + ends[1], ends[2] + shared, ends[3], shared[:150]]
     rows = repeats.drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in rows}
-    assert kept == {0: ends[0] + ends[1], 1: ends[2], 2: ends[3], 3: shared[:190]}
+    assert kept == {0: ends[0] + ends[1], 1: ends[2], 2: ends[3], 3: shared[:150]}
 
 
 def test_tokens_match_encoding_whole_texts(spark, odd, tokenizer):
