@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from plinth.llm.common import for_long_texts
+
 #: Lower-casing vocabulary with word ends, in the folder of tokenizer files.
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text in a block; larger blocks share more words and need more memory.
@@ -143,6 +145,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     in the same blocks. Where a block's words turn out to differ, they are encoded
     on the spot, so the result does not depend on it.
     """
+    for_long_texts(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     texts = docs.select("doc_id", "text")

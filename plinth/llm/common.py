@@ -11,6 +11,18 @@ from plinth.session import run_dir, work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Texts sent to a Python task at once; Spark's default of 10,000 is meant for short rows.
+TEXTS_PER_BATCH = 1000
+
+
+def for_long_texts(spark: SparkSession) -> None:
+    """Let this session send whole texts to Python in batches that fit small executors."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key, "10000"))
+    if not 0 < now <= TEXTS_PER_BATCH:
+        spark.conf.set(key, str(TEXTS_PER_BATCH))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
