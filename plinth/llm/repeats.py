@@ -77,23 +77,28 @@ def pieces(texts: DataFrame) -> DataFrame:
 
 def _suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes sorted by their first ``depth`` symbols at least, by doubling."""
-    rank, width = data.astype(np.uint64), 1
+    n, width = len(data), 8
+    padded = np.append(data, np.zeros(width, np.uint8)).astype(np.uint64)
+    key = np.zeros(n, np.uint64)
+    for at in range(width):
+        key = (key << np.uint64(8)) | padded[at:at + n]
+    rank = np.empty(n, np.uint64)
     while True:
-        after = np.zeros_like(rank)
-        after[:-width] = rank[width:] + np.uint64(1) if width < len(rank) else 0
-        key = (rank << np.uint64(32)) | after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[False], np.diff(key[order]) != 0])
         rank[order] = np.cumsum(new).astype(np.uint64)
-        width *= 2
         if width >= depth or new[1:].all():
             return order
+        after = np.zeros_like(rank)
+        after[:-width] = rank[width:] + np.uint64(1) if width < n else 0
+        key = (rank << np.uint64(32)) | after
+        width *= 2
 
 
 def repeated_strings(texts: list[bytes], length: int = LENGTH, shards: int = SHARDS) -> list[np.ndarray]:
     """For each text, the places where a string of ``length`` bytes starts that also starts elsewhere."""
-    if not texts:
-        return []
+    if not any(texts):
+        return [np.zeros(0, np.int64) for _ in texts]
     sizes = np.array([len(t) + 1 for t in texts])
     begin = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)  # 0 ends a text
