@@ -14,11 +14,12 @@ no pass has told apart share a prefix of ``LENGTH`` bytes and mark a repeated st
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm import wordarrays
@@ -28,7 +29,7 @@ LENGTH, ANCHOR = 200, 32
 SHARDS = 3
 #: Bytes of pieces merged at a time; pieces with one anchor stay together.
 MERGED_BYTES = 100_000
-PIECES = "row long, start long, n long, anchor long, piece long"
+PIECES = "row long, start long, n long, lead long, anchor long, piece long"
 
 
 def _window_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -43,7 +44,7 @@ def _window_minimum(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut(b: wordarrays.Block, rows: np.ndarray) -> pd.DataFrame:
-    """Pieces of a block of texts: first string's place, number of strings, anchor and hash."""
+    """Pieces of a block: first string's place, number of strings, place of the anchor in them, anchor and hash."""
     size, place = len(b.data), 1 << 28
     digest = b.hasher()
     at = np.arange(max(0, size - ANCHOR + 1))
@@ -58,7 +59,7 @@ def _cut(b: wordarrays.Block, rows: np.ndarray) -> pd.DataFrame:
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(start) != 1)])[:len(start)])
     first, n = start[new], np.diff(np.append(new, len(start)))
     return pd.DataFrame({
-        "row": rows[text[first]], "start": first - b.text_start[text[first]], "n": n,
+        "row": rows[text[first]], "start": first - b.text_start[text[first]], "n": n, "lead": anchor[new] - first,
         "anchor": grams[anchor[new]].view(np.int64), "piece": digest(first, first + n + LENGTH - 1).view(np.int64)})
 
 
@@ -140,9 +141,25 @@ def _ranges(starts: np.ndarray, length: int = LENGTH) -> list[dict]:
         starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)] + length)]
 
 
+def _may_repeat(held: pd.DataFrame) -> np.ndarray:
+    """Which pieces can share a string with another one.
+
+    A common string reaches at least half of what it has beside the anchor to one
+    side of it. Pieces that share neither side with another piece are left out.
+    """
+    side = (LENGTH - ANCHOR) // 2
+    before = [d[at - side:at + ANCHOR] if at >= side else None for d, at in zip(held["data"], held["lead"])]
+    after = [d[at:at + ANCHOR + side] if at + ANCHOR + side <= len(d) else None
+             for d, at in zip(held["data"], held["lead"])]
+    n_before, n_after = Counter(before), Counter(after)
+    return np.array([(b is not None and n_before[b] > 1) or (a is not None and n_after[a] > 1)
+                     for b, a in zip(before, after)], bool)
+
+
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated ranges of each piece; pieces arrive sorted by anchor."""
     def solve(held: pd.DataFrame) -> pd.DataFrame:
+        held = held[_may_repeat(held)]
         found = repeated_strings(list(held["data"]))
         return pd.DataFrame({"anchor": held["anchor"], "piece": held["piece"],
                              "ranges": pd.Series([_ranges(f) for f in found], index=held.index, dtype=object)})
@@ -167,26 +184,31 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     Ranges may overlap. Texts without any are left out.
     """
-    cut = pieces(texts)
+    keys = ["anchor", "piece"]
+    cut = saved(pieces(texts), "pieces")
     anchors = saved(cut.groupBy("anchor").agg(
         F.count("*").alias("times"), F.min("piece").alias("low"), F.max("piece").alias("high"))
         .filter("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "repeated-anchors")
     shared = saved(cut.join(anchors, "anchor"), "repeated-pieces")
-    kinds = shared.filter("mixed").groupBy("anchor", "piece").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "start", "n")).alias("at"))
-    kinds = saved(kinds, "distinct-pieces")
+    kinds = saved(shared.filter("mixed").groupBy(*keys).agg(
+        F.count("*").alias("times"), F.min(F.struct("row", "start", "n", "lead")).alias("at")), "distinct-pieces")
     unsure = kinds.join(kinds.filter("times = 1").select("anchor").distinct(), "anchor", "left_semi")
-    data = texts.dropDuplicates(["row"]).join(unsure.select("anchor", "piece", "at.*"), "row").select("anchor", "piece", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1,
-        (F.col("n") + LENGTH - 1).cast("int")).alias("data"))
+    data = texts.dropDuplicates(["row"]).join(unsure.select(*keys, "at.*"), "row").select(
+        *keys, "lead", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1,
+                                   (F.col("n") + LENGTH - 1).cast("int")).alias("data"))
     found = (data.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(_search, "anchor long, piece long, ranges array<struct<start: long, end: long>>"))
-    found = saved(found.filter(F.size("ranges") > 0), "repeated-ranges")
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("n") + LENGTH - 1).alias("end")))
-    alone = shared.filter("not mixed").select("row", "start", whole.alias("ranges"))
-    several = (shared.filter("mixed").join(kinds.select("anchor", "piece", "times"), ["anchor", "piece"])
-               .join(found, ["anchor", "piece"], "left")
-               .select("row", "start", F.when(F.col("times") > 1, whole).otherwise(F.col("ranges")).alias("ranges"))
-               .filter(F.col("ranges").isNotNull()))
+             .mapInPandas(_search, "anchor long, piece long, ranges array<struct<start: long, end: long>>")
+             .filter(F.size("ranges") > 0))
+
+    def whole(n: str) -> Column:
+        return F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col(n) + LENGTH - 1).alias("end")))
+
+    # One small table of answers, so that the pieces meet it in a single join, which can split frequent pieces.
+    answers = saved(kinds.join(found, keys, "left").select(
+        *keys, F.when(F.col("times") > 1, whole("at.n")).otherwise(F.col("ranges")).alias("ranges"))
+        .filter("ranges is not null"), "repeated-ranges")
+    alone = shared.filter("not mixed").select("row", "start", whole("n").alias("ranges"))
+    several = shared.filter("mixed").join(answers, keys).select("row", "start", "ranges")
     return (alone.union(several).select("row", F.transform("ranges", lambda r: F.struct(
         (r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end"))).alias("ranges"))
         .groupBy("row").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
