@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -133,9 +133,12 @@ def _wide(packed: bytes, n: int) -> list[bytes]:
     return [numbers[s:e] for s, e in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)``: the token ids of every whole text of ``docs``.
 
+    ``decoded`` adds the text of the ids as :func:`decode` does, in the same task, so
+    that the ids need not go through a second Python process.
+
     ``tokenizer_file`` is a ``tokenizers`` JSON file, readable where the job is
     started, whose splitting rule drops white space. No special tokens are added;
     those written in a text are recognised. NULL and blank texts have no ids.
@@ -148,6 +151,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     for_long_texts(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+    table = docs.sparkSession.sparkContext.broadcast(pieces(tokenizer_file)) if decoded else None
     texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     arrow_id = pa.string() if id_type == "string" else pa.int32() if id_type == "int" else pa.int64()
@@ -181,15 +185,18 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             known.update(zip(listed, _wide(unpack(ids), len(listed)) if same else _Encoder(vocabulary.value)(listed)))
         ids = [b"".join(map(known.__getitem__, t.split())) for t in texts]
         offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
-        return pa.table({"doc_id": rows["doc_id"].combine_chunks(),
-                         "ids": pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))})
+        lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        out = pa.table({"doc_id": rows["doc_id"].combine_chunks(), "ids": lists})
+        if table is None:
+            return out
+        return pa.Table.from_batches(_decoded(out.to_batches(), pa.array(table.value, pa.string())))
 
     words = (texts.mapInArrow(_block_words, "block long, part int, words binary")
              .repartition("part").sortWithinPartitions("part")
              .mapInArrow(encode_words, "block long, part int, check long, ids binary"))
     packs = texts.mapInArrow(_block_texts(arrow_id), "block long, texts binary")
     return packs.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        place, f"doc_id {id_type}, ids array<int>")
+        place, f"doc_id {id_type}, ids array<int>" + ", decoded string" * decoded)
 
 
 def pieces(tokenizer_file: str) -> list[str]:
@@ -203,6 +210,18 @@ def pieces(tokenizer_file: str) -> list[str]:
     return table
 
 
+def _decoded(batches: Iterable[pa.RecordBatch], known: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows with ``decoded`` added, some texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, DECODED):
+            rows = batch.slice(at, DECODED)
+            ids = rows["ids"]
+            offsets = np.cumsum([0] + pc.fill_null(pc.list_value_length(ids), 0).to_pylist()).astype(np.int32)
+            found = pa.ListArray.from_arrays(offsets, pc.take(known, ids.flatten()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pc.binary_join(found, " ")],
+                                             [*rows.schema.names, "decoded"])
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``: each id of ``ids`` looked up in the table of pieces, joined by spaces.
 
@@ -212,22 +231,14 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer_file))
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(table.value, pa.string())
-        for batch in batches:
-            for at in range(0, batch.num_rows, DECODED):
-                rows = batch.slice(at, DECODED)
-                ids = rows["ids"]
-                offsets = np.cumsum([0] + pc.fill_null(pc.list_value_length(ids), 0).to_pylist()).astype(np.int32)
-                found = pa.ListArray.from_arrays(offsets, pc.take(known, ids.flatten()))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pc.binary_join(found, " ")],
-                                                 [*rows.schema.names, "decoded"])
+        yield from _decoded(batches, pa.array(table.value, pa.string()))
 
     return encoded.mapInArrow(join_pieces, StructType([*encoded.schema, StructField("decoded", StringType())]))
 
 
-def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per document: number of tokens, and SHA-256 of its ids and of the decoded text."""
-    return decode(encoded, tokenizer_file).select(
+def digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Per document: number of tokens, and SHA-256 of its ids and of the text decoded from them."""
+    return encode(docs, tokenizer_file, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

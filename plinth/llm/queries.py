@@ -66,7 +66,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], bpe.WORD_VOCABULARY)
-    return bpe.digests(bpe.encode(docs, file), file)
+    return bpe.digests(docs, file)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def operators(labels, tokenizer):
         "personal data": pii.personal_data,
         "mix": mixing.mix,
         "quality": lambda d: quality.judge(d, labels),
-        "tokens": lambda d: bpe.digests(bpe.encode(d, tokenizer), tokenizer),
+        "tokens": lambda d: bpe.digests(d, tokenizer),
         "toxicity": lambda d: toxicity.tag(d, toxicity.learn(d, labels)),
         "repeats": repeats.drop_repeats,
         "near duplicates": simhash.near_duplicates,
@@ -123,6 +123,11 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert kept == {0: ends[0] + ends[1], 1: ends[2], 2: ends[3], 3: shared[:150]}
 
 
+def test_decoding_in_the_same_task_gives_the_same_text(odd, tokenizer):
+    apart = bpe.decode(bpe.encode(odd, tokenizer), tokenizer)
+    assert sorted(map(repr, bpe.encode(odd, tokenizer, decoded=True).collect())) == sorted(map(repr, apart.collect()))
+
+
 def test_tokens_match_encoding_whole_texts(spark, odd, tokenizer):
     from tokenizers import Tokenizer
 
