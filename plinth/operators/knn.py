@@ -120,24 +120,24 @@ def _neighbours_fn(k: int, nf: int, with_label: bool):
         t = train[tnames].to_numpy(dtype=np.float64)
         ids = train["id"].to_numpy(dtype=np.int64)
         labels = train["label"].to_numpy(dtype=np.int64) if with_label else None
-        rows_q, rows_id, rows_d, rows_l = [], [], [], []
+        found = []
         for lo, hi in chunks(len(q), len(t)):
             d = distances(q[lo:hi], t)
             kk = min(k, d.shape[1])
             kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-            for r in range(d.shape[0]):
-                cand = np.nonzero(d[r] <= kth[r])[0]
-                order = cand[np.lexsort((ids[cand], d[r, cand]))][:kk]
-                rows_q.append(np.repeat(q[lo + r][None, :], len(order), axis=0))
-                rows_id.append(ids[order])
-                rows_d.append(d[r, order])
-                if with_label:
-                    rows_l.append(labels[order])
-        res = pd.DataFrame(np.concatenate(rows_q), columns=qnames)
-        res["neighbor_id"] = np.concatenate(rows_id)
-        res["distance"] = np.concatenate(rows_d)
+            # Candidates of all queries of the chunk, by query, distance and id; the first kk of each stay.
+            row, near = np.nonzero(d <= kth[:, None])
+            order = np.lexsort((ids[near], d[row, near], row))
+            row, near = row[order], near[order]
+            keep = np.arange(len(row)) - np.searchsorted(row, row) < kk
+            row, near = row[keep], near[keep]
+            found.append((lo + row, near, d[row, near]))
+        row, near, distance = (np.concatenate(part) for part in zip(*found))
+        res = pd.DataFrame(q[row], columns=qnames)
+        res["neighbor_id"] = ids[near]
+        res["distance"] = distance
         if with_label:
-            res["label"] = np.concatenate(rows_l)
+            res["label"] = labels[near]
         return res
 
     _helpers = _solvers()

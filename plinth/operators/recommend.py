@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators.ranking import top_n
 from plinth.operators.splits import uniform
-from plinth.session import latest_attempt, write_attempt
+from plinth.session import latest_attempt, work_dir, write_attempt
 
 # The tuning grid: ranks, iteration counts and regularisation strengths.
 GRID_RANKS = (5, 10, 15)
@@ -165,16 +165,32 @@ def _ranked(recs: DataFrame, n: int) -> DataFrame:
             .select("user_id", "rank", "movie_id", F.col("rating").alias("score")))
 
 
+def _with_all_ties(model: ALSModel, recs: DataFrame, n: int, asked: int) -> DataFrame:
+    """Recommendations that hold every movie tied with a user's ``n``-th one.
+
+    ``recs`` has the best ``asked`` movies of each user. Where the last of them still
+    ties with the ``n``-th, that user is asked for twice as many, until none is left."""
+    work_dir(recs.sparkSession)
+    recs = recs.checkpoint(eager=True)
+    score = [F.try_element_at("recommendations", F.lit(i))["rating"] for i in (n, asked)]
+    tied = F.coalesce(score[0] == score[1], F.lit(False))
+    users = recs.where(tied).select("user_id")
+    if users.isEmpty():
+        return recs
+    more = model.recommendForUserSubset(users, 2 * asked)
+    return recs.where(~tied).unionByName(_with_all_ties(model, more, n, 2 * asked))
+
+
 def recommend_all(model: ALSModel, n: int = 15, slack: int = 10) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: top ``n`` movies per user by
     predicted score, ties by movie id. ``slack`` extra candidates per user are
-    scored so that ties at the cut are broken by id rather than arbitrarily."""
-    return _ranked(model.recommendForAllUsers(n + slack), n)
+    scored at first, and more for users with longer ties at the cut."""
+    return _ranked(_with_all_ties(model, model.recommendForAllUsers(n + slack), n, n + slack), n)
 
 
 def recommend_for(model: ALSModel, users: DataFrame, n: int = 15, slack: int = 10) -> DataFrame:
     """Same as :func:`recommend_all` for the users in ``users`` (column user_id)."""
-    return _ranked(model.recommendForUserSubset(users, n + slack), n)
+    return _ranked(_with_all_ties(model, model.recommendForUserSubset(users, n + slack), n, n + slack), n)
 
 
 def save_model(model: ALSModel, path: str) -> None:

@@ -90,6 +90,30 @@ def test_tuning_and_recommendations(spark, small_dir):
     assert sorted(map(tuple, some.collect())) == sorted(map(tuple, chosen.collect()))
 
 
+class TiedScores:
+    """Stands in for a factor model: user 1 scores 90 movies alike, user 2 all differently."""
+
+    def __init__(self, spark):
+        self.spark = spark
+
+    def best(self, users, n):
+        score = {1: lambda m: 1.0 if m < 90 else 2.0, 2: float}
+        rows = [(u, sorted(((m, score[u](m)) for m in range(100)), key=lambda r: (-r[1], -r[0]))[:n]) for u in users]
+        return self.spark.createDataFrame(rows, "user_id int, recommendations array<struct<movie_id: int, rating: float>>")
+
+    def recommendForAllUsers(self, n):
+        return self.best([1, 2], n)
+
+    def recommendForUserSubset(self, users, n):
+        return self.best([r.user_id for r in users.collect()], n)
+
+
+def test_long_ties_at_the_cut_go_to_the_lower_movie(spark):
+    rows = recommend.recommend_all(TiedScores(spark), n=15, slack=3).orderBy("user_id", "rank").collect()
+    assert [r.movie_id for r in rows if r.user_id == 1] == [*range(90, 100), *range(5)]
+    assert [r.movie_id for r in rows if r.user_id == 2] == list(range(99, 84, -1))
+
+
 def test_read_ratings_csv_roundtrip(spark, small_dir, scratch):
     raw = spark.read.parquet(f"{small_dir}/ratings.parquet").select(
         F.col("movie_id").alias("movieId"), "rating", F.col("user_id").alias("userId"))
