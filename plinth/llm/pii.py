@@ -13,6 +13,8 @@ are joined or shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ ROUNDS, TRUST, VALUES = 3, 0.5, 5
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``array<struct<start, end, value, before>>``.
 
@@ -46,7 +53,6 @@ def find(text: Column, pattern: str) -> Column:
     """
     pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    part = F.sequence(F.lit(0), F.floor(F.size(pairs) / PART).cast("int"))
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def add(state: Column, pair: Column) -> Column:
@@ -56,13 +62,18 @@ def find(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
             start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before")))).alias("found"))
 
-    parts = F.transform(part, lambda k: F.aggregate(
-        F.filter(F.slice(pairs, k * PART + 1, PART), lambda p: p["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")), add))
-    starts = F.aggregate(parts, F.array(F.lit(0)), lambda s, p: F.concat(s, F.array(F.element_at(s, -1) + p["at"])))
-    return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), lambda p, at: F.transform(
-        p["found"], lambda m: F.struct((m["start"] + at).alias("start"), (m["end"] + at).alias("end"),
-                                       m["value"].alias("value"), m["before"].alias("before")))))
+    def in_parts(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / PART).cast("int")), lambda k: F.aggregate(
+            F.filter(F.slice(pairs, k * PART + 1, PART), lambda p: p["value"].isNotNull()),
+            F.struct(F.lit(0).alias("at"), empty.alias("found")), add))
+
+    def joined(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda s, p: F.concat(s, F.array(F.element_at(s, -1) + p["at"])))
+        return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), lambda p, at: F.transform(
+            p["found"], lambda m: F.struct((m["start"] + at).alias("start"), (m["end"] + at).alias("end"),
+                                           m["value"].alias("value"), m["before"].alias("before")))))
+
+    return _once(_once(pairs, in_parts), joined)
 
 
 def _digits(value: Column) -> Column:
