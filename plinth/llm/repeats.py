@@ -5,6 +5,8 @@ removed. Two equal strings contain the same 32-byte anchor, the one with the sma
 hash, at the same place. Texts are therefore cut into pieces of neighbouring strings
 with a common anchor, and strings need to be compared only between pieces whose anchors
 agree. Pieces that are equal as a whole are merged before their texts are looked at.
+An anchor with very many different pieces, as at the edge of a passage that many texts
+quote, is split further by the bytes around it.
 
 The pieces left are searched in shards. Each shard's suffixes are sorted once. The
 shards' transforms are then merged by refining their interleaving: each pass orders the
@@ -27,8 +29,13 @@ from plinth.llm.common import saved
 
 LENGTH, ANCHOR = 200, 32
 SHARDS = 3
-#: Bytes of pieces merged at a time; pieces with one anchor stay together.
+#: Bytes of pieces merged at a time; pieces of one group stay together.
 MERGED_BYTES = 100_000
+#: Different pieces that are searched as one group at most.
+GROUP = 1000
+#: Neighbouring places of the anchor in a string that share a group when an anchor is split.
+PLACES = 13
+RANGES = "array<struct<start: long, end: long>>"
 PIECES = "row long, start long, n long, lead long, anchor long, piece long"
 
 
@@ -157,18 +164,19 @@ def _may_repeat(held: pd.DataFrame) -> np.ndarray:
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated ranges of each piece; pieces arrive sorted by anchor."""
+    """Repeated ranges of each piece; pieces arrive sorted by group."""
     def solve(held: pd.DataFrame) -> pd.DataFrame:
         held = held[_may_repeat(held)]
         found = repeated_strings(list(held["data"]))
         return pd.DataFrame({"anchor": held["anchor"], "piece": held["piece"],
-                             "ranges": pd.Series([_ranges(f) for f in found], index=held.index, dtype=object)})
+                             "ranges": pd.Series([_ranges(f + skip) for f, skip in zip(found, held["skip"])],
+                                                 index=held.index, dtype=object)})
 
     rest = None
     for batch in batches:
         held = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        anchors = held["anchor"].to_numpy()
-        ends = np.append(np.flatnonzero(np.diff(anchors)) + 1, len(anchors))
+        groups = held["group"].to_numpy()
+        ends = np.append(np.flatnonzero(np.diff(groups)) + 1, len(groups))
         size, start = np.cumsum(held["data"].str.len().to_numpy()), 0
         for end in ends[:-1]:
             if size[end - 1] - (size[start - 1] if start else 0) >= MERGED_BYTES:
@@ -179,6 +187,49 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield solve(rest)
 
 
+def _searched(data: DataFrame) -> DataFrame:
+    """``(anchor, piece, ranges)`` of the pieces that share a string with another piece of their ``group``.
+
+    ``data`` leaves out the first ``skip`` bytes of a piece. No string of a piece may come twice.
+    """
+    return (data.repartition("group").sortWithinPartitions("group")
+            .mapInPandas(_search, f"anchor long, piece long, ranges {RANGES}").filter(F.size("ranges") > 0))
+
+
+def _split_search(data: DataFrame) -> DataFrame:
+    """The same as ``_searched`` for anchors with any number of pieces.
+
+    Strings with the anchor at one of ``PLACES`` neighbouring places have all but a few
+    bytes in common. Pieces are grouped by these bytes, once for each such run of places.
+    Groups that are still large are split into their single strings, which are counted.
+    """
+    keys, data = ["anchor", "piece"], data.drop("group", "skip")
+    least = F.col("lead") + LENGTH - F.length("data")  # the anchor's place in a piece's last string; ``lead`` in its first
+
+    def part(at: Column, size: Column) -> Column:
+        return F.substring(F.col("data"), (F.col("lead") - at + 1).cast("int"), size.cast("int"))
+
+    runs = data.select(*keys, "lead", "data", F.explode(F.sequence(
+        F.floor(least / PLACES), F.floor(F.col("lead") / PLACES))).alias("run")).select(
+        *keys, "run", F.xxhash64("anchor", "run", part(F.col("run") * PLACES, F.lit(LENGTH - PLACES + 1))).alias("group"))
+    sizes = saved(runs.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1"), "group-sizes")
+    runs = saved(runs.join(sizes, "group"), "grouped-pieces")
+    low = F.greatest(least, F.col("run") * PLACES)
+    high = F.least(F.col("lead"), F.col("run") * PLACES + PLACES - 1)
+    few = data.join(runs.filter(F.col("size") <= GROUP), keys).select(
+        "group", *keys, high.alias("lead"), (F.col("lead") - high).alias("skip"),
+        part(high, high - low + LENGTH).alias("data"))
+    strings = data.join(runs.filter(F.col("size") > GROUP), keys).select(
+        *keys, "lead", "data", F.explode(F.sequence(low, high)).alias("at")).select(
+        *keys, (F.col("lead") - F.col("at")).alias("start"), F.xxhash64("anchor", "at", part(F.col("at"), F.lit(LENGTH))).alias("string"))
+    strings = saved(strings, "strings")
+    again = saved(strings.groupBy("string").agg(F.count("*").alias("times")).filter("times > 1").select("string"),
+                  "repeated-strings")
+    counted = strings.join(again, "string").select(*keys, F.array(F.struct(
+        "start", (F.col("start") + LENGTH).alias("end"))).alias("ranges"))
+    return _searched(few).union(counted).groupBy(*keys).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``(row, ranges)``: the byte ranges of each text of ``(row, text)`` covered by repeated strings.
 
@@ -192,13 +243,20 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     shared = saved(cut.join(anchors, "anchor"), "repeated-pieces")
     kinds = saved(shared.filter("mixed").groupBy(*keys).agg(
         F.count("*").alias("times"), F.min(F.struct("row", "start", "n", "lead")).alias("at")), "distinct-pieces")
-    unsure = kinds.join(kinds.filter("times = 1").select("anchor").distinct(), "anchor", "left_semi")
-    data = texts.dropDuplicates(["row"]).join(unsure.select(*keys, "at.*"), "row").select(
-        *keys, "lead", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1,
-                                   (F.col("n") + LENGTH - 1).cast("int")).alias("data"))
-    found = (data.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(_search, "anchor long, piece long, ranges array<struct<start: long, end: long>>")
-             .filter(F.size("ranges") > 0))
+    unsure = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("times")).filter("times = 1")
+    crowded = saved(unsure.filter(F.col("kinds") > GROUP).select("anchor"), "crowded-anchors")
+
+    def cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        return texts.join(wanted.select(*keys, "at.*"), "row").select(
+            F.col("anchor").alias("group"), *keys, "lead", F.lit(0).cast("long").alias("skip"), F.substring(
+                F.col("text").cast("binary"), F.col("start").cast("int") + 1,
+                (F.col("n") + LENGTH - 1).cast("int")).alias("data"))
+
+    found = _searched(cut_out(texts.dropDuplicates(["row"]), kinds.join(crowded, "anchor", "left_anti").join(
+        unsure.select("anchor"), "anchor", "left_semi")))
+    if not crowded.isEmpty():
+        many = saved(kinds.join(crowded, "anchor"), "crowded-places")
+        found = found.union(_split_search(saved(cut_out(texts, many).dropDuplicates(keys), "crowded-pieces")))
 
     def whole(n: str) -> Column:
         return F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col(n) + LENGTH - 1).alias("end")))

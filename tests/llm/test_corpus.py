@@ -123,6 +123,30 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert kept == {0: ends[0] + ends[1], 1: ends[2], 2: ends[3], 3: shared[:150]}
 
 
+def test_pieces_of_a_crowded_anchor_are_searched_in_bounded_groups(spark, monkeypatch):
+    letters = np.random.default_rng(7)
+    text = lambda n: "".join(letters.choice(list("abcdefgh"), n))
+    shared, parts = text(500), [text(150) for _ in range(4)]
+    texts = [text(250) + parts[i % 4][i % 9 * 10:] + shared[i % 3:] + text(250) for i in range(60)] + [text(900)]
+    count = Counter(w for t in texts for w in {t[i:i + 200] for i in range(len(t) - 199)})
+    wanted = {}
+    for k, t in enumerate(texts):
+        gone = {i + j for i in range(len(t) - 199) if count[t[i:i + 200]] > 1 for j in range(200)}
+        wanted[k] = "".join(c for i, c in enumerate(t) if i not in gone)
+    groups, search = spark.sparkContext.accumulator(0), repeats._search
+
+    def bounded(batches):
+        for batch in batches:
+            groups.add(int((batch.groupby("group").size() > 8).sum()))
+            yield from search(iter([batch]))
+
+    monkeypatch.setattr(repeats, "GROUP", 8)
+    monkeypatch.setattr(repeats, "_search", bounded)
+    rows = repeats.drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in rows} == wanted
+    assert groups.value == 0
+
+
 def test_decoding_in_the_same_task_gives_the_same_text(odd, tokenizer):
     apart = bpe.decode(bpe.encode(odd, tokenizer), tokenizer)
     assert sorted(map(repr, bpe.encode(odd, tokenizer, decoded=True).collect())) == sorted(map(repr, apart.collect()))
