@@ -25,15 +25,17 @@ def _keys(text: Column) -> Column:
 def boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the keys of its boilerplate lines: ``(site_key, boilerplate)``.
 
-    A page counts once for each of its distinct lines. Counts are summed before
+    A page counts once for each of its distinct lines, and pages of a site with the
+    same lines throughout count as one page, so that copies of a text do not turn its
+    own lines into boilerplate. Counts are summed before
     the shuffle, so a site with a third of all pages, or a line on every page,
     costs one partial row per task. A site's list is bounded by the lines of an
     average page divided by ``ratio``.
     """
-    pages = docs.select(null_safe(F.col("source")).alias("site_key"), "text")
+    pages = docs.select(null_safe(F.col("source")).alias("site_key"), _keys(F.col("text")).alias("lines")).distinct()
     totals = pages.groupBy("site_key").agg(F.count("*").alias("pages"))
     blank = F.xxhash64(F.lit(""))
-    shares = (pages.select("site_key", F.explode(F.array_distinct(_keys(F.col("text")))).alias("line"))
+    shares = (pages.select("site_key", F.explode(F.array_distinct("lines")).alias("line"))
               .filter(F.col("line") != blank)
               .groupBy("site_key", "line").agg(F.count("*").alias("n"))
               .filter(F.col("n") >= min_pages))
@@ -47,7 +49,7 @@ def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN
     Returns ``row`` (a struct of all columns of ``docs``), ``text`` (what is left),
     ``n_lines`` and ``n_removed``, one row per input row. Blank lines always stay.
     A NULL text stays NULL with no lines; pages without a source form one site.
-    Repeated rows count as pages of their own. An empty table gives an empty result.
+    Copies of a page are all returned but count as one page. An empty table gives an empty result.
     """
     lists = saved(boilerplate(docs, ratio, min_pages), "boilerplate")
     rows = docs.select(F.struct(*docs.columns).alias("row"))

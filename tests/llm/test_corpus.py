@@ -214,3 +214,10 @@ def test_boilerplate_lines_go(spark):
     docs = spark.createDataFrame([(i, f"menu\nown {i}\n menu ", "a") for i in range(10)] + [(99, "menu\nx", "b")],
                                  "doc_id long, text string, source string")
     assert {r["text"] for r in lines.drop_boilerplate(docs).collect()} == {f"own {i}" for i in range(10)} | {"menu\nx"}
+
+
+def test_copies_of_a_page_keep_their_own_lines(spark):
+    texts = [f"menu\nown {i}" for i in range(20)] + ["menu\nfirst line\nsecond line"] * 10
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    left = Counter(r["text"] for r in lines.drop_boilerplate(docs).collect())
+    assert left == Counter([f"own {i}" for i in range(20)] + ["first line\nsecond line"] * 10)
