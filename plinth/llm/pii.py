@@ -1,11 +1,11 @@
-"""Personal data: plain patterns, and identifiers found by the words before them.
+"""Personal data: plain patterns, and identifiers found by the words next to them.
 
 Email addresses, IP addresses, card numbers and phone numbers have forms of their
-own. They are also seeds: a word that is followed by such entities most of the time
-("phone:", "account") is a lexical pattern, and other identifier-like tokens after it
-are taken for personal data too. How far a pattern is trusted depends on the values
-that follow it, and the other way round, so both are scored in turns over the graph
-of patterns and values.
+own. They are also seeds: a word that stands before or after such entities most of the
+time ("phone:", "account") is a lexical pattern, and other identifier-like tokens next to
+it are taken for personal data too. How far a pattern is trusted depends on the values
+next to it, and the other way round, so both are scored in turns over the graph of
+patterns and values.
 
 Everything runs as DataFrame expressions. Only the tokens of interest, not the texts,
 are joined or shuffled.
@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.common import WORD, saved
+from plinth.llm.common import saved
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "A-Za-z0-9._%+-"
@@ -32,9 +32,12 @@ PATTERNS = {
 }
 #: Tokens of 6 to 64 letters, digits, underscores and hyphens with an early digit.
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,20}[0-9])[A-Za-z0-9_-]{6,64}+(?![A-Za-z0-9_-])"
+#: Characters of the words next to a value, and how far from it such a word is looked for.
+NAME, NEAR = r"\p{L}\p{N}_", 40
 #: Matches whose places are summed up together.
 PART = 256
-#: Rounds of scoring; trust and number of different values that make a pattern reliable.
+#: Scoring ends after so many rounds without a new reliable pattern; trust and number of
+#: different values that make a pattern reliable.
 ROUNDS, TRUST, VALUES = 3, 0.5, 5
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
@@ -45,22 +48,26 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def find(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as ``array<struct<start, end, value, before>>``.
+    """Leftmost non-overlapping matches as ``array<struct<start, end, value, left, right>>``.
 
-    Places count code points; ``end`` is exclusive. ``before`` is the lower-cased word
-    between the previous match and this one that is nearest to it, or empty. Places
-    are summed up in parts, so texts with very many matches take linear time.
+    Places count code points; ``end`` is exclusive. ``left`` and ``right`` are the nearest
+    characters around a match, up to the matches next to it. Places are summed up in
+    parts, so texts with very many matches take linear time.
     """
-    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    gaps = _once(F.split(text, pattern, -1), lambda g: F.zip_with(
+        g, F.slice(g, F.lit(2), F.size(g)), lambda gap, after: F.struct(
+            gap.alias("gap"), F.substring(after, 1, NEAR).alias("right"))))
+    pairs = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda g, value: F.struct(
+        g["gap"].alias("gap"), g["right"].alias("right"), value.alias("value")))
+    empty = F.array().cast("array<struct<start:int,end:int,value:string,left:string,right:string>>")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        before = F.lower(F.regexp_extract(F.substring(pair["gap"], -40, 40), rf"({WORD})[\x20\x09-\x0D]+$", 1))
+        left = F.substring(pair["gap"], -NEAR, NEAR)
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before")))).alias("found"))
+            start.alias("start"), end.alias("end"), pair["value"].alias("value"), left.alias("left"),
+            pair["right"].alias("right")))).alias("found"))
 
     def in_parts(pairs: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / PART).cast("int")), lambda k: F.aggregate(
@@ -71,11 +78,20 @@ def find(text: Column, pattern: str) -> Column:
         starts = F.aggregate(parts, F.array(F.lit(0)), lambda s, p: F.concat(s, F.array(F.element_at(s, -1) + p["at"])))
         return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), lambda p, at: F.transform(
             p["found"], lambda m: F.struct((m["start"] + at).alias("start"), (m["end"] + at).alias("end"),
-                                           m["value"].alias("value"), m["before"].alias("before")))))
+                                           m["value"].alias("value"), m["left"].alias("left"),
+                                           m["right"].alias("right")))))
 
     return _once(_once(pairs, in_parts), joined)
 
 
+def _patterns(match: Column) -> Column:
+    """The words next to a match in lower case, whatever punctuation is between: ``<before`` and ``>after``."""
+    before = F.regexp_extract(match["left"], rf"([{NAME}]++)[^{NAME}]*+$", 1)
+    after = F.regexp_extract(match["right"], rf"^[^{NAME}]*+([{NAME}]++)", 1)
+    return F.filter(F.array(F.concat(F.lit("<"), F.lower(before)), F.concat(F.lit(">"), F.lower(after))),
+                    lambda p: F.length(p) > 1)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -97,7 +113,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def base_spans(text: Column) -> Column:
-    """All valid entities of the four kinds: ``array<struct<start, rank, kind, end, value, before>>``.
+    """All valid entities of the four kinds: ``array<struct<start, rank, kind, end, value, patterns>>``.
 
     ``rank`` is the place of the kind in ``KINDS``.
     """
@@ -108,40 +124,49 @@ def base_spans(text: Column) -> Column:
             matches = F.when(F.contains(text, F.lit("@")), matches).otherwise(F.slice(matches, 1, 0))
         found.append(F.transform(matches, lambda m: F.struct(
             m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m["end"].alias("end"),
-            m["value"].alias("value"), m["before"].alias("before"))))
+            m["value"].alias("value"), _patterns(m).alias("patterns"))))
     return F.array_sort(F.concat(*found))
 
 
 def reliable_patterns(marked: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(pattern, rank)``: words that personal data follows, and its usual kind.
+    """``(pattern, rank, trust)``: words next to personal data, and its usual kind.
 
-    A pattern's trust is the summed score of the values after it, divided by how
+    A pattern's trust is the summed score of the values next to it, divided by how
     often the word occurs in ``texts`` at all. A seed scores 1, another value as much
-    as its most trusted pattern. Frequent words are counted before the shuffle.
+    as its most trusted pattern, whose kind it takes. Words that stand elsewhere too
+    often to become reliable are left out. Frequent words are counted before the shuffle.
     """
-    seeds = marked.select(F.explode("seeds").alias("s")).select(F.col("s.before").alias("pattern"), "s.value", "s.rank")
+    seeds = marked.select(F.explode("seeds").alias("s")).select("s.patterns", "s.value", "s.rank")
     others = marked.select(F.explode("others").alias("s")).select(
-        F.col("s.before").alias("pattern"), "s.value", F.lit(None).cast("int").alias("rank"))
-    edges = (seeds.union(others).filter("pattern <> ''").groupBy("pattern", "value")
-             .agg(F.count("*").alias("n"), F.min("rank").alias("rank")))
-    # A pattern needs several different values, one of them a seed, to be of any use.
-    useful = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.min("rank").alias("rank")).filter(
-        (F.col("values") >= VALUES) & F.col("rank").isNotNull())
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+        "s.patterns", "s.value", F.lit(None).cast("int").alias("rank"))
+    edges = saved(seeds.union(others).select(F.explode("patterns").alias("pattern"), "value", "rank")
+                  .groupBy("pattern", "value").agg(F.count("*").alias("n"), F.min("rank").alias("rank")), "contexts")
+    useful = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("n").alias("found"), F.min("rank").alias("seed")).filter(
+        (F.col("values") >= VALUES) & F.col("seed").isNotNull()).withColumn("word", F.expr("substring(pattern, 2)"))
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{NAME}]++"), F.lit(0))).alias("word"))
     times = words.groupBy("word").agg(F.count("*").alias("times")).groupBy(
-        F.lower("word").alias("pattern")).agg(F.sum("times").alias("times"))
-    useful = saved(useful.join(times, "pattern"), "context-words")
-    edges = saved(edges.drop("rank").join(useful, "pattern").join(
-        edges.groupBy("value").agg(F.max(F.col("rank").isNotNull()).alias("seed")), "value"), "context-graph")
-
-    value_score = edges.select("value", F.col("seed").cast("double").alias("score")).distinct()
-    for _ in range(ROUNDS):
-        trust = edges.join(value_score, "value").groupBy("pattern").agg(
-            F.least(F.sum(F.col("n") * F.col("score")) / F.max("times"), F.lit(1.0)).alias("trust"))
-        trust = saved(trust, "pattern-trust")
-        value_score = edges.join(trust, "pattern").groupBy("value").agg(
-            F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score"))
-    return trust.filter(F.col("trust") >= TRUST).join(useful, "pattern").select("pattern", "rank")
+        F.lower("word").alias("word")).agg(F.sum("times").alias("times"))
+    useful = saved(useful.join(times, "word").filter(F.col("found") >= TRUST * F.col("times"))
+                   .select("pattern", "times"), "context-words")
+    graph = saved(edges.drop("rank").join(useful, "pattern").join(
+        edges.groupBy("value").agg(F.min("rank").alias("seed")), "value"), "context-graph")
+
+    scores = graph.filter("seed is not null").select("value", F.lit(1.0).alias("score"), F.col("seed").alias("rank")).distinct()
+    reliable = quiet = 0
+    while True:
+        votes = graph.join(scores, "value").groupBy("pattern", "rank").agg(
+            (F.sum(F.col("n") * F.col("score")) / F.max("times")).alias("share"))
+        trust = saved(votes.groupBy("pattern").agg(
+            F.max_by("rank", F.struct("share", -F.col("rank"))).alias("rank"),
+            F.least(F.sum("share"), F.lit(1.0)).alias("trust")), "pattern-trust")
+        now = trust.filter(F.col("trust") >= TRUST).count()
+        quiet = quiet + 1 if now == reliable else 0
+        if quiet == ROUNDS:
+            return trust.filter(F.col("trust") >= TRUST)
+        reliable = now
+        scores = graph.join(trust, "pattern").groupBy("value").agg(
+            F.max(F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.col("trust"))).alias("score"),
+            F.coalesce(F.max("seed"), F.max_by("rank", F.struct("trust", -F.col("rank")))).alias("rank"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -158,14 +183,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     marked = texts.select("doc_id", "row", base_spans(F.col("text")).alias("seeds"),
                           find(F.col("text"), IDENTIFIER).alias("tokens"))
     marked = saved(marked.select(
-        "doc_id", "row", "seeds", F.transform("seeds", lambda s: s.dropFields("value", "before")).alias("base"),
-        F.filter("tokens", lambda t: ~F.exists("seeds", lambda b: overlaps(t, b))).alias("others")), "personal-data")
+        "doc_id", "row", "seeds", F.transform("seeds", lambda s: s.dropFields("value", "patterns")).alias("base"),
+        F.transform(F.filter("tokens", lambda t: ~F.exists("seeds", lambda b: overlaps(t, b))), lambda t: F.struct(
+            t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"),
+            _patterns(t).alias("patterns"))).alias("others")), "personal-data")
     patterns = saved(reliable_patterns(marked, texts), "reliable-patterns")
     kinds = F.array(*[F.lit(k) for k in KINDS])
-    found = (marked.select("doc_id", "row", F.explode("others").alias("o")).join(
-        patterns, F.col("o.before") == F.col("pattern"))
-        .groupBy("row").agg(F.collect_set(F.struct("o.start", "rank", F.get(kinds, F.col("rank")).alias("kind"), "o.end"))
-                            .alias("found")))
+    found = (marked.select("row", F.explode("others").alias("o"))
+             .select("row", "o.start", "o.end", F.explode("o.patterns").alias("pattern")).join(patterns, "pattern")
+             .groupBy("row", "start", "end").agg(F.max_by("rank", F.struct("trust", -F.col("rank"))).alias("rank"))
+             .groupBy("row").agg(F.collect_list(F.struct("start", "rank", F.get(kinds, F.col("rank")).alias("kind"), "end"))
+                                 .alias("found")))
     return marked.join(found, "row", "left").select(
         "doc_id", "base", F.when(F.col("found").isNull(), F.col("base"))
         .otherwise(F.array_sort(F.concat("base", "found"))).alias("spans"))

@@ -184,6 +184,20 @@ def test_personal_data_by_form_and_by_context(spark):
     assert not found[12][0] and [(s["start"], s["end"]) for s in found[12][1]] == [(12, 21)]
 
 
+def context_values(spark, texts):
+    """Values found only by context."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {texts[r["doc_id"]][s["start"]:s["end"]] for r in pii.personal_data(docs).collect()
+            for s in r["spans"] if s not in r["base"]}
+
+
+def test_context_reaches_over_punctuation_and_to_the_word_after(spark):
+    # Made-up addresses and identifiers.
+    texts = [f'account="u{i}@x.example" belongs' for i in range(8)]
+    texts += ['account="AB-778812", closed', "id:AB-778813", "(CD-445566) belongs here"]
+    assert context_values(spark, texts) == {"AB-778812", "CD-445566"}
+
+
 def test_rule_statistics(spark):
     text = "a b c d e f g h\nx #\na b c d e f g h\nx #\n\n"
     row = spark.createDataFrame([(text,)], "text string").select(quality.rule_statistics(F.col("text")).alias("s")).first()["s"]
