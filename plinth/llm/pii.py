@@ -5,7 +5,7 @@ own. They are also seeds: a word that stands before or after such entities most
 time ("phone:", "account") is a lexical pattern, and other identifier-like tokens next to
 it are taken for personal data too. How far a pattern is trusted depends on the values
 next to it, and the other way round, so both are scored in turns over the graph of
-patterns and values.
+patterns and values. A pattern can also be trusted for values that only others found.
 
 Everything runs as DataFrame expressions. Only the tokens of interest, not the texts,
 are joined or shuffled.
@@ -141,8 +141,8 @@ def reliable_patterns(marked: DataFrame, texts: DataFrame) -> DataFrame:
         "s.patterns", "s.value", F.lit(None).cast("int").alias("rank"))
     edges = saved(seeds.union(others).select(F.explode("patterns").alias("pattern"), "value", "rank")
                   .groupBy("pattern", "value").agg(F.count("*").alias("n"), F.min("rank").alias("rank")), "contexts")
-    useful = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("n").alias("found"), F.min("rank").alias("seed")).filter(
-        (F.col("values") >= VALUES) & F.col("seed").isNotNull()).withColumn("word", F.expr("substring(pattern, 2)"))
+    useful = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("n").alias("found")).filter(
+        F.col("values") >= VALUES).withColumn("word", F.expr("substring(pattern, 2)"))
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{NAME}]++"), F.lit(0))).alias("word"))
     times = words.groupBy("word").agg(F.count("*").alias("times")).groupBy(
         F.lower("word").alias("word")).agg(F.sum("times").alias("times"))

@@ -198,6 +198,13 @@ def test_context_reaches_over_punctuation_and_to_the_word_after(spark):
     assert context_values(spark, texts) == {"AB-778812", "CD-445566"}
 
 
+def test_patterns_are_learnt_from_values_that_other_patterns_found(spark):
+    # Made-up addresses and identifiers. "acct" never stands next to an address.
+    texts = [f"account u{i}@x.example" for i in range(8)] + [f"account AB-77881{i}" for i in range(6)]
+    texts += [f"acct AB-77881{i}" for i in range(6)] + ["acct ZZ-900001", "item ZZ-900002"]
+    assert context_values(spark, texts) == {f"AB-77881{i}" for i in range(6)} | {"ZZ-900001"}
+
+
 def test_rule_statistics(spark):
     text = "a b c d e f g h\nx #\na b c d e f g h\nx #\n\n"
     row = spark.createDataFrame([(text,)], "text string").select(quality.rule_statistics(F.col("text")).alias("s")).first()["s"]
