@@ -55,14 +55,14 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int(np.packbits(counts * 2 > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys`` and ``fingerprint`` of every row of ``docs``."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return docs.select(*keys, of("text").alias("fingerprint"))
 
 
 def _segment_counts(x: Column) -> Column:
@@ -166,6 +166,14 @@ def close_fingerprints(prints: DataFrame, bits: int = BITS, agreeing: int = AGRE
     return (placed.repartition("cell").sortWithinPartitions("cell").mapInPandas(link, "a long, b long").distinct())
 
 
+def _groups(prints: DataFrame, bits: int) -> DataFrame:
+    """``(fingerprint, root, first)``: the group and the smallest ``doc_id`` of each distinct fingerprint."""
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    member = connected_components(close_fingerprints(nodes, bits))
+    return nodes.join(member, nodes.fingerprint == member.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row per row of ``docs``.
 
@@ -176,20 +184,27 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS) -
     rows alone has a NULL id. Repeated rows are returned as often as they occur.
     """
     prints = saved(fingerprints(docs, shingle), "fingerprints")
-    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    member = connected_components(close_fingerprints(nodes, bits))
-    rooted = nodes.join(member, nodes.fingerprint == member.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _groups(prints, bits)
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     component = saved(rooted.join(named, "root").select("fingerprint", "component_id"), "components")
     return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS) -> DataFrame:
-    """``docs`` without near duplicates: the smallest id of each group stays.
+    """``docs`` without near duplicates: one row of each group stays, the one with the smallest id.
 
-    Rows that share an id stay or go together; rows without an id always stay.
+    Rows without an id come last. Of rows that are equal in all columns, one stays.
     """
-    copies = (near_duplicates(docs, shingle, bits).filter(F.col("doc_id") != F.col("component_id"))
-              .select(F.col("doc_id")).distinct())
-    return docs.join(saved(copies, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    row = F.xxhash64(*docs.columns).alias("row")
+    prints = saved(fingerprints(docs.select("doc_id", "text", row), shingle, ("doc_id", "row")), "fingerprints")
+    groups = saved(_groups(prints, bits).select("fingerprint", "root"), "groups")
+    placed = saved(prints.join(groups, "fingerprint").groupBy("root", "row").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("times")), "grouped-rows")
+    first = saved(placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+                  .select("root", F.col("first.row").alias("first")), "first-rows")
+    marked = saved(placed.join(first, "root").select("row", (F.col("row") == F.col("first")).alias("stays"), "times")
+                   .filter("not stays or times > 1"), "near-duplicates")
+    rows = docs.select("*", row)
+    alone = rows.join(marked, "row", "left_anti")
+    equal = rows.join(marked.filter("stays"), "row", "left_semi").dropDuplicates(["row"])
+    return alone.select(*docs.columns).union(equal.select(*docs.columns))

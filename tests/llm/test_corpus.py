@@ -103,6 +103,13 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
     assert simhash.fingerprint("The quick Brown\tfox jumps over the lazy dog") % 2**64 == bits
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three)]
+    left = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, one), (2, two), (None, three)])
+
+
 def test_repeated_strings_match_counting():
     rng = np.random.default_rng(4)
     for length in (3, 8, 21):
