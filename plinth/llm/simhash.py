@@ -204,7 +204,7 @@ def first_of_each_group(docs: DataFrame, shingle: int = SHINGLE, bits: int = BIT
                   .select("root", F.col("first.row").alias("first")), "first-rows")
     marked = saved(placed.join(first, "root").select("row", (F.col("row") == F.col("first")).alias("stays"), "times")
                    .filter("not stays or times > 1"), "near-duplicates")
-    rows = docs.select("*", row)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row)
     alone = rows.join(marked, "row", "left_anti")
     equal = rows.join(marked.filter("stays"), "row", "left_semi").dropDuplicates(["row"])
-    return alone.select(*docs.columns).union(equal.select(*docs.columns))
+    return alone.union(equal).select("doc.*")
