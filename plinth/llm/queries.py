@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import bpe, hamming, language, lines, mixing, pii, quality, repeats, simhash, toxicity
+from plinth.llm import bpe, hamming, language, lines, mixing, pii, quality, repeats, simhash, tokenfiles, toxicity
 from plinth.llm.common import id_fold, saved
+from plinth.session import run_dir
 from plinth.sources.tables import read_table
 
 
@@ -90,3 +91,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.drop_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None, end_id: int = 1) -> DataFrame:
+    """Place, size and checksum of every document's tokens, as read back from token files."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], bpe.WORD_VOCABULARY)
+    path = run_dir(spark, "token-files")
+    tokenfiles.write_tokens(docs, path, file, end_id)
+    return tokenfiles.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
