@@ -13,20 +13,23 @@ so they can lie in any store it writes to, and a lost task leaves nothing behind
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plinth.llm.common import for_long_texts, saved
+from plinth.llm.common import for_long_texts
 
 #: Tokens in a file, unless a single document has more.
 FILE_TOKENS = 1 << 24
-#: Different words that a task remembers with their ids; beyond it the memory is begun anew.
+#: Different words that a task remembers with their ids; beyond that it begins anew.
 REMEMBERED = 500_000
 #: Bytes of a bitmap between two entries of its directory.
 RANKED = 64
@@ -117,33 +120,71 @@ class TokenFile:
         return out
 
 
-def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, str]:
-    """``(doc_id, ids)`` with the ids of every text as bytes, and the kind of number they are."""
-    from tokenizers import Tokenizer
+class _WordEncoder:
+    """Token ids of single words, as bytes.
 
-    with open(tokenizer_file, encoding="utf-8") as file:
-        text = file.read()
-    ids = Tokenizer.from_str(text).get_vocab(with_added_tokens=True).values()
-    kind = "<u2" if max(end_id, *ids, 0) < 1 << 16 else "<u4"
-    vocabulary = docs.sparkSession.sparkContext.broadcast(text)
+    Words of letters, with or without punctuation behind them, are encoded many at once and
+    told apart by the tokens that end a word. Letters and punctuation are remembered apart,
+    so a word costs little when only the punctuation behind it is new.
+    """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, vocabulary: str, kind: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        end, known = np.array([end_id], kind).tobytes(), {}
-        for batch in batches:
-            texts = [t.as_buffer().to_pybytes().split() if t.is_valid else [] for t in batch["text"]]
-            if new := [w for w in set().union(*texts) if w not in known]:
-                if len(known) > REMEMBERED:
-                    known, new = {}, list(set().union(*texts))
-                found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, found))
-            packed = [b"".join(map(known.__getitem__, words)) + end for words in texts]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"), kind
+        from tokenizers import Tokenizer
+
+        self._tokenizer, self._kind, self._known = Tokenizer.from_str(vocabulary), np.dtype(kind), {}
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+        pieces = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends = np.zeros(max(pieces.values(), default=0) + 1, bool)
+        self._ends[[i for piece, i in pieces.items() if suffix and piece.endswith(suffix)]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self._kind) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words made of letters only."""
+        groups = [words[at:at + 1000] for at in range(0, len(words), 1000)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            # Every word has an end at least, so equal numbers mean one for each.
+            if len(ends) != len(group) or ends[-1] != len(ids):
+                self._known.update(zip(group, (i.tobytes() for i in self._encode(group))))
+                continue
+            data, ends = ids.tobytes(), (ends * self._kind.itemsize).tolist()
+            self._known.update(zip(group, (data[s:e] for s, e in zip([0, *ends], ends))))
+
+    def _ids(self, parts: pa.Array) -> pa.Array:
+        """The ids of some letters or signs; each that is new is encoded once."""
+        parts = parts.dictionary_encode()
+        texts = [t.decode("utf-8", "replace") for t in parts.dictionary.cast(pa.binary()).to_pylist()]
+        if len(self._known) > REMEMBERED:
+            self._known = {}
+        new = [t for t in texts if t not in self._known]
+        self._learn([t for t in new if t.isalpha()])
+        rest = [t for t in new if not t.isalpha()]
+        self._known.update(zip(rest, (i.tobytes() for i in self._encode(rest))))
+        return pa.array(map(self._known.__getitem__, texts), pa.binary()).take(parts.indices)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        letters = pc.ascii_rtrim(words, characters=string.punctuation)
+        plain = pc.utf8_is_alpha(letters)
+        behind = pc.replace_substring_regex(words, r"^.*?([[:punct:]]*)$", r"\1")
+        return pc.binary_join_element_wise(
+            self._ids(pc.if_else(plain, letters, words)), self._ids(pc.if_else(plain, behind, "")), b"")
+
+
+def _token_ids(texts: pa.Array, encoder: _WordEncoder, end: bytes) -> list[bytes]:
+    """The ids of each text, followed by ``end``; every different word is encoded once."""
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = lists.flatten().dictionary_encode()
+    encoded = pa.concat_arrays([encoder(words.dictionary), pa.array([end], pa.binary())])
+    # The end of a text is one more word.
+    sizes = lists.value_lengths().to_numpy()
+    at = np.insert(words.indices.to_numpy(), np.cumsum(sizes), len(encoded) - 1)
+    offsets = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, encoded.take(pa.array(at))), b"").to_pylist()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -153,16 +194,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     by ascending id, those without an id first; repeated rows are all written. Each ends
     with ``end_id``, which is all that NULL and blank texts have. No special tokens are
     added; those written in a text are recognised. ``tokenizer_file`` is a ``tokenizers``
-    JSON file whose splitting rule drops white space, so that words are encoded one by one.
+    JSON file whose splitting rule drops white space and parts letters from punctuation, so
+    that words are encoded by themselves.
     An empty table gives an index without files.
     """
+    from tokenizers import Tokenizer
+
     for_long_texts(docs.sparkSession)
-    encoded, kind = _encoded(docs, tokenizer_file, end_id)
-    encoded = saved(encoded, "token-ids")
+    with open(tokenizer_file, encoding="utf-8") as file:
+        text = file.read()
+    largest = max(end_id, *Tokenizer.from_str(text).get_vocab(with_added_tokens=True).values())
+    kind = "<u2" if largest < 1 << 16 else "<u4"
+    vocabulary = docs.sparkSession.sparkContext.broadcast(text)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, held, size = TaskContext.get().partitionId(), 0, [], 0
-        width = np.dtype(kind).itemsize
+        width, end, encoder = np.dtype(kind).itemsize, np.array([end_id], kind).tobytes(), _WordEncoder(vocabulary.value, kind)
 
         def file() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(i for _, i in held), kind)
@@ -172,7 +219,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
             return pa.RecordBatch.from_arrays([pa.array([pack(ids, doc_ids, known, sizes, part, before)], pa.binary())], ["file"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _token_ids(batch["text"], encoder, end)):
                 if held and size + len(ids) > FILE_TOKENS * width:
                     yield file()
                     before, held, size = before + size // width, [], 0
@@ -181,8 +228,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         if held:
             yield file()
 
-    order = ["doc_id", F.xxhash64("ids")]
-    files = encoded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(build, "file binary")
+    order = ["doc_id", F.xxhash64("text")]
+    files = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(build, "file binary")
     # The text writer puts the bytes of one row into each file, followed by a line feed.
     files.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).text(os.path.join(path, "files"))
     _index(_files(docs.sparkSession, path)).write.parquet(os.path.join(path, "index"))
