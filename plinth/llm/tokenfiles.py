@@ -17,6 +17,7 @@ import json
 import os
 import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from plinth.llm.common import for_long_texts
 
 #: Tokens in a file, unless a single document has more.
 FILE_TOKENS = 1 << 24
-#: Different words that a task remembers with their ids; beyond that it begins anew.
-REMEMBERED = 500_000
+#: Different words that a worker remembers with their ids; beyond that it begins anew.
+REMEMBERED = 300_000
 #: Bytes of a bitmap between two entries of its directory.
 RANKED = 64
 MAGIC = 0x31434144
@@ -175,6 +176,12 @@ class _WordEncoder:
             self._ids(pc.if_else(plain, letters, words)), self._ids(pc.if_else(plain, behind, "")), b"")
 
 
+@lru_cache(maxsize=1)
+def _word_encoder(vocabulary: str, kind: str) -> _WordEncoder:
+    """The encoder of this worker, which the tasks that it runs one after another share."""
+    return _WordEncoder(vocabulary, kind)
+
+
 def _token_ids(texts: pa.Array, encoder: _WordEncoder, end: bytes) -> list[bytes]:
     """The ids of each text, followed by ``end``; every different word is encoded once."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
@@ -209,7 +216,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, held, size = TaskContext.get().partitionId(), 0, [], 0
-        width, end, encoder = np.dtype(kind).itemsize, np.array([end_id], kind).tobytes(), _WordEncoder(vocabulary.value, kind)
+        width, end, encoder = np.dtype(kind).itemsize, np.array([end_id], kind).tobytes(), _word_encoder(vocabulary.value, kind)
 
         def file() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(i for _, i in held), kind)
