@@ -17,9 +17,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plinth.operators.ranking import top_n
+from plinth.operators.ranking import top_n, top_n_per_group
 from plinth.operators.splits import uniform
-from plinth.session import latest_attempt, work_dir, write_attempt
+from plinth.session import latest_attempt, saved, work_dir, write_attempt
 
 # The tuning grid: ranks, iteration counts and regularisation strengths.
 GRID_RANKS = (5, 10, 15)
@@ -51,6 +51,43 @@ def regression_metrics(df: DataFrame, label: str = "rating", prediction: str = "
             .select("mse", F.sqrt("mse").alias("rmse"), "mae"))
 
 
+#: Ratings of one user that one task pairs with the user's others.
+PAIRED = 1000
+
+
+def similar_movies(ratings: DataFrame, n: int = 10, min_common: int = 5) -> DataFrame:
+    """``(movie_id, rank, similar_id, similarity, common_users)``: the ``n`` movies rated most alike.
+
+    The similarity is the cosine of the two movies' ratings over all users; pairs with fewer than
+    ``min_common`` common users are left out. Of a user's ratings of one movie the latest counts.
+
+    Movies with fewer than ``min_common`` users are dropped before ratings are paired.
+    The ratings of very active users are dealt to several tasks, each of which
+    meets all of them, and the products are summed up before they are shuffled.
+    """
+    latest = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating"))["rating"].cast("long").alias("rating"))
+    latest = saved(latest, "latest_ratings")
+    movies = (latest.groupBy("movie_id").agg(F.count(F.lit(1)).alias("users"), F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
+              .where((F.col("users") >= min_common) & (F.col("norm") > 0)).drop("users"))
+    rated = latest.join(movies, "movie_id")
+    parts = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))
+             .select("user_id", F.ceil(F.col("ratings") / PAIRED).cast("int").alias("parts")))
+    rated = saved(rated.join(parts, "user_id"), "rated_movies")
+    part = F.pmod(F.xxhash64("movie_id"), F.col("parts")).cast("int")
+    one = rated.select("user_id", part.alias("part"), F.col("movie_id").alias("a"), F.col("rating").alias("rating_a"), F.col("norm").alias("norm_a"))
+    other = rated.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("movie_id").alias("b"),
+                         F.col("rating").alias("rating_b"), F.col("norm").alias("norm_b"))
+    pairs = (one.join(other, ["user_id", "part"]).where("a < b").groupBy("a", "b")
+             .agg(F.sum(F.col("rating_a") * F.col("rating_b")).alias("product"), F.count(F.lit(1)).alias("common_users"),
+                  F.first("norm_a").alias("norm_a"), F.first("norm_b").alias("norm_b"))
+             .where(F.col("common_users") >= min_common)
+             .withColumn("similarity", F.round(F.col("product") / (F.col("norm_a") * F.col("norm_b")), 6)))
+    both = F.explode(F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("similar_id")),
+                             F.struct(F.col("b").alias("movie_id"), F.col("a").alias("similar_id")))).alias("pair")
+    sides = pairs.select(both, "similarity", "common_users").select("pair.*", "similarity", "common_users")
+    return top_n_per_group(sides, ["movie_id"], [F.col("similarity").desc(), F.col("similar_id").asc()], n)
+
+
 #: Parts into which users and movies are dealt for fitting.
 BLOCKS = 10
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.operators import recommend
-from plinth.session import input_signature, job_dir, latest_attempt, run_dir, write_attempt
+from plinth.session import input_signature, job_dir, latest_attempt, run_dir, saved, write_attempt
 from plinth.sources.ratings import quarantined_ratings, valid_ratings
 from plinth.sources.tables import read_table, table_path
 
@@ -39,6 +39,11 @@ def parse_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return valid_ratings(raw)
 
 
+def similar_movies(spark: SparkSession, folder: str, n: int = 10, min_common: int = 5) -> DataFrame:
+    """For every movie the ``n`` movies that the same users rated most alike; written as a table."""
+    return saved(recommend.similar_movies(_valid(spark, folder), n, min_common), "similar_movies")
+
+
 def rating_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day, the ratings older than one already seen, and how far behind.
 
@@ -209,3 +214,21 @@ FROM (SELECT *, CASE WHEN rated_at < seen THEN epoch_us(seen) - epoch_us(rated_a
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM rating_feed))
 GROUP BY 1
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH r AS (
+  SELECT user_id, movie_id, CAST(rating AS BIGINT) AS rating FROM ratings
+  WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+), m AS (
+  SELECT movie_id, sqrt(SUM(rating * rating)) AS norm FROM r GROUP BY movie_id
+), p AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, SUM(a.rating * b.rating) AS product, COUNT(*) AS common_users
+  FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING COUNT(*) >= 5
+), s AS (
+  SELECT p.movie_id, similar_id, round(product / (least(m.norm, o.norm) * greatest(m.norm, o.norm)), 6) AS similarity, common_users
+  FROM p JOIN m ON m.movie_id = p.movie_id JOIN m o ON o.movie_id = similar_id WHERE m.norm > 0 AND o.norm > 0
+)
+SELECT movie_id, CAST(row_number() OVER w AS INTEGER) AS rank, similar_id, similarity, common_users FROM s
+WINDOW w AS (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) QUALIFY row_number() OVER w <= 10
+"""

@@ -14,7 +14,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -75,6 +75,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), "plinth", job, "run-" + uuid.uuid4().hex[:12])
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work folder and read back: computed once however often it is
+    used, and safe from lost executors."""
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that backs it."""
     jvm = spark.sparkContext._jvm

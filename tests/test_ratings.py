@@ -121,3 +121,11 @@ def test_read_ratings_csv_roundtrip(spark, small_dir, scratch):
     back = read_ratings_csv(spark, f"{scratch}/csv")
     assert [f.dataType.simpleString() for f in back.schema.fields] == ["int", "int", "int"]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+
+
+def test_similar_movies(spark, small_dir, mid_dir, odd_dir, monkeypatch):
+    for folder, paired in ((small_dir, 1000), (mid_dir, 1000), (odd_dir, 1000), (mid_dir, 7)):
+        monkeypatch.setattr(recommend, "PAIRED", paired)  # few ratings a task: active users are split
+        same_as_sql(plans.similar_movies(spark, folder), folder, plans.SIMILAR_MOVIES_SQL, "ratings")
+    none = spark.createDataFrame([], "user_id int, movie_id int, rating int, rated_at timestamp")
+    assert recommend.similar_movies(none).collect() == []
