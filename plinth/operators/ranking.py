@@ -58,3 +58,16 @@ def numbered(df: DataFrame, order: Sequence[Column | str], name: str = "rank", s
         "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     place = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + start
     return placed.join(F.broadcast(ranges), "_range").select(*[F.col(f"`{c}`") for c in df.columns], place.alias(name))
+
+
+def numbered_in_groups(df: DataFrame, group: str, order: Sequence[Column | str], name: str = "rank",
+                       start: int = 1) -> DataFrame:
+    """Add ``name``: each row's place within its ``group`` under ``order``, counted from ``start``.
+
+    All rows are numbered together, so one large group is shared by many tasks; a row's
+    place in its group is then its distance from the group's first row.
+    """
+    placed = numbered(df, [group, *order], "_at")
+    first = placed.groupBy(group).agg(F.min("_at").alias("_first"))
+    return placed.join(first, group).select(*[F.col(f"`{c}`") for c in df.columns],
+                                            (F.col("_at") - F.col("_first") + start).alias(name))

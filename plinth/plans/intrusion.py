@@ -17,12 +17,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plinth.operators import classify, encoding, knn, profile, splits
-from plinth.session import input_signature, job_dir, latest_attempt, run_dir, write_attempt, write_once
+from plinth.operators.ranking import numbered_in_groups
+from plinth.session import input_signature, job_dir, latest_attempt, run_dir, saved, write_attempt, write_once
 from plinth.sources import connections as conn
 from plinth.sources.tables import read_table, table_path
 
 TABLE = "conn_lines"
-CATEGORIES = ("protocol_type", "service", "flag")
+CATEGORY_CODES = {"protocol_type": "protocol_code", "service": "service_code", "flag": "flag_code"}
 FEATURES = ("duration", "protocol_code", "service_code", "flag_code", "src_bytes", "dst_bytes")
 NORMAL_LABEL = "normal."
 TEST_SIZE, SPLIT_SEED = 0.2, 5
@@ -46,25 +47,18 @@ def class_code(label: str = "label") -> F.Column:
     return F.when(F.col(label) == NORMAL_LABEL, F.lit(1)).otherwise(F.lit(0))
 
 
-def encode_features(records: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
-    """``(record_id, six features as doubles, class_code)`` from typed records."""
-    return records.select(
-        "record_id",
-        F.col("duration").cast("double").alias("duration"),
-        encoding.encode("protocol_type", codes["protocol_type"]).alias("protocol_code"),
-        encoding.encode("service", codes["service"]).alias("service_code"),
-        encoding.encode("flag", codes["flag"]).alias("flag_code"),
-        F.col("src_bytes").cast("double").alias("src_bytes"),
-        F.col("dst_bytes").cast("double").alias("dst_bytes"),
-        class_code().cast("int").alias("class_code"),
-    )
+def encode_features(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """``(record_id, six features as doubles)`` from typed records, and ``class_code`` if they have a label."""
+    label = [class_code().cast("int").alias("class_code")] if "label" in records.columns else []
+    return encoding.encode(records, codes, CATEGORY_CODES).select(
+        "record_id", *[F.col(f).cast("double").alias(f) for f in FEATURES], *label)
 
 
 _USED = ("duration", "protocol_type", "service", "flag", "src_bytes", "dst_bytes", "label")
 
 
 def prepared(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SPLIT_SEED
-             ) -> tuple[DataFrame, dict[str, list[str]], str]:
+             ) -> tuple[DataFrame, DataFrame, str]:
     """The encoded valid records with their split, the category codes and the
     folder they are saved in, beside the quarantined lines. Built once per
     input and reused afterwards."""
@@ -75,8 +69,8 @@ def prepared(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, see
         # parse them once.
         records = _records(spark, folder, _USED).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            codes = encoding.category_codes(records, CATEGORIES)
-            encoding.codes_frame(spark, codes).coalesce(1).write.mode("error").parquet(os.path.join(path, "codes"))
+            encoding.category_codes(records, list(CATEGORY_CODES)).write.mode("error").parquet(os.path.join(path, "codes"))
+            codes = spark.read.parquet(os.path.join(path, "codes"))
             split = splits.exact_split(encode_features(records, codes), "record_id", test_size, seed)
             split.write.mode("error").parquet(os.path.join(path, "data"))
         finally:
@@ -85,14 +79,15 @@ def prepared(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, see
         rejected.write.mode("error").parquet(os.path.join(path, "quarantine"))
 
     base = write_once(spark, job_dir(spark, "intrusion_prepared", *key), build)
-    codes = encoding.codes_from_frame(spark.read.parquet(os.path.join(base, "codes")))
+    codes = spark.read.parquet(os.path.join(base, "codes"))
     return spark.read.parquet(os.path.join(base, "data")), codes, base
 
 
 def ingest_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw lines as a typed Parquet table with quarantine and capture list."""
-    paths = conn.ingest(spark, _lines(spark, folder), run_dir(spark, "ingest_connections"))
-    return spark.read.parquet(paths["records"])
+    dest = run_dir(spark, "ingest_connections")
+    conn.ingest(_lines(spark, folder), dest)
+    return conn.landed_records(spark, dest)
 
 
 def connection_field_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,9 +110,8 @@ def connection_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def sorted_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(field, rank, value, count)``: every value of the profiled fields, rarest first."""
-    order = Window.partitionBy("field").orderBy("count", "value")
-    return connection_profile(spark, folder).select(
-        "field", F.row_number().over(order).alias("rank"), "value", "count")
+    ranked = numbered_in_groups(connection_profile(spark, folder), "field", ["count", "value"])
+    return ranked.select("field", F.col("rank").cast("int").alias("rank"), "value", "count")
 
 
 def most_common_labels(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -138,7 +132,7 @@ def binarize_label(spark: SparkSession, folder: str) -> DataFrame:
 def connection_features(spark: SparkSession, folder: str) -> DataFrame:
     """The six encoded features and the class code of every valid record."""
     records = _records(spark, folder, _USED)
-    codes = encoding.category_codes(records, CATEGORIES)
+    codes = saved(encoding.category_codes(records, list(CATEGORY_CODES)), "category_codes")
     return encode_features(records, codes)
 
 
@@ -200,7 +194,7 @@ def pinned_svm(spark: SparkSession, folder: str, pin: str):
         spark.createDataFrame([(base, model_path)], "base string, model string").coalesce(1).write.parquet(path)
 
     chosen = spark.read.parquet(write_once(spark, pin, choose)).first()
-    codes = encoding.codes_from_frame(spark.read.parquet(os.path.join(chosen["base"], "codes")))
+    codes = spark.read.parquet(os.path.join(chosen["base"], "codes"))
     return codes, classify.LinearSVCModel.load(chosen["model"])
 
 

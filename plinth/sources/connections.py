@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Field names of a capture line by position, with their kind
@@ -111,12 +111,44 @@ def capture_files(lines: DataFrame) -> DataFrame:
                  F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes")))
 
 
-def ingest(spark: SparkSession, lines: DataFrame, dest: str) -> dict[str, str]:
-    """Land raw lines: typed records as Parquet, the quarantine, and the list
-    of capture files. Returns the paths written under ``dest``."""
-    parsed = parse_connections(lines)
-    paths = {name: os.path.join(dest, name) for name in ("records", "quarantine", "captures")}
-    valid_connections(parsed).write.mode("error").parquet(paths["records"])
-    quarantined_connections(parsed).write.mode("error").parquet(paths["quarantine"])
-    capture_files(lines).write.mode("error").parquet(paths["captures"])
-    return paths
+def _landed(lines: DataFrame) -> DataFrame:
+    """Each raw line as typed fields or, if invalid, as it is with a reason."""
+    valid = F.col("reason").isNull()
+    typed = [F.when(valid, F.col("fields").getItem(POSITION[n]).cast(_TYPE[k])).alias(n) for n, k in CONNECTION_FIELDS]
+    return parse_connections(lines).select(
+        "record_id", "capture", *typed, F.when(~valid, F.col("line")).alias("line"), "reason",
+        (F.octet_length("line") + 1).alias("bytes"), valid.alias("valid"))
+
+
+_LANDED = "record_id long, capture string, " + ", ".join(f"{n} {_TYPE[k]}" for n, k in CONNECTION_FIELDS) \
+    + ", line string, reason string, bytes int, valid boolean"
+
+
+def ingest(lines: DataFrame, dest: str) -> dict[str, int]:
+    """Land raw lines under ``dest`` and return how many are ``valid`` and ``rejected``.
+
+    Every line is read and parsed once: typed records and rejected lines go to two
+    partitions of one table and are counted on the way. The list of capture files is made from
+    two columns of that table.
+    """
+    counts = Observation("ingest")
+    landed = _landed(lines).observe(counts, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected"))
+    landed.write.mode("error").partitionBy("valid").parquet(os.path.join(dest, "lines"))
+    files = _landed_lines(lines.sparkSession, dest).groupBy("capture").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("bytes"))
+    files.write.mode("error").parquet(os.path.join(dest, "captures"))
+    return counts.get
+
+
+def _landed_lines(spark: SparkSession, dest: str) -> DataFrame:
+    return spark.read.schema(_LANDED).parquet(os.path.join(dest, "lines"))
+
+
+def landed_records(spark: SparkSession, dest: str) -> DataFrame:
+    """The typed records that :func:`ingest` wrote under ``dest``."""
+    return _landed_lines(spark, dest).where("valid").select("record_id", "capture", *FIELD_NAMES)
+
+
+def landed_quarantine(spark: SparkSession, dest: str) -> DataFrame:
+    """``(record_id, line, reason)`` of the lines that :func:`ingest` rejected."""
+    return _landed_lines(spark, dest).where("NOT valid").select("record_id", "line", "reason")

@@ -37,6 +37,16 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
                       F.col("value").alias("line"))
 
 
+def read_capture_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(capture, fields)``: the comma-separated pieces of every line of the capture files.
+
+    The files of a capture lie in the folder ``capture=<name>`` of ``path``. LF, CR LF and a
+    lone CR end a line. Blank lines and empty pieces are kept, and nothing is trimmed.
+    """
+    lines = spark.read.schema("value string, capture string").text(path)
+    return lines.select("capture", F.split("value", ",", -1).alias("fields"))
+
+
 def land_capture_files(spark: SparkSession, path: str, dest: str) -> str:
     """Land capture files as the Parquet table ``<dest>/conn_lines.parquet``
     with columns ``(record_id, capture, line)``, the layout the connection jobs read.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plinth.plans import intrusion
 from plinth.sources import connections as conn
-from plinth.sources.files import describe_fields, land_capture_files, list_files, read_capture_files
+from plinth.sources.files import describe_fields, land_capture_files, list_files, read_capture_files, read_capture_records
 
 
 def write_gzip_captures(spark, folder, dest):
@@ -58,3 +58,12 @@ def test_describe_fields(spark, small_dir):
     desc = describe_fields(recs).collect()
     assert len(desc) == 44 and desc[2].name == "duration" and desc[2].type == "bigint"
     assert desc[-1].name == "label" and desc[-1].type == "string"
+
+
+def test_fields_of_gzip_files_keep_blank_lines_and_empty_pieces(spark, scratch):
+    for name, text in {"a": 'x,"1,,\n\n y ,\r\nlast\rcut\n', "2026-03-01": "only\n"}.items():
+        os.makedirs(f"{scratch}/files/capture={name}")
+        with gzip.open(f"{scratch}/files/capture={name}/lines.gz", "wt", newline="") as file:
+            file.write(text)
+    got = sorted((r.capture, r.fields) for r in read_capture_records(spark, f"{scratch}/files").collect())
+    assert got == [("2026-03-01", ["only"]), ("a", [""]), ("a", [" y ", ""]), ("a", ["cut"]), ("a", ["last"]), ("a", ["x", '"1', "", ""])]

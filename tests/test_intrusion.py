@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators import classify, knn, splits
 from plinth.plans import intrusion
+from plinth.sources import connections as conn
 
 from comparing import same_as_sql
 
@@ -140,3 +141,46 @@ def test_sorted_value_counts(spark):
     from plinth.operators.profile import sorted_value_counts
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("c",), ("a",), ("b",)], "v string")
     assert [tuple(r) for r in sorted_value_counts(df, "v").collect()] == [("c", 1), ("a", 2), ("b", 3)]
+
+
+def test_many_categories_are_coded_in_order(spark):
+    from plinth.operators import encoding
+    values = spark.range(200_000).select(F.concat(F.lit("v"), F.col("id")).alias("a"), F.lit("same").alias("b"))
+    codes = encoding.category_codes(values, ["a", "b"])
+    coded = encoding.encode(values.union(spark.createDataFrame([(None, "new")], "a string, b string")), codes, {"a": "a_code", "b": "b_code"})
+    got = coded.toPandas()
+    assert len(got) == 200_001 and sorted(got["a_code"].dropna()) == list(range(200_000))
+    known = got.dropna().sort_values("a_code")
+    assert known["a"].tolist() == sorted(known["a"]) and set(known["b_code"]) == {0.0}
+    assert got[got["b"] == "new"][["a_code", "b_code"]].isna().all(axis=None)
+
+
+def test_one_large_group_is_numbered_by_several_tasks(spark, scratch, monkeypatch):
+    from plinth.operators import ranking
+    monkeypatch.setattr(ranking, "run_dir", lambda *_: f"{scratch}/numbered")
+    # Without merging small ranges, as with larger data.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(5000).select(F.when(F.col("id") < 4000, "big").otherwise("small").alias("g"), (F.col("id") * 7919 % 5000).alias("v"))
+        got = ranking.numbered_in_groups(rows, "g", ["v"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for group in ("big", "small"):
+        of = sorted((r["rank"], r["v"]) for r in got if r["g"] == group)
+        assert [r for r, _ in of] == list(range(1, len(of) + 1)) and [v for _, v in of] == sorted(v for _, v in of)
+    big = spark.read.parquet(f"{scratch}/numbered").where("g = 'big'")
+    assert big.select(F.shiftright("_place", 33)).distinct().count() > 3
+
+
+def test_landed_lines_are_parsed_once_into_both_outputs(spark, mid_dir, scratch):
+    lines = spark.read.parquet(f"{mid_dir}/conn_lines.parquet")
+    counts = conn.ingest(lines, f"{scratch}/landed")
+    records, rejected = conn.landed_records(spark, f"{scratch}/landed"), conn.landed_quarantine(spark, f"{scratch}/landed")
+    assert counts == {"valid": records.count(), "rejected": rejected.count()} and counts["rejected"] > 0
+    parsed = conn.parse_connections(lines)
+    assert records.exceptAll(conn.valid_connections(parsed)).isEmpty()
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, conn.quarantined_connections(parsed).collect()))
+    files = spark.read.parquet(f"{scratch}/landed/captures")
+    assert sorted(map(tuple, files.collect())) == sorted(map(tuple, conn.capture_files(lines).collect()))
+    assert conn.ingest(lines.limit(0), f"{scratch}/none") == {"valid": 0, "rejected": 0}
+    assert conn.landed_records(spark, f"{scratch}/none").collect() == []

@@ -44,10 +44,10 @@ def test_cluster_assignment_needs_no_join_or_shuffle(spark, small_dir):
     assert "Exchange" not in p and "Join" not in p
 
 
-def test_category_encoding_needs_no_join(spark, small_dir):
+def test_category_encoding_does_not_shuffle_the_records(spark, small_dir):
     p = plan(intrusion.connection_features(spark, small_dir))
-    # a small input may be spread round-robin; nothing is shuffled by key
-    assert "Join" not in p and "hashpartitioning" not in p
+    # a small input may be spread round-robin; the code table goes to every task
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p and "hashpartitioning" not in p
 
 
 def test_no_python_in_counting_jobs(spark, small_dir):
