@@ -10,37 +10,35 @@ with every training row:
    shuffle, so a vector repeated a billion times costs ``k`` rows per task).
    Identical query vectors have identical neighbours, so queries are reduced
    to their distinct vectors and joined back at the end.
-2. **Cells.** Training vectors are cut into cells of about ``cell_size``
-   vectors by approximate quantiles of the feature with the widest spread; a
-   cell that is still too large (many vectors tied on that feature) is cut
-   again by quantiles of the second-widest feature.
-3. **Radius.** Each query vector is compared with its own (sub-)cell, widened
-   until it holds ``k`` training rows; the ``k``-th smallest distance there
-   bounds the true ``k``-th distance from above.
+2. **Cells.** Training vectors are cut into cells by a k-d tree: a cell with over
+   ``cell_size`` different vectors is cut by quantiles of the feature that spreads most
+   in it, again and again. Different vectors always differ somewhere, so every cell
+   gets small enough, whatever values are tied. The tree is kept as one table of cuts for each level.
+3. **Radius.** Each query vector is compared with the training rows of its own
+   cell; the ``k``-th smallest distance there bounds the true one from above. In a
+   cell with too few rows, ``k`` rows of the cell that it was cut from give the bound.
 4. **Exact pass.** Any row within that radius differs by at most the radius
-   along each axis, so the query only visits the cells overlapping
-   ``[p1 - r, p1 + r]`` and, inside them, the sub-cells overlapping
-   ``[p2 - r, p2 + r]``. Each (cell, queries, training rows) group is solved with
+   along each feature, so a query goes down the tree only into cells that its
+   radius reaches. Each (cell, queries, training rows) group is solved with
    NumPy in ``cogroup().applyInPandas`` and keeps a local top-k per query; a
    final ``row_number`` keeps the global top-k.
 
-Work per query is proportional to the training rows near it along the cut
-axis, not to the whole training set.
+Work per query is proportional to the training rows near it, not to the whole
+training set.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plinth.session import work_dir
+from plinth.session import saved
 
 _Q = "_q"  # prefix of the query feature columns inside the operator
 
@@ -144,65 +142,56 @@ def _neighbours_fn(k: int, nf: int, with_label: bool):
     return solve
 
 
-def _with_cell(df: DataFrame, bounds: list[float], source: Column, out: str) -> DataFrame:
-    """Add ``out``: the number of cell boundaries ``<= source`` (0 with no
-    boundaries), found by binary search in the JVM with MLlib's Bucketizer.
-    A NULL source counts as +infinity."""
-    if not bounds:
-        return df.withColumn(out, F.lit(0))
-    tmp = f"{out}_src"
-    staged = df.withColumn(tmp, F.coalesce(source.cast("double"), F.lit(float("inf"))))
-    splits = [float("-inf")] + list(bounds) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{out}_b").transform(staged)
-    return bucketed.withColumn(out, F.col(f"{out}_b").cast("int")).drop(tmp, f"{out}_b")
-
-
-def _home_visits(counts: dict[int, int], n_cells: int, subs: dict[int, int], max_sub: int,
-                 k: int) -> list[tuple[int, int]]:
-    """``(home key, key to visit)`` pairs for the radius pass.
-
-    From its home sub-cell a query widens over the neighbouring sub-cells of
-    the same cell until they hold ``k`` training rows; when the whole cell
-    holds fewer, it widens over neighbouring cells (all their sub-cells)."""
-    def n_sub(c: int) -> int:
-        return subs.get(c, 1)
-
-    def cell_total(c: int) -> int:
-        return sum(counts.get(c * max_sub + s, 0) for s in range(n_sub(c)))
-
-    totals = [cell_total(c) for c in range(n_cells)]
-    out: list[tuple[int, int]] = []
-    for c in range(n_cells):
-        for s in range(n_sub(c)):
-            home = c * max_sub + s
-            if totals[c] >= k:
-                lo = hi = s
-                got = counts.get(home, 0)
-                while got < k:
-                    if lo > 0:
-                        lo -= 1
-                        got += counts.get(c * max_sub + lo, 0)
-                    if got < k and hi < n_sub(c) - 1:
-                        hi += 1
-                        got += counts.get(c * max_sub + hi, 0)
-                out.extend((home, c * max_sub + t) for t in range(lo, hi + 1))
-                continue
-            lo = hi = c
-            got = totals[c]
-            while got < k and (lo > 0 or hi < n_cells - 1):
-                if lo > 0:
-                    lo -= 1
-                    got += totals[lo]
-                if got < k and hi < n_cells - 1:
-                    hi += 1
-                    got += totals[hi]
-            out.extend((home, d * max_sub + t) for d in range(lo, hi + 1) for t in range(n_sub(d)))
-    return out
+#: Cells into which one cell is cut at most.
+FAN = 16
+
+
+def _cuts(points: DataFrame, fcols: Sequence[str], cell_size: int) -> DataFrame:
+    """``(cell, axis, cuts)`` for the cells with too many different vectors.
+
+    A vector belongs to the part numbered by the cuts below its value. All cuts lie below
+    the largest value, so at least two parts get vectors.
+    """
+    quantiles = [i / FAN for i in range(1, FAN)]
+
+    def spread(i: int, f: str) -> list[Column]:
+        return [F.stddev_pop(f).alias(f"spread{i}"), F.max(f).alias(f"top{i}"), F.min(f).alias(f"low{i}"), F.avg(f).alias(f"mean{i}"),
+                F.percentile_approx(f, quantiles, 1000).alias(f"at{i}")]
+
+    stats = (points.where("single").groupBy("cell")
+             .agg(F.count(F.lit(1)).alias("n"), *[c for i, f in enumerate(fcols) for c in spread(i, f)])
+             .where(F.col("n") > cell_size))
+    sides = []
+    for i in range(len(fcols)):
+        cuts = F.array_distinct(F.filter(f"at{i}", lambda c: c < F.col(f"top{i}")))
+        other = F.array(F.when(F.col(f"mean{i}") < F.col(f"top{i}"), F.col(f"mean{i}")).otherwise(F.col(f"low{i}")))
+        sides.append(F.struct((F.col(f"top{i}") > F.col(f"low{i}")).alias("varies"), F.col(f"spread{i}").alias("spread"),
+                              F.lit(i).alias("axis"), F.when(F.size(cuts) > 0, cuts).otherwise(other).alias("cuts")))
+    return stats.select("cell", F.array_max(F.array(*sides)).alias("side")).select("cell", "side.axis", "side.cuts")
+
+
+def _down(rows: DataFrame, cuts: DataFrame, values: Sequence[str], reach: Column | None = None) -> DataFrame:
+    """``rows`` moved from the cells of ``cuts`` to their parts: to one part by value, or to
+    every part within ``reach`` of it. ``parent`` is the cell that a row's cell was cut from."""
+    value = F.get(F.array(*values), F.col("axis"))
+    part = lambda x: F.size(F.filter("cuts", lambda c: c < x))
+    first = F.col("cell") * FAN + 1
+    if reach is None:
+        new = first + part(value)
+    else:
+        # The margin covers the rounding of sums and differences.
+        far = reach + (reach + F.abs(value)) * 1e-12
+        new = F.explode(F.when(F.col("axis").isNull(), F.array("cell")).otherwise(
+            F.transform(F.sequence(part(value - far), part(value + far)), lambda i: first + i)))
+    keep = [c for c in rows.columns if c not in ("cell", "parent")]
+    joined = rows.join(cuts, "cell", "left")
+    cut = F.col("axis").isNotNull()
+    return joined.select(*keep, F.when(cut, F.col("cell")).otherwise(F.col("parent")).alias("parent"),
+                         (F.when(cut, new).otherwise(F.col("cell")) if reach is None else new).alias("cell"))
 
 
 def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int = 5,
-                    train_id: str = "record_id", label: str | None = None,
-                    cell_size: int = 1024, max_cells: int = 4096, max_sub: int = 64) -> DataFrame:
+                    train_id: str = "record_id", label: str | None = None, cell_size: int = 1024) -> DataFrame:
     """Top-k training rows for each **distinct** query feature vector.
 
     Returns the query vector as ``_q0.._qN``, then ``rank``, ``neighbor_id``,
@@ -210,118 +199,67 @@ def nearest_vectors(queries: DataFrame, train: DataFrame, features: Sequence[str
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    nf = len(features)
+    nf, spark = len(features), queries.sparkSession
     fcols = [f"f{i}" for i in range(nf)]
     qcols = _qcols(features)
-    with_label = label is not None
+    labels = ["label"] if label is not None else []
 
-    tsel = [F.col(train_id).cast("long").alias("id")] + [F.col(c).cast("double").alias(f)
-                                                         for c, f in zip(features, fcols)]
-    if with_label:
-        tsel.append(F.col(label).cast("long").alias("label"))
-    trows = train.select(*tsel)
+    trows = train.select(F.col(train_id).cast("long").alias("id"), *[F.col(c).cast("double").alias(f) for c, f in zip(features, fcols)],
+                         *[F.col(label).cast("long").alias("label") for _ in labels])
     per_vector = Window.partitionBy(*fcols).orderBy("id")
-    trows = trows.withColumn("_rn", F.row_number().over(per_vector)).where(F.col("_rn") <= k).drop("_rn")
-
-    qvecs = queries.select(*[F.col(c).cast("double").alias(q) for c, q in zip(features, qcols)]).distinct()
-    work_dir(queries.sparkSession)
-    trows = trows.checkpoint(eager=True)
-
-    # Pick the cut axis and the cell boundaries from the distinct training vectors.
-    tvecs = trows.select(*fcols).distinct()
-    stats = tvecs.agg(F.count(F.lit(1)).alias("n"),
-                      *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(fcols)]).first()
-    n_vec = int(stats["n"])
-    if n_vec == 0:
-        schema = ", ".join([f"{q} double" for q in qcols] + ["rank int", "neighbor_id long", "distance double"]
-                           + (["label long"] if with_label else []))
-        return queries.sparkSession.createDataFrame([], schema)
-    spreads = [float(stats[f"s{i}"] or 0.0) for i in range(nf)]
-    by_spread = [int(i) for i in np.argsort(spreads)[::-1]]
-    a1 = fcols[by_spread[0]]
-    a2 = fcols[by_spread[1]] if nf > 1 else fcols[by_spread[0]]
-    n_cells = int(min(max_cells, max(1, math.ceil(n_vec / cell_size))))
-    bounds: list[float] = []
-    if n_cells > 1:
-        probs = [i / n_cells for i in range(1, n_cells)]
-        qs = tvecs.agg(F.percentile_approx(a1, probs, 10 * n_cells).alias("q")).first()["q"]
-        bounds = sorted(set(float(v) for v in qs))
-    n_cells = len(bounds) + 1
-
-    # Second level: a cell holding many more vectors than cell_size (many
-    # vectors tied on the first axis) is cut again by quantiles of the second
-    # axis. The cut points are one small row per such cell.
-    spark = queries.sparkSession
-    tv1 = _with_cell(tvecs, bounds, F.col(a1), "cell")
-    sizes = {int(r["cell"]): int(r["n"]) for r in tv1.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    big = [c for c, n in sizes.items() if n > cell_size]
-    sub_bounds: dict[int, list[float]] = {}
-    if big and nf > 1:
-        s_max = int(min(max_sub, max(math.ceil(sizes[c] / cell_size) for c in big)))
-        probs = [i / s_max for i in range(1, s_max)]
-        for r in (tv1.where(F.col("cell").isin(big)).groupBy("cell")
-                  .agg(F.percentile_approx(a2, probs, 10 * s_max).alias("q")).collect()):
-            sub_bounds[int(r["cell"])] = sorted(set(float(v) for v in r["q"]))
-    # At most one row per cell and max_sub values per row: safe to broadcast.
-    sub_table = F.broadcast(spark.createDataFrame([(c, b) for c, b in sub_bounds.items()],
-                                                  "cell int, _sb array<double>"))
-    empty = F.array().cast("array<double>")
-
-    def sub_of(x: Column) -> Column:
-        return F.size(F.filter(F.coalesce(F.col("_sb"), empty), lambda b: b <= x))
-
-    def key_of(cell: Column, sub: Column) -> Column:
-        # Both sides of the cogroup must hash the same type.
-        return (cell.cast("long") * F.lit(max_sub) + sub).cast("long")
-
-    # Materialise the cell table once: it feeds the counts and both passes.
-    tcells = (_with_cell(trows, bounds, F.col(a1), "cell").join(sub_table, "cell", "left")
-              .withColumn("key", key_of(F.col("cell"), sub_of(F.col(a2)))).drop("_sb", "cell")
-              .checkpoint(eager=True))
-    counts = {int(r["key"]): int(r["n"]) for r in
-              tcells.groupBy("key").agg(F.count(F.lit(1)).alias("n")).collect()}
-    visits = _home_visits(counts, n_cells, {c: len(b) + 1 for c, b in sub_bounds.items()}, max_sub, k)
-    visit_table = F.broadcast(spark.createDataFrame(visits, "_home long, key long"))
-
-    # Radius: k-th smallest distance among the training rows near the home cell.
-    q1, q2 = F.col(qcols[fcols.index(a1)]), F.col(qcols[fcols.index(a2)])
-    qhome = (_with_cell(qvecs, bounds, q1, "cell").join(sub_table, "cell", "left")
-             .withColumn("_home", key_of(F.col("cell"), sub_of(q2)).cast("long")).drop("_sb", "cell"))
-    qa = qhome.join(visit_table, "_home").select(*qcols, "key")
+    at_root = [F.lit(0).cast("long").alias("cell"), F.lit(None).cast("long").alias("parent")]
+    points = (trows.withColumn("_rn", F.row_number().over(per_vector)).where(F.col("_rn") <= k)
+              .select("*", (F.col("_rn") == 1).alias("single"), *at_root).drop("_rn"))
+    points = saved(points, "knn_points")
+    qvecs = saved(queries.select(*[F.col(c).cast("double").alias(q) for c, q in zip(features, qcols)]).distinct(), "knn_queries")
+
+    tree, some = [], None
+    while True:
+        cuts = saved(_cuts(points, fcols, cell_size), "knn_cuts")
+        if cuts.isEmpty():
+            break
+        # A few rows of every cell that is cut, for queries whose own cell has too few.
+        first = F.row_number().over(Window.partitionBy("cell").orderBy("id"))
+        few = (points.join(cuts.select("cell"), "cell", "left_semi").withColumn("_rn", first).where(F.col("_rn") <= k)
+               .select(F.col("cell").alias("parent"), *fcols))
+        some = few if some is None else some.union(few)
+        points = saved(_down(points, cuts, fcols), "knn_points")
+        tree.append(cuts)
+
     # The per-cell solves are CPU-bound but small in bytes: fix the number of
     # tasks explicitly so adaptive execution does not merge them into one.
-    parts = max(1, min(len(counts), 4 * spark.sparkContext.defaultParallelism))
-    qa = qa.repartition(parts, "key")
-    tparts = tcells.repartition(parts, "key")
-    radius_schema = T.StructType([T.StructField(q, T.DoubleType()) for q in qcols]
-                                 + [T.StructField("d", T.DoubleType())])
-    local = (qa.groupBy("key").cogroup(tparts.groupBy("key"))
-             .applyInPandas(_radius_fn(k, nf), radius_schema))
-    radius = (local.groupBy(*qcols)
-              .agg(F.try_element_at(F.array_sort(F.collect_list("d")), F.lit(k)).alias("_r")))
-
-    # Exact pass: every cell whose range on the first axis, and sub-cell whose
-    # range on the second axis, overlaps the query's radius.
-    qr = qvecs.join(radius, qcols, "left")
-    r = F.col("_r")
-    # Without a radius (fewer than k training rows in all) every cell is visited.
-    qr = _with_cell(qr, bounds, F.coalesce(q1 - r, F.lit(float("-inf"))), "_first")
-    qr = _with_cell(qr, bounds, q1 + r, "_last")
-    qc = (qr.select(*qcols, "_r", F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("cell"))
-          .join(sub_table, "cell", "left"))
-    sub_first = F.when(r.isNull(), F.lit(0)).otherwise(sub_of(q2 - r))
-    sub_last = F.when(r.isNull(), F.size(F.coalesce(F.col("_sb"), empty))).otherwise(sub_of(q2 + r))
-    qb = (qc.select(*qcols, F.col("cell"), F.explode(F.sequence(sub_first, sub_last)).alias("_sub"))
-          .select(*qcols, key_of(F.col("cell"), F.col("_sub")).cast("long").alias("key"))
-          .repartition(parts, "key"))
+    n_cells = points.select("cell").distinct().count()
+    parts = max(1, min(n_cells, 4 * spark.sparkContext.defaultParallelism))
+    cells = points.drop("parent", "single").repartition(parts, "cell")
+
+    homes = qvecs.select("*", *at_root)
+    for cuts in tree:
+        homes = _down(homes, cuts, qcols)
+    homes = saved(homes, "knn_homes")
+    radius_schema = T.StructType([T.StructField(q, T.DoubleType()) for q in qcols] + [T.StructField("d", T.DoubleType())])
+    near = (homes.select(*qcols, "cell").repartition(parts, "cell").groupBy("cell").cogroup(cells.groupBy("cell"))
+            .applyInPandas(_radius_fn(k, nf), radius_schema))
+    if some is not None:
+        small = points.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < k)
+        square = lambda q, f: (F.col(q) - F.col(f)) * (F.col(q) - F.col(f))
+        near_parent = (homes.join(small, "cell", "left_semi").join(some, "parent")
+                       .select(*qcols, F.sqrt(reduce(Column.__add__, map(square, qcols, fcols))).alias("d")))
+        # Bounds must not count a row twice, so the queries of such cells use the parent's rows alone.
+        near = near.join(near_parent.select(*qcols).distinct(), qcols, "left_anti").union(near_parent)
+    # The k-th smallest distance; without k training rows in all there is one cell, and no radius is needed.
+    radius = near.groupBy(*qcols).agg(F.try_element_at(F.array_sort(F.collect_list("d")), F.lit(k)).alias("_r"))
+
+    visits = saved(qvecs.join(radius, qcols, "left"), "knn_radius").select("*", *at_root)
+    for cuts in tree:
+        visits = _down(visits, cuts, qcols, F.col("_r"))
     out_fields = ([T.StructField(q, T.DoubleType()) for q in qcols]
                   + [T.StructField("neighbor_id", T.LongType()), T.StructField("distance", T.DoubleType())]
-                  + ([T.StructField("label", T.LongType())] if with_label else []))
-    cand = (qb.groupBy("key").cogroup(tparts.groupBy("key"))
-            .applyInPandas(_neighbours_fn(k, nf, with_label), T.StructType(out_fields)))
+                  + [T.StructField(c, T.LongType()) for c in labels])
+    cand = (visits.select(*qcols, "cell").repartition(parts, "cell").groupBy("cell").cogroup(cells.groupBy("cell"))
+            .applyInPandas(_neighbours_fn(k, nf, bool(labels)), T.StructType(out_fields)))
     best = Window.partitionBy(*qcols).orderBy("distance", "neighbor_id")
     ranked = cand.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select(*qcols, "rank", "neighbor_id", "distance", *(["label"] if with_label else []))
+    return ranked.select(*qcols, "rank", "neighbor_id", "distance", *labels)
 
 
 #: Tasks over which the queries that share one vector are dealt in the last join.

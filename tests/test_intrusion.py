@@ -129,7 +129,7 @@ def test_knn_with_heavy_ties_on_the_cut_axis(spark):
     qdf = spark.createDataFrame([(i, *f) for i, f in queries], "record_id long, a double, b double, c double")
     want = brute_knn(train, queries, 5)
     got = {}
-    for r in knn.knn_join(qdf, tdf, ["a", "b", "c"], 5, cell_size=16, max_sub=8).collect():
+    for r in knn.knn_join(qdf, tdf, ["a", "b", "c"], 5, cell_size=16).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.neighbor_id, r.distance))
     assert set(got) == set(want)
     for q, rows in got.items():
@@ -184,3 +184,22 @@ def test_landed_lines_are_parsed_once_into_both_outputs(spark, mid_dir, scratch)
     assert sorted(map(tuple, files.collect())) == sorted(map(tuple, conn.capture_files(lines).collect()))
     assert conn.ingest(lines.limit(0), f"{scratch}/none") == {"valid": 0, "rejected": 0}
     assert conn.landed_records(spark, f"{scratch}/none").collect() == []
+
+
+def test_cells_stay_small_whatever_is_tied(spark, monkeypatch):
+    # The two widest features have few values; one of them is nearly always the largest.
+    rng = np.random.default_rng(4)
+    def row(i):
+        return (i, [1000.0 if i % 50 else -float(i), 700.0 * (i % 3 == 0), float(rng.integers(0, 50)), float(rng.integers(0, 9))])
+    train, queries = [row(i) for i in range(1500)], [(10_000 + i, row(i)[1]) for i in range(150)]
+    schema = "record_id long, a double, b double, c double, d double"
+    points, write = [], knn.saved
+    monkeypatch.setattr(knn, "saved", lambda df, name: points.append((name, write(df, name))) or points[-1][1])
+    near = knn.knn_join(spark.createDataFrame([(i, *f) for i, f in queries], schema),
+                        spark.createDataFrame([(i, *f) for i, f in train], schema), list("abcd"), 5, cell_size=20)
+    want, got = brute_knn(train, queries, 5), {}
+    for r in near.collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.neighbor_id))
+    assert {q: [i for _, i in sorted(rows)] for q, rows in got.items()} == {q: [i for i, _ in rows] for q, rows in want.items()}
+    cells = [df for name, df in points if name == "knn_points"][-1].where("single").groupBy("cell").count()
+    assert cells.count() > 50 and cells.agg(F.max("count")).first()[0] <= 20
