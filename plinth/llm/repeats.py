@@ -243,20 +243,18 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     shared = saved(cut.join(anchors, "anchor"), "repeated-pieces")
     kinds = saved(shared.filter("mixed").groupBy(*keys).agg(
         F.count("*").alias("times"), F.min(F.struct("row", "start", "n", "lead")).alias("at")), "distinct-pieces")
-    unsure = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("times")).filter("times = 1")
-    crowded = saved(unsure.filter(F.col("kinds") > GROUP).select("anchor"), "crowded-anchors")
-
-    def cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-        return texts.join(wanted.select(*keys, "at.*"), "row").select(
-            F.col("anchor").alias("group"), *keys, "lead", F.lit(0).cast("long").alias("skip"), F.substring(
-                F.col("text").cast("binary"), F.col("start").cast("int") + 1,
-                (F.col("n") + LENGTH - 1).cast("int")).alias("data"))
-
-    found = _searched(cut_out(texts.dropDuplicates(["row"]), kinds.join(crowded, "anchor", "left_anti").join(
-        unsure.select("anchor"), "anchor", "left_semi")))
+    unsure = (kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("times"))
+              .filter("times = 1").select("anchor", (F.col("kinds") > GROUP).alias("crowded")))
+    # The texts are shuffled once, for the pieces of all groups.
+    data = saved(texts.dropDuplicates(["row"]).join(
+        kinds.join(unsure, "anchor").select(*keys, "crowded", "at.*"), "row").select(
+        F.col("anchor").alias("group"), *keys, "crowded", "lead", F.lit(0).cast("long").alias("skip"), F.substring(
+            F.col("text").cast("binary"), F.col("start").cast("int") + 1,
+            (F.col("n") + LENGTH - 1).cast("int")).alias("data")), "piece-texts")
+    found = _searched(data.filter("not crowded").drop("crowded"))
+    crowded = data.filter("crowded").drop("crowded")
     if not crowded.isEmpty():
-        many = saved(kinds.join(crowded, "anchor"), "crowded-places")
-        found = found.union(_split_search(saved(cut_out(texts, many).dropDuplicates(keys), "crowded-pieces")))
+        found = found.union(_split_search(crowded))
 
     def whole(n: str) -> Column:
         return F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col(n) + LENGTH - 1).alias("end")))
