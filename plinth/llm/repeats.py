@@ -212,6 +212,7 @@ def _split_search(data: DataFrame) -> DataFrame:
     runs = data.select(*keys, "lead", "data", F.explode(F.sequence(
         F.floor(least / PLACES), F.floor(F.col("lead") / PLACES))).alias("run")).select(
         *keys, "run", F.xxhash64("anchor", "run", part(F.col("run") * PLACES, F.lit(LENGTH - PLACES + 1))).alias("group"))
+    runs = saved(runs, "piece-runs")
     sizes = saved(runs.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1"), "group-sizes")
     runs = saved(runs.join(sizes, "group"), "grouped-pieces")
     low = F.greatest(least, F.col("run") * PLACES)
