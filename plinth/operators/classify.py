@@ -28,8 +28,8 @@ def fit_linear_svc(train: DataFrame, features: Sequence[str], label: str, C: flo
     mean) but shrinks inputs with many repeated records. Spark's quasi-Newton
     solver can end on a worse point than one it visited on this non-smooth
     loss, so when the last objective is not the lowest the model is refitted
-    to the iteration with the lowest objective (the solver is deterministic on
-    the same cached input).
+    to the iteration with the lowest objective, which may be the start without any
+    weights (the solver is deterministic on the same cached input).
     """
     cols = [F.col(c).cast("double").alias(c) for c in features]
     grouped = (train.select(*cols, F.col(label).cast("double").alias("_label"))
@@ -50,7 +50,7 @@ def fit_linear_svc(train: DataFrame, features: Sequence[str], label: str, C: flo
         model = svc.fit(assembled)
         history = list(model.summary().objectiveHistory)
         best = min(range(len(history)), key=lambda i: history[i])
-        if 0 < best < len(history) - 1:
+        if best < len(history) - 1:
             model = svc.copy({svc.maxIter: best}).fit(assembled)
         return model
     finally:

@@ -203,3 +203,12 @@ def test_cells_stay_small_whatever_is_tied(spark, monkeypatch):
     assert {q: [i for _, i in sorted(rows)] for q, rows in got.items()} == {q: [i for i, _ in rows] for q, rows in want.items()}
     cells = [df for name, df in points if name == "knn_points"][-1].where("single").groupBy("cell").count()
     assert cells.count() > 50 and cells.agg(F.max("count")).first()[0] <= 20
+
+
+def test_svm_keeps_the_start_if_nothing_was_better(spark, monkeypatch):
+    from types import SimpleNamespace
+    # A history as the solver leaves it when every step made things worse.
+    monkeypatch.setattr(classify.LinearSVCModel, "summary", lambda _: SimpleNamespace(objectiveHistory=[0.4, 0.9, 0.7]))
+    rows = spark.createDataFrame([(float(i), int(i > 5)) for i in range(12)], "x double, y int")
+    model = classify.fit_linear_svc(rows, ["x"], "y")
+    assert model.coefficients.toArray().tolist() == [0.0] and model.intercept == 0.0
