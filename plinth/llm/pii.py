@@ -6,6 +6,8 @@ time ("phone:", "account") is a lexical pattern, and other identifier-like token
 it are taken for personal data too. How far a pattern is trusted depends on the values
 next to it, and the other way round, so both are scored in turns over the graph of
 patterns and values. A pattern can also be trusted for values that only others found.
+Words that hardly ever stand anywhere but before mixed letters and digits, with other ones
+each time (``token = "..."``), name identifiers by themselves: these are seeds too.
 
 Everything runs as DataFrame expressions. Only the tokens of interest, not the texts,
 are joined or shuffled.
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from plinth.llm.common import saved
 
 KINDS = ("email", "ip", "card", "phone")
+#: Kind of the values that only a naming word marks.
+NAMED = "identifier"
 _LOCAL = "A-Za-z0-9._%+-"
 _LABEL = "[A-Za-z0-9-]"
 #: The patterns start where an earlier start could not match, which keeps long runs linear.
@@ -30,15 +34,17 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Tokens of 6 to 64 letters, digits, underscores and hyphens with an early digit.
-IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,20}[0-9])[A-Za-z0-9_-]{6,64}+(?![A-Za-z0-9_-])"
-#: Characters of the words next to a value, and how far from it such a word is looked for.
+#: Tokens of at least 6 letters, digits, underscores and hyphens with an early digit.
+IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,20}[0-9])[A-Za-z0-9_-]{6,}+"
+#: Characters of the words next to a value, and within how many characters such a word stands.
 NAME, NEAR = r"\p{L}\p{N}_", 40
 #: Matches whose places are summed up together.
 PART = 256
 #: Scoring ends after so many rounds without a new reliable pattern; trust and number of
 #: different values that make a pattern reliable.
 ROUNDS, TRUST, VALUES = 3, 0.5, 5
+#: Share of a naming word's occurrences that stand before identifiers.
+NAMING = 0.9
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
@@ -51,12 +57,12 @@ def find(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``array<struct<start, end, value, left, right>>``.
 
     Places count code points; ``end`` is exclusive. ``left`` and ``right`` are the nearest
-    characters around a match, up to the matches next to it. Places are summed up in
-    parts, so texts with very many matches take linear time.
+    characters around a match, up to the matches next to it, where they end in a space.
+    Places are summed up in parts, so texts with very many matches take linear time.
     """
     gaps = _once(F.split(text, pattern, -1), lambda g: F.zip_with(
         g, F.slice(g, F.lit(2), F.size(g)), lambda gap, after: F.struct(
-            gap.alias("gap"), F.substring(after, 1, NEAR).alias("right"))))
+            gap.alias("gap"), F.substring(F.concat(after, F.lit(" ")), 1, NEAR + 1).alias("right"))))
     pairs = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda g, value: F.struct(
         g["gap"].alias("gap"), g["right"].alias("right"), value.alias("value")))
     empty = F.array().cast("array<struct<start:int,end:int,value:string,left:string,right:string>>")
@@ -64,7 +70,7 @@ def find(text: Column, pattern: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        left = F.substring(pair["gap"], -NEAR, NEAR)
+        left = F.substring(F.concat(F.lit(" "), pair["gap"]), -NEAR - 1, NEAR + 1)
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
             start.alias("start"), end.alias("end"), pair["value"].alias("value"), left.alias("left"),
             pair["right"].alias("right")))).alias("found"))
@@ -85,9 +91,12 @@ def find(text: Column, pattern: str) -> Column:
 
 
 def _patterns(match: Column) -> Column:
-    """The words next to a match in lower case, whatever punctuation is between: ``<before`` and ``>after``."""
-    before = F.regexp_extract(match["left"], rf"([{NAME}]++)[^{NAME}]*+$", 1)
-    after = F.regexp_extract(match["right"], rf"^[^{NAME}]*+([{NAME}]++)", 1)
+    """The words next to a match in lower case, whatever punctuation is between: ``<before`` and ``>after``.
+
+    Words that are not wholly within ``NEAR`` characters do not count.
+    """
+    before = F.regexp_extract(match["left"], rf"[^{NAME}]([{NAME}]++)[^{NAME}]*+$", 1)
+    after = F.regexp_extract(match["right"], rf"^[^{NAME}]*+([{NAME}]++)[^{NAME}]", 1)
     return F.filter(F.array(F.concat(F.lit("<"), F.lower(before)), F.concat(F.lit(">"), F.lower(after))),
                     lambda p: F.length(p) > 1)
 
@@ -133,8 +142,9 @@ def reliable_patterns(marked: DataFrame, texts: DataFrame) -> DataFrame:
 
     A pattern's trust is the summed score of the values next to it, divided by how
     often the word occurs in ``texts`` at all. A seed scores 1, another value as much
-    as its most trusted pattern, whose kind it takes. Words that stand elsewhere too
-    often to become reliable are left out. Frequent words are counted before the shuffle.
+    as its most trusted pattern, whose kind it takes. Values after naming words are seeds
+    of the kind ``NAMED``. Words that stand elsewhere too often to become reliable are
+    left out. Frequent words are counted before the shuffle.
     """
     seeds = marked.select(F.explode("seeds").alias("s")).select("s.patterns", "s.value", "s.rank")
     others = marked.select(F.explode("others").alias("s")).select(
@@ -150,6 +160,12 @@ def reliable_patterns(marked: DataFrame, texts: DataFrame) -> DataFrame:
                    .select("pattern", "times"), "context-words")
     graph = saved(edges.drop("rank").join(useful, "pattern").join(
         edges.groupBy("value").agg(F.min("rank").alias("seed")), "value"), "context-graph")
+    unseen = graph.filter(F.col("seed").isNull() & F.col("pattern").startswith("<") & F.col("value").rlike("[A-Za-z]"))
+    naming = unseen.groupBy("pattern").agg(F.count("*").alias("values"), (F.sum("n") / F.max("times")).alias("share")).filter(
+        (F.col("values") >= VALUES) & (F.col("share") >= NAMING))
+    named = unseen.join(naming, "pattern", "left_semi").select("value", F.lit(len(KINDS)).alias("named")).distinct()
+    graph = saved(graph.join(named, "value", "left").withColumn("seed", F.coalesce("seed", "named")).drop("named"),
+                  "context-seeds")
 
     scores = graph.filter("seed is not null").select("value", F.lit(1.0).alias("score"), F.col("seed").alias("rank")).distinct()
     reliable = quiet = 0
@@ -188,7 +204,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
             t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"),
             _patterns(t).alias("patterns"))).alias("others")), "personal-data")
     patterns = saved(reliable_patterns(marked, texts), "reliable-patterns")
-    kinds = F.array(*[F.lit(k) for k in KINDS])
+    kinds = F.array(*[F.lit(k) for k in (*KINDS, NAMED)])
     found = (marked.select("row", F.explode("others").alias("o"))
              .select("row", "o.start", "o.end", F.explode("o.patterns").alias("pattern")).join(patterns, "pattern")
              .groupBy("row", "start", "end").agg(F.max_by("rank", F.struct("trust", -F.col("rank"))).alias("rank"))

@@ -212,6 +212,36 @@ def test_patterns_are_learnt_from_values_that_other_patterns_found(spark):
     assert context_values(spark, texts) == {f"AB-77881{i}" for i in range(6)} | {"ZZ-900001"}
 
 
+def test_words_that_only_name_identifiers_are_found_without_seeds(spark):
+    # Made-up secrets. "token" only stands before them; "the" and "room" stand before numbers, or elsewhere too.
+    secrets = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(8)] + ["a1" * 40]
+    texts = [f'so token = "{s}" was the {100_000 + i} in room {200_000 + i}' for i, s in enumerate(secrets)]
+    texts += [f"part K{i}-20345 of a part" for i in range(8)]
+    # The word before these is too long to stand within reach as a whole; its end is no word of its own.
+    texts += ["x" * 50 + f"id Q{i}-30345" for i in range(8)]
+    assert context_values(spark, texts) == set(secrets)
+
+
+def plain_spans(text):
+    """Personal data by form, found with plain Python patterns."""
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    forms = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(p) <= 255 for p in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m, d: 14 <= len(d) <= 19 and luhn(d)),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 10 <= len(d) <= 15)}
+    return sorted((m.start(), rank, kind, m.end()) for rank, (kind, (form, valid)) in enumerate(forms.items())
+                  for m in re.finditer(form, text or "") if valid(m[0], re.sub("[^0-9]", "", m[0])))
+
+
+def test_personal_data_by_form_matches_plain_patterns(spark, odd_dir):
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "text")
+    made = ["1.2.3.4.5.6.7.8", "a@b.c@d.e", "+1-2-3 4567890123 +12", "4111 1111 1111 1111-4111111111111111", "é a@b.c 😀 9.9.9.9"]
+    docs = docs.union(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(made)], docs.schema))
+    want = Counter((r["doc_id"], tuple(plain_spans(r["text"]))) for r in docs.collect())
+    got = Counter((r["doc_id"], tuple(map(tuple, r["base"]))) for r in pii.personal_data(docs).collect())
+    assert got == want
+
+
 def test_rule_statistics(spark):
     text = "a b c d e f g h\nx #\na b c d e f g h\nx #\n\n"
     row = spark.createDataFrame([(text,)], "text string").select(quality.rule_statistics(F.col("text")).alias("s")).first()["s"]
