@@ -173,8 +173,9 @@ def learn(docs: DataFrame) -> Model:
     """Learn one model per value of ``lang`` from a bounded sample of ``docs``.
 
     About ``SAMPLE`` documents of each language are drawn by a hash of their ids.
-    Spark counts their n-grams; only the counts, whose number the sample bounds,
-    reach the driver. A fifth of the sample sets the limits for rejection instead.
+    Spark counts their n-grams, none of which spans two texts; only the counts, whose
+    number the sample bounds, reach the driver. Repeated rows count as often as they
+    occur. A fifth of the sample sets the limits for rejection instead.
     """
     spark = docs.sparkSession
     known = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
@@ -190,18 +191,19 @@ def learn(docs: DataFrame) -> Model:
     def count(batches):
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
-                codes = np.concatenate([np.zeros(0, np.uint32), *map(characters, texts)]).astype(np.int64)
-                if not len(codes):
+                parts = [np.concatenate([[32] * (ORDER - 1), characters(t)]).astype(np.int64) for t in texts]
+                inside = np.concatenate([np.arange(len(p)) >= ORDER - 1 for p in parts])[ORDER - 1:]
+                if not inside.any():
                     continue
-                grams = np.lib.stride_tricks.sliding_window_view(np.concatenate([[32] * (ORDER - 1), codes]), ORDER)
+                grams = np.lib.stride_tricks.sliding_window_view(np.concatenate(parts), ORDER)[inside]
                 packed = np.column_stack([(grams[:, 0] << 42) | (grams[:, 1] << 21) | grams[:, 2], grams[:, 3]])
                 order = np.lexsort(packed.T)
-                new = np.flatnonzero(np.concatenate([[True], (np.diff(packed[order], axis=0) != 0).any(1)]))[:len(codes)]
+                new = np.flatnonzero(np.concatenate([[True], (np.diff(packed[order], axis=0) != 0).any(1)]))
                 yield pd.DataFrame({"lang": name, "a": packed[order[new], 0], "b": packed[order[new], 1],
-                                    "n": np.diff(np.append(new, len(codes)))})
+                                    "n": np.diff(np.append(new, len(grams)))})
 
     counts = (drawn.filter(~probe).select("lang", "text").mapInPandas(count, "lang string, a long, b long, n long")
-              .groupBy("lang", "a", "b").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("lang", "a", "b").agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "a", "b"]))
     low = (1 << 21) - 1
     a, b = counts["a"].to_numpy(), counts["b"].to_numpy()
     codes = np.column_stack([a >> 42, (a >> 21) & low, a & low, b])
@@ -228,7 +230,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     ``lang_pred`` is a learned language, or ``und`` with score 0 if the text is NULL
     or has no letter, or if no language was learned. ``score`` is the share of the
     language in the likelihoods of a stretch of the text. ``rejected`` marks texts
-    that need more bits a character than known texts of that language.
+    that need more bits a character than known texts of that language. Of languages that
+    need equally many bits, the first in order is taken. Repeated rows are all returned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -279,3 +279,37 @@ def test_copies_of_a_page_keep_their_own_lines(spark):
     docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     left = Counter(r["text"] for r in lines.drop_boilerplate(docs).collect())
     assert left == Counter([f"own {i}" for i in range(20)] + ["first line\nsecond line"] * 10)
+
+
+def test_near_copies_of_a_page_keep_the_lines_they_share(spark):
+    # Each near copy has one line of its own, at a different place; half of them come from one more text.
+    texts = [f"menu\nthe only line of page {i}" for i in range(70)]
+    for i in range(60):
+        page = [f"shared line {k} of text {i % 2}" for k in range(6)]
+        page[i // 2 % 6] = f"changed line of copy {i}"
+        texts.append("\n".join(["menu", *page]))
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    left = Counter(r["text"] for r in lines.drop_boilerplate(docs).collect())
+    assert left == Counter(t.removeprefix("menu\n") for t in texts)
+
+
+def test_lines_left_match_plain_counting(spark):
+    rng = np.random.default_rng(4)
+    common, rows = [f"common {k}" for k in range(8)], []
+    for i in range(300):
+        own = [f"line {k} that only page {i} has, long enough to be most of it" for k in range(4)]
+        page = own + [c for k, c in enumerate(common) if rng.random() < 0.02 * (k + 1)] + [""]
+        rows.append((i, "\n".join(rng.permutation(page)), [None, "a", "a", "b"][i % 4]))
+    pages = Counter(source for *_, source in rows)
+    seen = Counter((source, line) for _, text, source in rows for line in set(text.split("\n")) - {""})
+    stays = lambda source, line: seen[source, line] < lines.MIN_PAGES or seen[source, line] <= lines.RATIO * pages[source]
+    want = {i: "\n".join(x for x in text.split("\n") if stays(source, x)) for i, text, source in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["row"]["doc_id"]: r["text"] for r in lines.drop_boilerplate(docs).collect()} == want
+
+
+def test_language_models_do_not_depend_on_partitions(spark, odd_dir):
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
+    some = docs.filter("doc_id % 10 = 0")
+    scores = [sorted(map(repr, language.identify(some, language.learn(docs.repartition(n))).collect())) for n in (1, 7)]
+    assert scores[0] == scores[1]
