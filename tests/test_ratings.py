@@ -129,3 +129,15 @@ def test_similar_movies(spark, small_dir, mid_dir, odd_dir, monkeypatch):
         same_as_sql(plans.similar_movies(spark, folder), folder, plans.SIMILAR_MOVIES_SQL, "ratings")
     none = spark.createDataFrame([], "user_id int, movie_id int, rating int, rated_at timestamp")
     assert recommend.similar_movies(none).collect() == []
+
+
+def test_tuning_sends_factors_to_few_parts(spark, monkeypatch, scratch):
+    real, made = recommend.als, []
+    monkeypatch.setattr(recommend, "als", lambda *a: made.append(real(*a)) or made[-1])
+    ratings = spark.range(900).selectExpr("int(id % 30) AS user_id", "int(id / 30) AS movie_id", "int(id * 7 % 5) AS rating",
+                                          "timestamp_seconds(id) AS rated_at")
+    assert recommend.tune(ratings, [(2, 1, 0.1)], f"{scratch}/few").count() == 1
+    monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 100)  # large inputs get more parts
+    assert recommend.tune(ratings, [(2, 1, 0.1)], f"{scratch}/many").count() == 1
+    parts = [(m.getNumUserBlocks(), m.getNumItemBlocks()) for m in made]
+    assert parts[0] == (2, 2) and min(parts[1]) > 5
