@@ -52,8 +52,10 @@ def regression_metrics(df: DataFrame, label: str = "rating", prediction: str = "
             .select("mse", F.sqrt("mse").alias("rmse"), "mae"))
 
 
-#: Ratings of one user that one task pairs with the user's others.
-PAIRED = 1000
+#: Users of one movie that one task pairs with their other movies; more are shared by several tasks.
+PAIRED = 200_000
+#: Pairs of movies that one task counts, repeats included.
+PAIRS_PER_TASK = 10_000_000
 
 
 def similar_movies(ratings: DataFrame, n: int = 10, min_common: int = 5) -> DataFrame:
@@ -63,25 +65,37 @@ def similar_movies(ratings: DataFrame, n: int = 10, min_common: int = 5) -> Data
     ``min_common`` common users are left out. Of a user's ratings of one movie the latest counts.
 
     Movies with fewer than ``min_common`` users are dropped before ratings are paired.
-    The ratings of very active users are dealt to several tasks, each of which
-    meets all of them, and the products are summed up before they are shuffled.
+    Movies are dealt to blocks. A block gets the lists of the users who rated one of its movies and
+    pairs and counts them in place, so that lists are shuffled and not their many more pairs.
     """
     latest = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating"))["rating"].cast("long").alias("rating"))
     latest = saved(latest, "latest_ratings")
     movies = (latest.groupBy("movie_id").agg(F.count(F.lit(1)).alias("users"), F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
-              .where((F.col("users") >= min_common) & (F.col("norm") > 0)).drop("users"))
-    rated = latest.join(movies, "movie_id")
-    parts = (rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))
-             .select("user_id", F.ceil(F.col("ratings") / PAIRED).cast("int").alias("parts")))
-    rated = saved(rated.join(parts, "user_id"), "rated_movies")
-    part = F.pmod(F.xxhash64("movie_id"), F.col("parts")).cast("int")
-    one = rated.select("user_id", part.alias("part"), F.col("movie_id").alias("a"), F.col("rating").alias("rating_a"), F.col("norm").alias("norm_a"))
-    other = rated.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("movie_id").alias("b"),
-                         F.col("rating").alias("rating_b"), F.col("norm").alias("norm_b"))
-    pairs = (one.join(other, ["user_id", "part"]).where("a < b").groupBy("a", "b")
-             .agg(F.sum(F.col("rating_a") * F.col("rating_b")).alias("product"), F.count(F.lit(1)).alias("common_users"),
-                  F.first("norm_a").alias("norm_a"), F.first("norm_b").alias("norm_b"))
+              .where((F.col("users") >= min_common) & (F.col("norm") > 0)))
+    movies = saved(movies.withColumn("parts", F.ceil(F.col("users") / PAIRED)).drop("users"), "rated_movies")
+    rated = saved(latest.join(movies, "movie_id").repartition("user_id"), "paired_ratings")
+    pairs = rated.groupBy("user_id").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
+
+    part = F.pmod(F.xxhash64("user_id"), F.col("parts"))
+    by_user = rated.withColumn("block", F.pmod(F.xxhash64("movie_id", part), F.lit(blocks)).cast("int")).repartition("user_id")
+    own = by_user.groupBy("user_id", "block").agg(
+        F.min("movie_id").alias("first"),
+        F.collect_list(F.struct(F.col("movie_id").alias("a"), F.col("rating").alias("rating_a"), F.col("norm").alias("norm_a"),
+                                (F.col("parts") > 1).alias("shared"))).alias("own"))
+    lists = by_user.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("all"))
+    start = F.array_position("all.movie_id", F.col("first")).cast("int")
+    rest = [F.slice(f"all.{c}", start, F.size("all")).alias(c) for c in ("movie_id", "rating")]
+    met = own.join(lists, "user_id").select("block", "own", *rest).repartition(blocks, "block")
+    each = (met.select("block", F.inline("own"), "movie_id", "rating")
+            .select("block", "a", "rating_a", "norm_a", "shared", "rating", F.posexplode("movie_id").alias("at", "b")).where("a < b"))
+    counted = each.groupBy("block", "a", "b").agg(
+        F.sum(F.col("rating_a") * F.get("rating", F.col("at"))).alias("product"), F.count(F.lit(1)).alias("common_users"),
+        F.first("norm_a").alias("norm_a"), F.first("shared").alias("shared"))
+    pairs = (counted.where(F.col("shared") | (F.col("common_users") >= min_common)).groupBy("a", "b")
+             .agg(F.sum("product").alias("product"), F.sum("common_users").alias("common_users"), F.first("norm_a").alias("norm_a"))
              .where(F.col("common_users") >= min_common)
+             .join(movies.select(F.col("movie_id").alias("b"), F.col("norm").alias("norm_b")), "b")
              .withColumn("similarity", F.round(F.col("product") / (F.col("norm_a") * F.col("norm_b")), 6)))
     both = F.explode(F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("similar_id")),
                              F.struct(F.col("b").alias("movie_id"), F.col("a").alias("similar_id")))).alias("pair")

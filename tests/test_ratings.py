@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,12 +126,19 @@ def test_read_ratings_csv_roundtrip(spark, small_dir, scratch):
 
 def test_similar_movies(spark, small_dir, mid_dir, odd_dir, monkeypatch):
     for folder, paired in ((small_dir, 1000), (mid_dir, 1000), (odd_dir, 1000), (mid_dir, 7)):
-        monkeypatch.setattr(recommend, "PAIRED", paired)  # few ratings a task: active users are split
+        monkeypatch.setattr(recommend, "PAIRED", paired)  # few users a task: popular movies are split
         same_as_sql(plans.similar_movies(spark, folder), folder, plans.SIMILAR_MOVIES_SQL, "ratings")
     none = spark.createDataFrame([], "user_id int, movie_id int, rating int, rated_at timestamp")
     assert recommend.similar_movies(none).collect() == []
 
 
+def test_similar_movies_counts_pairs_where_they_arise(spark, small_dir):
+    found = recommend.similar_movies(valid_ratings(spark.read.parquet(f"{small_dir}/ratings.parquet")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(block#\d+, \d+\)", plan)  # users' lists
+    assert not re.search(r"Exchange hashpartitioning\(block#\d+, a#", plan)  # single pairs
+
+
 def test_tuning_sends_factors_to_few_parts(spark, monkeypatch, scratch):
     real, made = recommend.als, []
     monkeypatch.setattr(recommend, "als", lambda *a: made.append(real(*a)) or made[-1])
