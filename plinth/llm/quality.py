@@ -7,6 +7,7 @@ documents, so that good ones stay.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm import wordarrays
-from plinth.llm.common import for_long_texts
+from plinth.llm.common import for_long_texts, saved
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
-#: Rows per tree and number of trees; the forest is grown from this many documents at most.
-TREE_ROWS, TREES = 256, 60
-#: Labelled documents used at most to set the threshold.
-LABELLED = 20_000
+#: Trees of a forest, and splits from their root to a leaf.
+TREES, DEPTH = 60, 8
+#: Scores are told apart to this step when a threshold is set.
+STEP = 1e-4
 #: Rejecting a good document weighs as much as keeping this many bad ones.
 GOOD_WEIGHT = 20
 
@@ -101,10 +102,12 @@ def fails_rules(s: str) -> Column:
 
 
 def features(s: pd.DataFrame) -> np.ndarray:
-    """What the forest looks at: shares that do not depend on a text's length."""
+    """What the forest looks at: shares that do not depend on a text's length.
+
+    Logarithms keep a few extreme documents from drawing all splits to themselves."""
     words, lines = np.maximum(s["n_words"], 1), np.maximum(s["n_lines"], 1)
-    return np.column_stack([s["word_chars"] / words, s["n_symbols"] / words,
-                            s["n_dup_lines"] / lines, s["n_repeat_words"] / words]).astype(np.float32)
+    return np.log1p(np.column_stack([s["word_chars"] / words, s["n_symbols"] / words,
+                                     s["n_dup_lines"] / lines, s["n_repeat_words"] / words])).astype(np.float32)
 
 
 def _mean_path(n: np.ndarray | float) -> np.ndarray:
@@ -114,6 +117,14 @@ def _mean_path(n: np.ndarray | float) -> np.ndarray:
                     np.where(n == 2, 1.0, 0.0))
 
 
+def _reached(x: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int) -> np.ndarray:
+    """The node of a tree that each row reaches after ``level`` splits."""
+    node, each = np.zeros(len(x), np.int32), np.arange(len(x))
+    for _ in range(level):
+        node = 2 * node + 1 + (x[each, feature[node]] > cut[node])
+    return node
+
+
 @dataclass
 class Forest:
     """Trees of equal depth; node ``i`` splits into ``2i + 1`` and ``2i + 2``."""
@@ -128,103 +139,121 @@ class Forest:
         """Anomaly score of each row between 0 and 1; an ordinary row has about 0.5 or less."""
         if not len(self.feature) or not len(x):
             return np.zeros(len(x))
-        total, each = np.zeros(len(x)), np.arange(len(x))
+        total = np.zeros(len(x))
         for feature, cut, length in zip(self.feature, self.cut, self.length):
-            node = np.zeros(len(x), np.int32)
-            for _ in range(int(np.log2(len(length) + 1)) - 1):
-                node = 2 * node + 1 + (x[each, feature[node]] > cut[node])
-            total += length[node]
+            total += length[_reached(x, feature, cut, DEPTH)]
         return 2.0 ** (-total / len(self.feature) / max(float(_mean_path(self.rows)), 1e-9))
 
 
-def grow_forest(x: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 11) -> Forest:
-    """Grow an isolation forest; each tree splits its own random rows at random values."""
-    rng, rows = np.random.default_rng(seed), min(tree_rows, len(x))
-    if not rows:
-        return Forest(np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 1)), 0)
-    depth = max(1, int(np.ceil(np.log2(max(rows, 2)))))
-    nodes = 2 ** (depth + 1) - 1
-    feature, cut = np.zeros((trees, nodes), np.int32), np.full((trees, nodes), np.inf, np.float32)
-    length = np.zeros((trees, nodes))
-    for t in range(trees):
-        inside = {0: x[rng.choice(len(x), rows, replace=False)]}
-        for node in range(nodes):
-            here = inside.pop(node, x[:0])
-            level = int(np.log2(node + 1))
-            length[t, node] = level + _mean_path(len(here))
-            if node >= nodes // 2:
-                continue
-            varied = np.flatnonzero(here.max(0) > (low := here.min(0))) if len(here) > 1 else []
-            if len(varied):
-                f = rng.choice(varied)
-                feature[t, node], cut[t, node] = f, rng.uniform(low[f], here[:, f].max())
-                right = here[:, f] > cut[t, node]
-                inside[2 * node + 1], inside[2 * node + 2] = here[~right], here[right]
-            elif len(here):  # equal rows: pass on unchanged, at the length reached here
-                inside[2 * node + 1] = here
-        for node in range(nodes // 2):
-            if np.isinf(cut[t, node]):
-                length[t, 2 * node + 1] = length[t, node]
-    return Forest(feature, cut, length, rows)
-
-
-def threshold(score: np.ndarray, good: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
-    """The score above which to reject: least cost over the labelled rows.
-
-    Without labelled rows nothing is rejected.
+def _extents(stats: DataFrame, looked_at: list[list[int]], feature: np.ndarray, cut: np.ndarray, level: int) -> pd.DataFrame:
+    """Number of documents, and least and greatest values, in every node of a level of all trees."""
+    first, nodes, width = 2 ** level - 1, 2 ** level, max(map(max, looked_at)) + 1
+    low, high = [f"low{f}" for f in range(width)], [f"high{f}" for f in range(width)]
+
+    def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros((len(looked_at), nodes), np.int64)
+        least = np.full((len(looked_at), width, nodes), np.inf, np.float32)
+        most = -least
+        for batch in batches:
+            x = features(batch)
+            for t, own in enumerate(looked_at):
+                node = _reached(x, feature[t], cut[t], level) - first
+                n[t] += np.bincount(node, minlength=nodes)
+                for f in own:
+                    np.minimum.at(least[t, f], node, x[:, f])
+                    np.maximum.at(most[t, f], node, x[:, f])
+        tree, node = np.nonzero(n)
+        yield pd.DataFrame({"tree": tree, "node": node + first, "n": n[tree, node]}
+                           | {c: least[tree, f, node] for f, c in enumerate(low)}
+                           | {c: most[tree, f, node] for f, c in enumerate(high)})
+
+    schema = "tree int, node int, n long, " + ", ".join(f"{c} float" for c in low + high)
+    return (stats.select("s.*").mapInPandas(of_task, schema).groupBy("tree", "node")
+            .agg(F.sum("n").alias("n"), *[F.min(c).alias(c) for c in low], *[F.max(c).alias(c) for c in high])
+            .toPandas().sort_values(["tree", "node"]))
+
+
+def grow_forests(stats: DataFrame, seed: int = 11) -> list[Forest]:
+    """Grow isolation forests over all rows of ``stats`` (rule statistics in ``s``), one level at a time.
+
+    Every node splits its documents at a random value of a random statistic that
+    varies in it. Only the extents of the nodes reach this process.
+    """
+    forests = _looked_at(4)
+    looked_at = [own for own in forests for _ in range(TREES)]
+    rng, shape = np.random.default_rng(seed), (len(looked_at), 2 ** (DEPTH + 1) - 1)
+    feature, cut, length, rows = np.zeros(shape, np.int32), np.full(shape, np.inf, np.float32), np.zeros(shape), 0
+    allowed = np.array([[f in own for f in range(4)] for own in looked_at])
+    for level in range(DEPTH + 1):
+        found = _extents(stats, looked_at, feature, cut, level)
+        tree, node, n = (found[c].to_numpy() for c in ("tree", "node", "n"))
+        if not len(n):
+            break
+        rows = rows or int(n[0])
+        parent = (node - 1) // 2
+        unsplit = (level > 0) & np.isinf(cut[tree, parent])  # equal rows keep the length at which splits ended
+        length[tree, node] = np.where(unsplit, length[tree, parent], level + _mean_path(n))
+        if level < DEPTH:
+            low, high = (found[[f"{c}{f}" for f in range(4)]].to_numpy() for c in ("low", "high"))
+            varied = allowed[tree] & (high > low)
+            f = np.where(varied, rng.random(varied.shape), -1).argmax(1)
+            at = np.arange(len(f))
+            low, high = low[at, f], high[at, f]
+            feature[tree, node] = f
+            with np.errstate(invalid="ignore"):
+                cut[tree, node] = np.where(varied.any(1), low + rng.random(len(f)) * (high - low), np.inf)
+    parts = [slice(k * TREES, (k + 1) * TREES) for k in range(len(forests))]
+    return [Forest(feature[p], cut[p], length[p], rows) for p in parts]
+
+
+def threshold(score: np.ndarray, good: np.ndarray, bad: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
+    """The score above which to reject: least cost over the labelled documents.
+
+    ``score`` rises; ``good`` and ``bad`` count the documents that have it. Without any, nothing is rejected.
     """
     if not len(score):
         return 1.0
-    order = np.argsort(score)
-    score, good = score[order], good[order]
-    cost = good_weight * (good.sum() - np.cumsum(good)) + np.cumsum(~good).astype(float)
-    cost[:-1][score[:-1] == score[1:]] = np.inf
-    cuts = np.append((score[:-1] + score[1:]) / 2, 1.0)
-    return float(cuts[np.argmin(cost)])
+    cost = good_weight * (good.sum() - np.cumsum(good)) + np.cumsum(bad)
+    return float(np.append((score[:-1] + score[1:]) / 2, 1.0)[np.argmin(cost)])
 
 
 def excess(forests: list[Forest], x: np.ndarray) -> np.ndarray:
     """How far each row is beyond a forest's threshold at most; above 0 it is rejected."""
-    return np.max([f.score(x[:, k]) - f.threshold for k, f in zip(_looked_at(x), forests)], axis=0)
+    return np.max([f.score(x) - f.threshold for f in forests], axis=0)
 
 
-def _looked_at(x: np.ndarray) -> list[list[int]]:
+def _looked_at(width: int) -> list[list[int]]:
     """The statistics of each forest: every one alone, then all together."""
-    every = list(range(x.shape[1]))
+    every = list(range(width))
     return [[k] for k in every] + [every]
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> list[Forest]:
-    """Grow the forests from a bounded sample of ``docs`` and set their thresholds.
+    """Grow the forests from all ``docs`` and set their thresholds by all labelled ones.
 
     Some statistics are odd in good documents too. Each statistic has a forest of
     its own, whose threshold shows whether its anomalies are bad, and one forest
     sees them all.
 
-    The sample holds the documents with the lowest hashes of their ids, at most
-    ``TREES * TREE_ROWS``. ``labels`` gives ``quality`` (1 good, 0 bad, NULL
-    ignored) by ``doc_id``; at most ``LABELLED`` labelled documents are used.
+    ``labels`` gives ``quality`` (1 good, 0 bad, NULL ignored) by ``doc_id``.
+    Labelled documents that fail the base rules do not count.
     """
-    place = F.xxhash64(F.lit("forest"), "doc_id")
-    ids = docs.select("doc_id").dropna()
-    sample = ids.orderBy(place, "doc_id").limit(TREES * TREE_ROWS).select("doc_id", F.lit(None).cast("int").alias("good"))
-    known = (labels.select("doc_id", F.col("quality").cast("int").alias("good")).dropna()
-             .join(ids, "doc_id", "left_semi").orderBy(place, "doc_id").limit(LABELLED))
-    chosen = sample.union(known)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "good", rule_statistics(F.col("text")).alias("s"))
-            .select("doc_id", "good", "s.*").toPandas().sort_values("doc_id"))
-    x = features(rows)
-    sampled = rows["good"].isna().to_numpy()
-    passing = ~((rows["n_words"] < MIN_WORDS)
-                | (100 * rows["n_repeat_words"] > MAX_REPEATED_PERCENT * rows["n_words"])).to_numpy()
-    labelled = ~sampled & passing
-    good = rows["good"].to_numpy()[labelled] == 1
-    forests = []
-    for k in _looked_at(x):
-        forest = grow_forest(x[sampled][:, k])
-        forest.threshold = threshold(forest.score(x[labelled][:, k]), good)
-        forests.append(forest)
+    stats = saved(docs.select("doc_id", rule_statistics(F.col("text")).alias("s")), "rule_statistics")
+    forests = grow_forests(stats)
+
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = features(batch)
+            for k, forest in enumerate(forests):
+                yield pd.DataFrame({"forest": k, "step": np.rint(forest.score(x) / STEP), "good": batch["good"] == 1})
+
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("good")).dropna()
+    counts = (stats.where(~fails_rules("s")).join(known, "doc_id").select("good", "s.*")
+              .mapInPandas(scores, "forest int, step int, good boolean").groupBy("forest", "step")
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("step"))
+    for k, forest in enumerate(forests):
+        own = counts[counts["forest"] == k]
+        forest.threshold = threshold(own["step"].to_numpy() * STEP, own["good"].to_numpy(), own["bad"].to_numpy())
     return forests
 
 

@@ -313,3 +313,13 @@ def test_language_models_do_not_depend_on_partitions(spark, odd_dir):
     some = docs.filter("doc_id % 10 = 0")
     scores = [sorted(map(repr, language.identify(some, language.learn(docs.repartition(n))).collect())) for n in (1, 7)]
     assert scores[0] == scores[1]
+
+
+def test_quality_learns_from_every_document(spark):
+    # texts made up for the test: every tenth is full of symbols and labelled bad
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 40), i -> concat(if(id % 10 = 0, '##', 'w'), i * (id + 3)))) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality")
+    assert {f.rows for f in quality.fit(docs, labels)} == {400}
+    kept = quality.judge(docs, labels).select("row.doc_id", "kept").collect()
+    assert all(r.kept == (r.doc_id % 10 > 0) for r in kept)
