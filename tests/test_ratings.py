@@ -1,5 +1,6 @@
 import math
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,29 @@ def test_tuning_sends_factors_to_few_parts(spark, monkeypatch, scratch):
     assert recommend.tune(ratings, [(2, 1, 0.1)], f"{scratch}/many").count() == 1
     parts = [(m.getNumUserBlocks(), m.getNumItemBlocks()) for m in made]
     assert parts[0] == (2, 2) and min(parts[1]) > 5
+
+
+def shuffles_on_disk(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+    return set(re.findall(r"shuffle_(\d+)_", files))
+
+
+def left_after(spark, before: set[str], most: int) -> int:
+    """Shuffles written since ``before`` that stay on disk; Spark deletes files a moment after it is told to."""
+    for _ in range(50):
+        if len(shuffles_on_disk(spark) - before) <= most:
+            break
+        time.sleep(0.2)
+    return len(shuffles_on_disk(spark) - before)
+
+
+def test_fits_delete_their_shuffle_files(spark, scratch):
+    ratings = spark.range(900).selectExpr("int(id % 30) AS user_id", "int(id / 30) AS movie_id", "int(id * 7 % 5) AS rating",
+                                          "timestamp_seconds(id) AS rated_at")
+    before = shuffles_on_disk(spark)
+    model = recommend.fit(ratings, 2, 10, 0.1, blocks=2)
+    assert left_after(spark, before, 8) <= 8  # not two for each iteration
+    assert model.rank == 2
+    before = shuffles_on_disk(spark)
+    recommend.tune(ratings, [(2, 2, reg / 10) for reg in range(1, 7)], f"{scratch}/grid", parallelism=1)
+    assert left_after(spark, before, 12) <= 12  # not six or more for each candidate
