@@ -116,6 +116,12 @@ def test_long_ties_at_the_cut_go_to_the_lower_movie(spark):
     assert [r.movie_id for r in rows if r.user_id == 2] == list(range(99, 84, -1))
 
 
+def test_recommended_lists_are_ranked_without_a_shuffle(spark):
+    found = recommend.recommend_all(TiedScores(spark), n=15, slack=3)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [f.dataType.simpleString() for f in found.schema] == ["int", "int", "int", "float"]
+
+
 def test_read_ratings_csv_roundtrip(spark, small_dir, scratch):
     raw = spark.read.parquet(f"{small_dir}/ratings.parquet").select(
         F.col("movie_id").alias("movieId"), "rating", F.col("user_id").alias("userId"))
